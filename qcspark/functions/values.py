@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from qcspark.config import OOS, OOT, PASS
 
@@ -55,9 +56,27 @@ def status_of_counts(oos_count: Column, oot_count: Column) -> Column:
 
 
 def round_half_up(c: str | Column, scale: int) -> Column:
-    """Round halves away from zero, keeping infinities and NaN."""
+    """Round halves away from zero, keeping infinities and NaN.
+
+    The value is rounded as the decimal number it prints as, so a decimal
+    tie such as -1.5595 goes away from zero even when the nearest double
+    lies just inside it."""
     c = col(c)
-    return F.when(is_finite(c), F.round(c, scale)).otherwise(c)
+    dec = F.when(is_finite(c), c).try_cast(T.DecimalType(38, 10))
+    rounded = F.round(dec, scale).cast("double")
+    return F.when(is_finite(c), F.coalesce(rounded, F.round(c, scale))).otherwise(c)
+
+
+def rounded_difference(a: str | Column, b: str | Column, scale: int) -> Column:
+    """a - b rounded to the given decimals, halves away from zero, with the
+    subtraction done on the decimal values of a and b."""
+    a, b = col(a), col(b)
+    da = F.when(is_finite(a), a).try_cast(T.DecimalType(38, 10))
+    db = F.when(is_finite(b), b).try_cast(T.DecimalType(38, 10))
+    exact = F.round(da - db, scale).cast("double")
+    return F.when(a.isNull() | b.isNull(), F.lit(None).cast("double")).otherwise(
+        F.coalesce(exact, round_half_up(a - b, scale))
+    )
 
 
 def null_safe_equal(a: Column, b: Column) -> Column:

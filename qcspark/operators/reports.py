@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from qcspark.config import BATCH_KEYS, DEFAULT_CONFIG, OOS, OOT, QCConfig
 from qcspark.functions.stats import mean_from, moment_columns
-from qcspark.functions.values import round_half_up
+from qcspark.functions.values import round_half_up, rounded_difference
 from qcspark.operators.ordering import assign_group_index, assign_positions, previous_in_order
 
 
@@ -162,12 +162,11 @@ def batch_over_batch(batches: DataFrame, checkpoint: Callable[[DataFrame], DataF
     test_date then batch_id order (nulls last)."""
     base = batches.select(*BATCH_KEYS, "mean_assay_pct")
     lagged = previous_in_order(base, "product", ["test_date", "batch_id"], "mean_assay_pct", checkpoint, "previous_batch_mean")
-    change = F.col("mean_assay_pct") - F.col("previous_batch_mean")
     return lagged.select(
         *BATCH_KEYS,
         "mean_assay_pct",
         "previous_batch_mean",
-        round_half_up(change, 3).alias("change_from_previous"),
+        rounded_difference("mean_assay_pct", "previous_batch_mean", 3).alias("change_from_previous"),
     )
 
 
