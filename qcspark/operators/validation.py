@@ -18,7 +18,7 @@ task.  Only the conflicting sample_ids are joined back to the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qcspark.config import (
@@ -205,3 +205,73 @@ def product_spec_variants(accepted: DataFrame) -> DataFrame:
     )
     multi = pairs.groupBy("product").agg(F.count(F.lit(1)).alias("_pairs")).where(F.col("_pairs") > 1)
     return pairs.join(multi.select("product"), "product", "left_semi")
+
+
+# ------------------------------------------------------ strict validation
+
+STRICT_CHECKS = (
+    "required_columns",
+    "not_empty",
+    "unique_key",
+    "valid_values",
+    "spec_order",
+    "replicate_range",
+    "baseline_size",
+)
+
+
+def strict_checks(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The ordered all-or-nothing validation of delivered results: one row
+    per check with its violation count, whether it passed, and whether it
+    is the first failure.  All checks are evaluated; nothing is written.
+
+    Checks that need a missing column report a null count."""
+    spark = delivered.sparkSession
+    missing = missing_required_columns(delivered.columns)
+    rows = [spark.createDataFrame([(1, len(missing))], "check_order int, violations bigint")]
+    if not missing:
+        valid = F.col("test_date").isNull()
+        for c in DOUBLE_VALUE_COLUMNS:
+            valid = valid | is_missing(c)
+        row_level = delivered.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(valid).alias("v4"),
+            F.count_if(spec_order_violation()).alias("v5"),
+            F.count_if(replicate_range_violation(cfg)).alias("v6"),
+        )
+        rows.append(row_level.select(F.lit(2).alias("check_order"), F.when(F.col("n") == 0, 1).otherwise(0).cast("bigint").alias("violations")))
+        for order, name in ((4, "v4"), (5, "v5"), (6, "v6")):
+            rows.append(row_level.select(F.lit(order).alias("check_order"), F.col(name).cast("bigint").alias("violations")))
+        rows.append(unique_key_counts(delivered).select(F.lit(3).alias("check_order"), "violations"))
+        in_spec = (F.col("assay_result_pct") >= F.col("spec_lower_pct")) & (F.col("assay_result_pct") <= F.col("spec_upper_pct"))
+        per_product = delivered.where(F.col("product").isNotNull()).groupBy("product").agg(
+            F.count_if(F.coalesce(in_spec, F.lit(False))).alias("in_spec")
+        )
+        rows.append(per_product.agg(F.count_if(F.col("in_spec") < 2).cast("bigint").alias("violations")).select(
+            F.lit(7).alias("check_order"), "violations"))
+    else:
+        rows.append(spark.createDataFrame([(i, None) for i in range(2, 8)], "check_order int, violations bigint"))
+    checks = rows[0]
+    for r in rows[1:]:
+        checks = checks.unionByName(r.select(F.col("check_order").cast("int"), "violations"))
+    names = F.element_at(F.array(*[F.lit(n) for n in STRICT_CHECKS]), F.col("check_order"))
+    failed = F.coalesce(F.col("violations") > 0, F.lit(False))
+    first = F.min(F.when(failed, F.col("check_order"))).over(Window.partitionBy(F.lit(0)))
+    return checks.select(
+        "check_order",
+        names.alias("check_name"),
+        "violations",
+        (F.col("violations") == 0).alias("passed"),
+        F.coalesce(F.col("check_order") == first, F.lit(False)).alias("first_failure"),
+    )
+
+
+class ValidationError(ValueError):
+    """Raised when strict validation fails; names the first failed check."""
+
+
+def enforce(checks: DataFrame) -> None:
+    """Raise before anything is written when a strict check fails."""
+    first = checks.where(F.col("first_failure")).select("check_name", "violations").first()
+    if first is not None:
+        raise ValidationError(f"validation failed at {first['check_name']}: {first['violations']} violations")

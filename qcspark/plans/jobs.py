@@ -80,6 +80,11 @@ def check_replicate_range(spark: SparkSession, base_dir: str) -> DataFrame:
     return val.check_replicate_range(tables.assay_results(spark, base_dir))
 
 
+def strict_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ordered seven checks over the results as delivered."""
+    return val.strict_checks(tables.read_as_delivered(spark, base_dir))
+
+
 def split_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return val.split_batches(accepted_results(spark, base_dir))
 

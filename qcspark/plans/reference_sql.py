@@ -465,3 +465,59 @@ missing AS (
     FROM headers
 )
 SELECT export_id, len(missing_columns) AS missing_count, missing_columns FROM missing WHERE len(missing_columns) > 0"""
+
+QC_ANALYSIS_RUN_SQL = RUN_SUMMARY_SQL
+INCREMENTAL_QC_REFRESH_SQL = RUN_SUMMARY_SQL
+
+PUBLISH_QC_TABLES_SQL = f"""WITH {_analysed_cte()}
+SELECT 'raw_results' AS table_name, count(*) AS row_count FROM accepted
+UNION ALL SELECT 'analysed_results', count(*) FROM analysed
+UNION ALL SELECT 'batch_summary', count(*) FROM batch_summary
+UNION ALL SELECT 'product_control_limits', count(*) FROM limits"""
+
+SQL_REPORT_VIEWS_SQL = PUBLISH_QC_TABLES_SQL.replace("table_name", "view_name")
+
+CSV_RESULT_EXPORTS_SQL = f"""WITH {_analysed_cte()}
+SELECT 'analysed_results' AS export_name, count(*) AS row_count FROM analysed
+UNION ALL SELECT 'batch_summary', count(*) FROM batch_summary"""
+
+FILTERED_EXPORT_SQL = f"""WITH {_analysed_cte()}, {_filters_cte()}
+SELECT f.filter_id, count(r.sample_id) AS exported_rows
+FROM review_filters f LEFT JOIN filter_results r ON f.filter_id = r.filter_id GROUP BY f.filter_id"""
+
+REVIEW_DASHBOARD_REFRESH_SQL = FILTER_KPIS_SQL
+
+STREAM_CLASSIFY_RESULTS_SQL = APPROVED_LIMIT_CLASSIFICATION_SQL
+
+STREAM_BATCH_STATUS_SQL = f"""WITH classified AS ({APPROVED_LIMIT_CLASSIFICATION_SQL})
+SELECT product, batch_id, test_date, count(*) AS result_count,
+       count(*) FILTER (WHERE is_oos) AS oos_count, count(*) FILTER (WHERE is_oot) AS oot_count,
+       CASE WHEN count(*) FILTER (WHERE is_oos) > 0 THEN 'OOS'
+            WHEN count(*) FILTER (WHERE is_oot) > 0 THEN 'OOT' ELSE 'PASS' END AS batch_status
+FROM classified GROUP BY product, batch_id, test_date"""
+
+STREAM_STATUS_COUNTS_SQL = f"""WITH classified AS ({APPROVED_LIMIT_CLASSIFICATION_SQL})
+SELECT product, qc_status, count(*) AS result_count FROM classified GROUP BY product, qc_status"""
+
+STRICT_VALIDATION_SQL = """
+WITH checks AS (
+    SELECT 1 AS check_order, 'required_columns' AS check_name, CAST(0 AS BIGINT) AS violations
+    UNION ALL SELECT 2, 'not_empty', CASE WHEN count(*) = 0 THEN 1 ELSE 0 END FROM assay_results
+    UNION ALL SELECT 3, 'unique_key', count(*) FILTER (WHERE sample_id IS NULL) + count(sample_id)
+        - count(DISTINCT sample_id) FROM assay_results
+    UNION ALL SELECT 4, 'valid_values', count(*) FILTER (WHERE test_date IS NULL
+        OR replicate IS NULL OR isnan(replicate) OR assay_result_pct IS NULL OR isnan(assay_result_pct)
+        OR spec_lower_pct IS NULL OR isnan(spec_lower_pct) OR spec_upper_pct IS NULL OR isnan(spec_upper_pct))
+        FROM assay_results
+    UNION ALL SELECT 5, 'spec_order', count(*) FILTER (WHERE spec_lower_pct IS NOT NULL AND NOT isnan(spec_lower_pct)
+        AND spec_upper_pct IS NOT NULL AND NOT isnan(spec_upper_pct) AND spec_lower_pct >= spec_upper_pct)
+        FROM assay_results
+    UNION ALL SELECT 6, 'replicate_range', count(*) FILTER (WHERE replicate IS NULL OR isnan(replicate)
+        OR replicate < 1 OR replicate > 20) FROM assay_results
+    UNION ALL SELECT 7, 'baseline_size', count(*) FILTER (WHERE n_in_spec < 2) FROM (
+        SELECT product, count(*) FILTER (WHERE assay_result_pct BETWEEN spec_lower_pct AND spec_upper_pct) AS n_in_spec
+        FROM assay_results WHERE product IS NOT NULL GROUP BY product)
+)
+SELECT check_order, check_name, violations, violations = 0 AS passed,
+       check_order = (SELECT min(check_order) FROM checks WHERE violations > 0) IS TRUE AS first_failure
+FROM checks"""
