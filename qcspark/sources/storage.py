@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RUN_LOG = "_published_runs"
 
@@ -90,5 +91,26 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+# Stands for a quoted empty field while reading, so that an empty text
+# value and a missing value stay apart.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    """Read a CSV export back by header: empty fields are nulls and quoted
+    empty fields are empty strings."""
+    df = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("emptyValue", _EMPTY_MARK)
+        .csv(path)
+    )
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
