@@ -3,6 +3,7 @@ roll up.  Every output of a run uses the same fitted limits."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,19 @@ MAX_BROADCAST_LIMIT_ROWS = 200_000
 
 
 def reliable_checkpoint(spark: SparkSession):
-    """Checkpoint function writing to the session's shared checkpoint folder."""
-    checkpoint_dir(spark)
-    return lambda df: df.checkpoint(eager=True)
+    """Function that cuts a DataFrame's lineage by writing it as a Parquet
+    table under the session's shared checkpoint folder and reading it back.
+
+    Unlike an RDD checkpoint, the plan runs once, and the columnar copy is
+    read back with column pruning and filter pushdown."""
+    root = checkpoint_dir(spark).rstrip("/")
+
+    def materialize(df: DataFrame) -> DataFrame:
+        path = f"{root}/tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    return materialize
 
 
 @dataclass
@@ -46,7 +57,7 @@ def fit_limits(accepted: DataFrame, cfg: QCConfig, materialize: bool = True) ->
     limits = product_control_limits(accepted, cfg)
     if not materialize:
         return limits, False
-    limits = limits.checkpoint(eager=True)
+    limits = reliable_checkpoint(accepted.sparkSession)(limits)
     return limits, limits.count() <= MAX_BROADCAST_LIMIT_ROWS
 
 
@@ -57,10 +68,13 @@ def analyse(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG, materialize: b
     delivered: rows with at least the ten required columns; derived columns
     of an earlier analysis are ignored, so re-analysis is idempotent."""
     delivered = strip_derived(delivered)
-    if materialize:
-        checkpoint_dir(delivered.sparkSession)
     if accepted is None:
         accepted = accepted_results(delivered, cfg)
+        if materialize:
+            # Accepted rows feed both the limits and the labelled rows;
+            # materialising them once avoids a second per-sample shuffle
+            # and pins the exact rows every output of the run sees.
+            accepted = reliable_checkpoint(delivered.sparkSession)(accepted)
     limits, small = fit_limits(accepted, cfg, materialize)
     analysed = analysed_results(accepted, limits, small, cfg.keep_unmatched)
     batches = batch_summary(analysed, cfg)

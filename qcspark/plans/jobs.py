@@ -164,7 +164,7 @@ def batch_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reanalyse_published(spark: SparkSession, base_dir: str) -> DataFrame:
     """Analysis of an analysed table, used as delivered results."""
-    first = _analysis(spark, base_dir).analysed.checkpoint(eager=True)
+    first = reliable_checkpoint(spark)(_analysis(spark, base_dir).analysed)
     return analyse(first, DEFAULT_CONFIG).analysed
 
 

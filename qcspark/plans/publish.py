@@ -315,7 +315,7 @@ def filtered_export(spark: SparkSession, base_dir: str) -> DataFrame:
     out = output_dir_for(spark, base_dir, "filtered-export")
     run_id = storage.new_run_id()
     result = export_filters_csv(selected, filters, out, run_id)
-    result = result.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else result
+    result = reliable_checkpoint(spark)(result)
     storage.log_run(spark, out, run_id, "filtered_export", ["filtered_export"])
     return result
 
