@@ -25,12 +25,18 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     )
 
 
-def keyed_overrides(delivered: DataFrame, corrections: DataFrame) -> DataFrame:
+def keyed_overrides(delivered: DataFrame, corrections: DataFrame, latest: DataFrame | None = None,
+                    broadcast_latest: bool = False) -> DataFrame:
     """Replace the result of corrected samples; other rows are unchanged and
-    corrections naming no delivered sample add nothing."""
-    latest = latest_corrections(corrections).select(
-        "sample_id", F.col("corrected_result_pct").alias("_corrected")
-    )
+    corrections naming no delivered sample add nothing.
+
+    latest: the output of latest_corrections, when already computed; with
+    broadcast_latest it is broadcast (for a checked, small table)."""
+    if latest is None:
+        latest = latest_corrections(corrections)
+    latest = latest.select("sample_id", F.col("corrected_result_pct").alias("_corrected"))
+    if broadcast_latest:
+        latest = F.broadcast(latest)
     joined = delivered.join(latest, "sample_id", "left")
     return joined.select(
         *[
@@ -40,11 +46,15 @@ def keyed_overrides(delivered: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
-def apply_result_corrections(analysed: DataFrame, corrections: DataFrame) -> DataFrame:
+def apply_result_corrections(analysed: DataFrame, corrections: DataFrame, latest: DataFrame | None = None,
+                             broadcast_latest: bool = False) -> DataFrame:
     """Upsert corrected values into analysed results and relabel the
     corrected rows against their existing, unrefitted limits.  The value
     before correction is kept for audit."""
-    latest = latest_corrections(corrections)
+    if latest is None:
+        latest = latest_corrections(corrections)
+    if broadcast_latest:
+        latest = F.broadcast(latest)
     joined = analysed.join(latest, "sample_id", "left")
     corrected = joined.withColumn("original_result_pct", F.col("assay_result_pct")).withColumn(
         "assay_result_pct", F.coalesce(F.col("corrected_result_pct"), F.col("assay_result_pct"))

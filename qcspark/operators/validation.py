@@ -77,13 +77,23 @@ def accepted_results(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> Da
     return rows.where(row_rejection_reason(cfg).isNull())
 
 
-def quarantined_results(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every rejected delivered row, unchanged, with its first reason."""
-    conflicted = (
-        sample_versions(delivered)
-        .where(F.col("conflict"))
-        .select("sample_id", F.lit(True).alias("_conflict"))
-    )
+def conflicting_samples(delivered: DataFrame) -> DataFrame:
+    """sample_id values delivered with more than one version."""
+    return sample_versions(delivered).where(F.col("conflict")).select("sample_id")
+
+
+def quarantined_results(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG,
+                        conflicts: DataFrame | None = None, broadcast_conflicts: bool = False) -> DataFrame:
+    """Every rejected delivered row, unchanged, with its first reason.
+
+    conflicts: the conflicting sample_ids, when already computed; with
+    broadcast_conflicts they are broadcast to the delivered rows (for a
+    checked, small set), so the wide delivered rows are not shuffled."""
+    if conflicts is None:
+        conflicts = conflicting_samples(delivered)
+    conflicted = conflicts.select("sample_id", F.lit(True).alias("_conflict"))
+    if broadcast_conflicts:
+        conflicted = F.broadcast(conflicted)
     flagged = delivered.join(conflicted, "sample_id", "left")
     reason = F.coalesce(
         row_rejection_reason(cfg),

@@ -12,7 +12,7 @@ from qcspark.config import DEFAULT_CONFIG, QCConfig
 from qcspark.operators.batches import batch_summary
 from qcspark.operators.classify import analysed_results, strip_derived
 from qcspark.operators.limits import product_control_limits
-from qcspark.operators.validation import accepted_results, quarantined_results
+from qcspark.operators.validation import accepted_results, conflicting_samples, quarantined_results
 from qcspark.session import checkpoint_dir
 
 # A per-product limits table below this many rows is broadcast to the
@@ -36,6 +36,19 @@ def reliable_checkpoint(spark: SparkSession):
     return materialize
 
 
+# Keyed side tables (conflicting samples, latest corrections) up to this
+# many rows are broadcast; larger ones are joined with a shuffle.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def checked_small(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> tuple[DataFrame, bool]:
+    """Materialise a side table and report whether it is small enough to
+    broadcast.  The count reads the written copy, so the check costs one
+    small job and the join reads the same rows that were counted."""
+    df = reliable_checkpoint(df.sparkSession)(df)
+    return df, df.count() <= max_rows
+
+
 @dataclass
 class Analysis:
     delivered: DataFrame
@@ -47,7 +60,8 @@ class Analysis:
 
     @property
     def quarantined(self) -> DataFrame:
-        return quarantined_results(self.delivered, self.config)
+        conflicts, small = checked_small(conflicting_samples(self.delivered))
+        return quarantined_results(self.delivered, self.config, conflicts, small)
 
 
 def fit_limits(accepted: DataFrame, cfg: QCConfig, materialize: bool = True) -> tuple[DataFrame, bool]:

@@ -21,7 +21,7 @@ from qcspark.operators import synth
 from qcspark.operators import validation as val
 from qcspark.operators.classify import approved_limit_classification as classify_approved
 from qcspark.operators.classify import holdout_classification
-from qcspark.plans.analysis import Analysis, analyse, reliable_checkpoint
+from qcspark.plans.analysis import Analysis, analyse, checked_small, reliable_checkpoint
 from qcspark.sources import lab_exports
 from qcspark.sources import tables
 
@@ -40,14 +40,19 @@ def accepted_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return val.accepted_results(tables.assay_results(spark, base_dir))
 
 
+def _quarantined(delivered: DataFrame) -> DataFrame:
+    conflicts, small = checked_small(val.conflicting_samples(delivered))
+    return val.quarantined_results(delivered, DEFAULT_CONFIG, conflicts, small)
+
+
 def quarantined_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rejected delivered row with the first reason that applies."""
-    return val.quarantined_results(tables.assay_results(spark, base_dir))
+    return _quarantined(tables.assay_results(spark, base_dir))
 
 
 def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected rows per delivery file and reason."""
-    return val.quarantine_summary(val.quarantined_results(tables.assay_results(spark, base_dir)))
+    return val.quarantine_summary(_quarantined(tables.assay_results(spark, base_dir)))
 
 
 def duplicate_sample_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,14 +280,20 @@ def filtered_chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
 # ----------------------------------------------------------- corrections
 
 
+def _latest_corrections(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, bool]:
+    corrections = tables.result_corrections(spark, base_dir)
+    latest, small = checked_small(corr_ops.latest_corrections(corrections))
+    return corrections, latest, small
+
+
 def keyed_overrides(spark: SparkSession, base_dir: str) -> DataFrame:
-    return corr_ops.keyed_overrides(tables.assay_results(spark, base_dir), tables.result_corrections(spark, base_dir))
+    corrections, latest, small = _latest_corrections(spark, base_dir)
+    return corr_ops.keyed_overrides(tables.assay_results(spark, base_dir), corrections, latest, small)
 
 
 def apply_result_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
-    return corr_ops.apply_result_corrections(
-        _analysis(spark, base_dir).analysed, tables.result_corrections(spark, base_dir)
-    )
+    corrections, latest, small = _latest_corrections(spark, base_dir)
+    return corr_ops.apply_result_corrections(_analysis(spark, base_dir).analysed, corrections, latest, small)
 
 
 def corrected_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -312,7 +323,7 @@ def lab_export_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lab_export_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected contract-laboratory records with their reasons."""
-    return val.quarantined_results(lab_export_ingest(spark, base_dir))
+    return _quarantined(lab_export_ingest(spark, base_dir))
 
 
 # ------------------------------------------------------------- synthetic

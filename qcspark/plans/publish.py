@@ -19,8 +19,14 @@ from qcspark.operators import reports, review
 from qcspark.operators.batches import batch_summary
 from qcspark.operators.classify import analysed_results, strip_derived
 from qcspark.operators.limits import product_control_limits
-from qcspark.operators.validation import accepted_results, enforce, quarantined_results, strict_checks
-from qcspark.plans.analysis import MAX_BROADCAST_LIMIT_ROWS, reliable_checkpoint
+from qcspark.operators.validation import (
+    accepted_results,
+    conflicting_samples,
+    enforce,
+    quarantined_results,
+    strict_checks,
+)
+from qcspark.plans.analysis import MAX_BROADCAST_LIMIT_ROWS, checked_small, reliable_checkpoint
 from qcspark.plans.report_sql import REPORTS
 from qcspark.session import work_dir
 from qcspark.sources import storage, tables
@@ -66,7 +72,8 @@ def run_analysis(delivered: DataFrame, out_dir: str, cfg: QCConfig = DEFAULT_CON
         return spark.read.parquet(storage.run_path(out_dir, run_id, name))
 
     accepted = write(accepted_results(delivered, cfg), "raw_results", **RESULT_LAYOUT)
-    write(quarantined_results(delivered, cfg), "quarantined_results")
+    conflicts, small_conflicts = checked_small(conflicting_samples(delivered))
+    write(quarantined_results(delivered, cfg, conflicts, small_conflicts), "quarantined_results")
     limits = write(product_control_limits(accepted, cfg), "product_control_limits")
     small = limits.count() <= MAX_BROADCAST_LIMIT_ROWS
     analysed = write(analysed_results(accepted, limits, small, cfg.keep_unmatched), "analysed_results", **RESULT_LAYOUT)
