@@ -97,20 +97,27 @@ _EMPTY_MARK = "\u0001"
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV export back by header: empty fields are nulls and quoted
-    empty fields are empty strings."""
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
+    """Read a CSV export back by header name: every field is read as text,
+    found by its header, then cast to the schema's type.  Empty fields are
+    nulls and quoted empty fields are empty strings."""
+    text = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
         .option("emptyValue", _EMPTY_MARK)
         .csv(path)
     )
-    return df.select(
-        *[
-            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
-            for f in schema.fields
-        ]
-    )
+    present = set(text.columns)
+    cols = []
+    for f in schema.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            cols.append(F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c).alias(f.name))
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            v = F.when(c == "Infinity", F.lit(float("inf"))).when(c == "-Infinity", F.lit(float("-inf")))
+            cols.append(F.coalesce(v, c.try_cast(f.dataType)).alias(f.name))
+        else:
+            cols.append(c.try_cast(f.dataType).alias(f.name))
+    return text.select(*cols)
