@@ -66,22 +66,27 @@ def check_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_not_empty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count of the delivered results and a violation when it is zero."""
     return val.check_not_empty(tables.assay_results(spark, base_dir))
 
 
 def check_unique_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows with a missing sample_id and rows repeating a present one."""
     return val.unique_key_counts(tables.assay_results(spark, base_dir))
 
 
 def check_valid_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per checked column, the rows where it is missing or not a number."""
     return val.check_valid_values(tables.assay_results(spark, base_dir))
 
 
 def check_spec_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows whose lower specification limit is not below the upper one."""
     return val.check_spec_order(tables.assay_results(spark, base_dir))
 
 
 def check_replicate_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows whose replicate number is missing or outside 1 to 20."""
     return val.check_replicate_range(tables.assay_results(spark, base_dir))
 
 
@@ -91,10 +96,12 @@ def strict_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batches whose accepted results carry more than one test date."""
     return val.split_batches(accepted_results(spark, base_dir))
 
 
 def product_spec_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose accepted results carry more than one specification, with when each was used."""
     return val.product_spec_variants(accepted_results(spark, base_dir))
 
 
@@ -102,22 +109,27 @@ def product_spec_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def in_spec_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted results within their own specification: the baseline for control limits."""
     return limit_ops.in_spec_rows(accepted_results(spark, base_dir))
 
 
 def reference_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product: mean, sample standard deviation and count of the baseline."""
     return limit_ops.reference_stats(accepted_results(spark, base_dir))
 
 
 def product_control_limits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three-sigma control limits fitted on each product's baseline over all history."""
     return limit_ops.product_control_limits(accepted_results(spark, base_dir))
 
 
 def check_baseline_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose limits rest on fewer than two baseline results."""
     return limit_ops.baseline_size_violations(product_control_limits(spark, base_dir))
 
 
 def iterative_control_limits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Limits refitted after removing baseline results outside three sigma until none is removed."""
     return limit_ops.iterative_control_limits(
         accepted_results(spark, base_dir), DEFAULT_CONFIG, reliable_checkpoint(spark)
     )
@@ -131,15 +143,18 @@ def holdout_limits_classification(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def approved_limits_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose current approved limits version appears on more than one row."""
     return limit_ops.approved_limits_conflicts(tables.approved_limits(spark, base_dir))
 
 
 def approved_limit_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted results labelled against the approved limits instead of fitted ones."""
     usable = limit_ops.usable_approved_limits(tables.approved_limits(spark, base_dir))
     return classify_approved(accepted_results(spark, base_dir), usable)
 
 
 def fitted_vs_approved_limits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fitted and approved control bands side by side, and whether the fitted band stays inside."""
     return limit_ops.fitted_vs_approved(product_control_limits(spark, base_dir), tables.approved_limits(spark, base_dir))
 
 
@@ -147,23 +162,28 @@ def fitted_vs_approved_limits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def analysed_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every accepted result with its product's limits and its PASS, OOT or OOS label."""
     return _analysis(spark, base_dir).analysed
 
 
 def batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled results rolled up per product, batch and test date; the worst label wins."""
     return _analysis(spark, base_dir).batches
 
 
 def investigation_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagged results with their batch's summary, the working list for investigations."""
     a = _analysis(spark, base_dir)
     return batch_ops.investigation_list(a.analysed, a.batches)
 
 
 def canonical_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each analysed result's position in review order: product, test date, batch, replicate."""
     return reports.canonical_order(_analysis(spark, base_dir).analysed, reliable_checkpoint(spark))
 
 
 def batch_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each batch-summary row's position in product and test-date order."""
     return reports.batch_order(_analysis(spark, base_dir).batches, reliable_checkpoint(spark))
 
 
@@ -177,58 +197,72 @@ def reanalyse_published(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def product_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report 1: per product, results, OOS count and share, and OOT count."""
     return reports.product_rates(_analysis(spark, base_dir).analysed)
 
 
 def batches_to_investigate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report 2: batch-summary rows not labelled PASS, by test date."""
     return batch_ops.batches_to_investigate(_analysis(spark, base_dir).batches)
 
 
 def batch_over_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report 3: each batch's mean against the previous batch of its product."""
     return reports.batch_over_batch(_analysis(spark, base_dir).batches, reliable_checkpoint(spark))
 
 
 def instrument_signal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report 4: per instrument, results, mean assay and results flagged OOS or OOT."""
     return reports.instrument_signal(_analysis(spark, base_dir).analysed)
 
 
 def analyst_signal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report 4 per analyst: results, mean assay and flagged results."""
     return reports.analyst_signal(_analysis(spark, base_dir).analysed)
 
 
 def instrument_product_signal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product and instrument: results, mean assay, OOS and OOT counts and flagged share."""
     return reports.instrument_product_signal(_analysis(spark, base_dir).analysed)
 
 
 def status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analysed results per label, most frequent first."""
     return reports.status_counts(_analysis(spark, base_dir).analysed)
 
 
 def product_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analysed results per product and label."""
     return reports.product_status_counts(_analysis(spark, base_dir).analysed)
 
 
 def run_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analysed results and distinct batches of a run."""
     return reports.run_totals(_analysis(spark, base_dir).analysed)
 
 
 def distinct_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products present in the analysed results, for filter choices and chart panels."""
     return reports.distinct_products(_analysis(spark, base_dir).analysed)
 
 
 def monthly_product_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product and calendar month: results, batches, mean assay, OOS and OOT counts."""
     return reports.monthly_product_trend(_analysis(spark, base_dir).analysed)
 
 
 def approx_batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product: exact result count and a sketch estimate of distinct batches."""
     return reports.approx_batch_counts(_analysis(spark, base_dir).analysed)
 
 
 def control_chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's control chart: every result with its observation index, value and label."""
     return reports.control_chart_points(_analysis(spark, base_dir).analysed, reliable_checkpoint(spark))
 
 
 def control_chart_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each charted product's reference mean, control limits and first specification."""
     a = _analysis(spark, base_dir)
     return reports.control_chart_lines(a.analysed, a.limits)
 
@@ -242,30 +276,36 @@ def _filters(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
 
 
 def filter_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analysed results selected by each saved review filter."""
     filters, n = _filters(spark, base_dir)
     return review.filter_results(_analysis(spark, base_dir).analysed, filters, n)
 
 
 def filter_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch-summary rows of each saved filter's products; statuses do not apply to batches."""
     filters, n = _filters(spark, base_dir)
     return review.filter_batches(_analysis(spark, base_dir).batches, filters, n)
 
 
 def flagged_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per saved filter, the selected results that are not PASS, in short form."""
     return review.flagged_results(filter_results(spark, base_dir))
 
 
 def batches_for_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per saved filter, the batches of its products that are not PASS."""
     return review.batches_for_review(filter_batches(spark, base_dir))
 
 
 def filter_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per saved filter: results, batches, OOS results and OOT results."""
     filters, n = _filters(spark, base_dir)
     a = _analysis(spark, base_dir)
     return review.filter_kpis(a.analysed, a.batches, filters, n)
 
 
 def approx_filter_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per saved filter: the review figures with a sketch estimate of the batch count."""
     filters, n = _filters(spark, base_dir)
     a = _analysis(spark, base_dir)
     k = review.filter_kpis(a.analysed, a.batches, filters, n, approximate_batches=True)
@@ -273,6 +313,7 @@ def approx_filter_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def filtered_chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each saved filter's control charts, numbering the selected results of each product."""
     rows = filter_results(spark, base_dir)
     return reports.control_chart_points(rows, reliable_checkpoint(spark), groups=("filter_id", "product"))
 
@@ -287,16 +328,19 @@ def _latest_corrections(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
 
 
 def keyed_overrides(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered rows with the result of corrected samples replaced by their latest correction."""
     corrections, latest, small = _latest_corrections(spark, base_dir)
     return corr_ops.keyed_overrides(tables.assay_results(spark, base_dir), corrections, latest, small)
 
 
 def apply_result_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analysed results with corrections merged in and corrected rows relabelled against existing limits."""
     corrections, latest, small = _latest_corrections(spark, base_dir)
     return corr_ops.apply_result_corrections(_analysis(spark, base_dir).analysed, corrections, latest, small)
 
 
 def corrected_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full analysis rerun on corrected results, refitting the limits."""
     return analyse(keyed_overrides(spark, base_dir), DEFAULT_CONFIG).analysed
 
 
@@ -304,14 +348,17 @@ def corrected_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lab_export_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contract-laboratory CSV lines parsed by header name into typed result records."""
     return lab_exports.ingest(tables.lab_export_lines(spark, base_dir))
 
 
 def export_missing_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contract-laboratory exports whose header lacks required columns."""
     return lab_exports.export_missing_columns(tables.lab_export_lines(spark, base_dir))
 
 
 def lab_export_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per contract-laboratory export: violation counts and whether it can be accepted whole."""
     lines = tables.lab_export_lines(spark, base_dir)
     return lab_exports.export_validation(lab_exports.ingest(lines), lines)
 
@@ -330,10 +377,12 @@ def lab_export_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sampling_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product master expanded into product x batch x replicate with IDs, dates and specifications."""
     return synth.sampling_plan(tables.products(spark, base_dir))
 
 
 def seeded_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sampling plan with reproducible simulated results, analysts and instruments."""
     products = tables.products(spark, base_dir)
     return synth.seeded_measurements(synth.sampling_plan(products), products, seed=42)
 

@@ -91,6 +91,7 @@ def run_analysis(delivered: DataFrame, out_dir: str, cfg: QCConfig = DEFAULT_CON
 
 
 def run_summary_of(spark: SparkSession, out_dir: str, run_id: str | None = None) -> DataFrame:
+    """Rows per label and the totals row of a published run."""
     return reports.run_summary(storage.read_published(spark, out_dir, "analysed_results", run_id))
 
 
@@ -175,6 +176,7 @@ def export_filters_csv(filtered: DataFrame, filters: DataFrame, out_dir: str, ru
 
 
 def storage_schema(filtered: DataFrame):
+    """Schema of a per-filter export: the analysed columns without filter_id."""
     return T.StructType([f for f in filtered.schema.fields if f.name != "filter_id"])
 
 
@@ -277,6 +279,7 @@ def qc_analysis_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_qc_tables_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analyse the delivered results and replace the four published tables together; returns the row counts read back."""
     from qcspark.plans.analysis import analyse
 
     a = analyse(tables.assay_results(spark, base_dir))
@@ -286,6 +289,7 @@ def publish_qc_tables_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_result_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export analysed results and the batch summary as CSV with a header; returns the data lines read back."""
     from qcspark.plans.analysis import analyse
 
     a = analyse(tables.assay_results(spark, base_dir))
@@ -310,11 +314,13 @@ def _published(spark: SparkSession, base_dir: str) -> str:
 
 
 def sql_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the published tables for SQL by name; returns each view's row count counted in SQL."""
     register_views(spark, _published(spark, base_dir))
     return view_counts(spark)
 
 
 def filtered_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one CSV per saved filter with its selected results; returns the data lines written per filter."""
     published = _published(spark, base_dir)
     analysed = storage.read_published(spark, published, "analysed_results")
     filters = tables.review_filters(spark, base_dir)
@@ -328,6 +334,7 @@ def filtered_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh every saved filter's review outputs from the published tables; returns the KPIs per filter."""
     published = _published(spark, base_dir)
     out = output_dir_for(spark, base_dir, "review")
     _, kpis = refresh_review(spark, published, tables.review_filters(spark, base_dir), out)
