@@ -521,3 +521,72 @@ WITH checks AS (
 SELECT check_order, check_name, violations, violations = 0 AS passed,
        check_order = (SELECT min(check_order) FROM checks WHERE violations > 0) IS TRUE AS first_failure
 FROM checks"""
+
+
+def _lab_field(name: str) -> str:
+    pos = f"list_position(h.header, '{name}')"
+    raw = f"CASE WHEN {pos} IS NOT NULL AND {pos} <= len(r.fields) THEN r.fields[{pos}] END"
+    return f"(CASE WHEN {raw} IN ('', 'NA', 'null', 'None') THEN NULL ELSE {raw} END)"
+
+
+def _lab_number(name: str) -> str:
+    v = _lab_field(name)
+    pattern = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+    return f"(CASE WHEN regexp_matches({v}, '{pattern}') THEN TRY_CAST(trim({v}) AS DOUBLE) END)"
+
+
+def _lab_date(name: str) -> str:
+    v = _lab_field(name)
+    pattern = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+    return f"(CASE WHEN regexp_matches({v}, '{pattern}') THEN TRY_CAST(replace({v}, 'T', ' ') AS TIMESTAMP) END)"
+
+
+LAB_EXPORT_INGEST_SQL = f"""
+WITH h AS (
+    SELECT export_id, string_split(line, ',') AS header FROM lab_export_lines WHERE line_no = 0
+),
+r AS (
+    SELECT export_id, line_no,
+           list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+               lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                              THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
+    FROM lab_export_lines WHERE line_no > 0
+)
+SELECT r.export_id, r.line_no,
+       {_lab_field('sample_id')} AS sample_id, {_lab_field('batch_id')} AS batch_id,
+       {_lab_field('product')} AS product, {_lab_date('test_date')} AS test_date,
+       {_lab_number('replicate')} AS replicate, {_lab_number('assay_result_pct')} AS assay_result_pct,
+       {_lab_number('spec_lower_pct')} AS spec_lower_pct, {_lab_number('spec_upper_pct')} AS spec_upper_pct,
+       {_lab_field('analyst_id')} AS analyst_id, {_lab_field('instrument_id')} AS instrument_id
+FROM r LEFT JOIN h ON r.export_id = h.export_id"""
+
+LAB_EXPORT_VALIDATION_SQL = f"""
+WITH ingested AS ({LAB_EXPORT_INGEST_SQL}),
+h AS (
+    SELECT export_id, list_sort(list_filter(['analyst_id', 'assay_result_pct', 'batch_id', 'instrument_id',
+        'product', 'replicate', 'sample_id', 'spec_lower_pct', 'spec_upper_pct', 'test_date'],
+        lambda x: NOT list_contains(string_split(line, ','), x))) AS missing_columns
+    FROM lab_export_lines WHERE line_no = 0
+),
+c AS (
+    SELECT export_id, count(*) AS record_count,
+           count(*) FILTER (WHERE sample_id IS NULL) AS null_keys,
+           count(sample_id) - count(DISTINCT sample_id) AS repeated_keys,
+           count(*) FILTER (WHERE test_date IS NULL OR replicate IS NULL OR assay_result_pct IS NULL
+                            OR spec_lower_pct IS NULL OR spec_upper_pct IS NULL) AS invalid_values,
+           count(*) FILTER (WHERE spec_lower_pct >= spec_upper_pct) AS spec_order,
+           count(*) FILTER (WHERE replicate < 1 OR replicate > 20) AS replicate_range
+    FROM ingested GROUP BY export_id
+)
+SELECT h.export_id, COALESCE(record_count, 0) AS record_count, missing_columns,
+       COALESCE(null_keys, 0) AS null_keys, COALESCE(repeated_keys, 0) AS repeated_keys,
+       COALESCE(invalid_values, 0) AS invalid_values, COALESCE(spec_order, 0) AS spec_order,
+       COALESCE(replicate_range, 0) AS replicate_range,
+       len(missing_columns) = 0 AND COALESCE(null_keys, 0) = 0 AND COALESCE(repeated_keys, 0) = 0
+         AND COALESCE(invalid_values, 0) = 0 AND COALESCE(spec_order, 0) = 0
+         AND COALESCE(replicate_range, 0) = 0 AS accepted
+FROM h LEFT JOIN c ON h.export_id = c.export_id"""
+
+LAB_EXPORT_ANALYSIS_SQL = (
+    f"WITH ingested AS ({LAB_EXPORT_INGEST_SQL}), {_analysed_cte('ingested')} SELECT {ANALYSED} FROM analysed"
+)

@@ -58,6 +58,9 @@ JOBS = {
     "corrected_analysis": jobs.corrected_analysis,
     "sampling_plan": jobs.sampling_plan,
     "export_missing_columns": jobs.export_missing_columns,
+    "lab_export_ingest": jobs.lab_export_ingest,
+    "lab_export_validation": jobs.lab_export_validation,
+    "lab_export_analysis": jobs.lab_export_analysis,
     "qc_analysis_run": publish.qc_analysis_run,
     "publish_qc_tables": publish.publish_qc_tables_run,
     "csv_result_exports": publish.csv_result_exports,
@@ -74,6 +77,7 @@ ODD = [
     "accepted_results", "quarantined_results", "analysed_results", "batch_summary", "batch_over_batch",
     "instrument_signal", "duplicate_sample_ids", "filter_kpis", "control_chart_points", "strict_validation",
     "keyed_overrides", "apply_result_corrections", "approved_limit_classification", "split_batches",
+    "lab_export_ingest", "lab_export_validation",
 ]
 
 
