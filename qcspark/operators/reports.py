@@ -215,3 +215,31 @@ def control_chart_lines(analysed: DataFrame, limits: DataFrame) -> DataFrame:
         F.col("_first.spec_lower_pct").alias("spec_lower_pct"),
         F.col("_first.spec_upper_pct").alias("spec_upper_pct"),
     )
+
+
+def instrument_bias(analysed: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per product and instrument: how far the instrument's mean result lies
+    from the product's reference mean, in percent of label claim and in
+    standard errors (reference_sd / sqrt(result_count)).  A large positive
+    bias_se marks an instrument that reads high for that product.  Only
+    rows of products with fitted limits and finite results take part."""
+    rows = analysed.where(
+        F.col("product").isNotNull() & F.col("reference_sd").isNotNull() & (F.abs("assay_result_pct") < F.lit(float("inf")))
+    )
+    agg = rows.groupBy("product", "instrument_id").agg(
+        _count().alias("result_count"),
+        *moment_columns("assay_result_pct", cfg.measurement_scale, "_m"),
+        F.max("reference_mean").alias("reference_mean"),
+        F.max("reference_sd").alias("reference_sd"),
+    )
+    bias = mean_from("_m") - F.col("reference_mean")
+    se = F.col("reference_sd") / F.sqrt(F.col("result_count").cast("double"))
+    return agg.select(
+        "product",
+        "instrument_id",
+        F.col("result_count").cast("bigint"),
+        mean_from("_m").alias("mean_assay_pct"),
+        "reference_mean",
+        bias.alias("bias_pct"),
+        F.when(se > 0, bias / se).alias("bias_se"),
+    )

@@ -226,6 +226,11 @@ def instrument_product_signal(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.instrument_product_signal(_analysis(spark, base_dir).analysed)
 
 
+def instrument_bias(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product and instrument: distance of the instrument's mean from the product's reference mean."""
+    return reports.instrument_bias(_analysis(spark, base_dir).analysed)
+
+
 def status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Analysed results per label, most frequent first."""
     return reports.status_counts(_analysis(spark, base_dir).analysed)

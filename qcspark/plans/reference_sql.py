@@ -590,3 +590,18 @@ FROM h LEFT JOIN c ON h.export_id = c.export_id"""
 LAB_EXPORT_ANALYSIS_SQL = (
     f"WITH ingested AS ({LAB_EXPORT_INGEST_SQL}), {_analysed_cte('ingested')} SELECT {ANALYSED} FROM analysed"
 )
+
+INSTRUMENT_BIAS_SQL = f"""WITH {_analysed_cte()},
+g AS (
+    SELECT product, instrument_id, count(*) AS result_count,
+           {_exact_mean('assay_result_pct')} AS mean_assay_pct,
+           max(reference_mean) AS reference_mean, max(reference_sd) AS reference_sd
+    FROM analysed
+    WHERE product IS NOT NULL AND reference_sd IS NOT NULL AND isfinite(assay_result_pct)
+    GROUP BY product, instrument_id
+)
+SELECT product, instrument_id, result_count, mean_assay_pct, reference_mean,
+       mean_assay_pct - reference_mean AS bias_pct,
+       CASE WHEN reference_sd / sqrt(CAST(result_count AS DOUBLE)) > 0
+            THEN (mean_assay_pct - reference_mean) / (reference_sd / sqrt(CAST(result_count AS DOUBLE))) END AS bias_se
+FROM g"""

@@ -25,6 +25,7 @@ JOBS = {
     "batches_to_investigate": jobs.batches_to_investigate,
     "batch_over_batch": jobs.batch_over_batch,
     "instrument_signal": jobs.instrument_signal,
+    "instrument_bias": jobs.instrument_bias,
     "analyst_signal": jobs.analyst_signal,
     "instrument_product_signal": jobs.instrument_product_signal,
     "status_counts": jobs.status_counts,
