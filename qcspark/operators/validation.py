@@ -72,8 +72,14 @@ def sample_versions(delivered: DataFrame) -> DataFrame:
 
 def accepted_results(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per accepted sample_id with its required values unchanged."""
-    versions = sample_versions(delivered).where(~F.col("conflict"))
-    rows = versions.select(*[F.col("first_version")[c].alias(c) for c in REQUIRED_COLUMNS])
+    return accepted_from_versions(sample_versions(delivered), cfg)
+
+
+def accepted_from_versions(versions: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Accepted results from the output of sample_versions: samples with a
+    single version that passes the row checks."""
+    single = versions.where(~F.col("conflict"))
+    rows = single.select(*[F.col("first_version")[c].alias(c) for c in REQUIRED_COLUMNS])
     return rows.where(row_rejection_reason(cfg).isNull())
 
 

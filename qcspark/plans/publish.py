@@ -20,10 +20,10 @@ from qcspark.operators.batches import batch_summary
 from qcspark.operators.classify import analysed_results, strip_derived
 from qcspark.operators.limits import product_control_limits
 from qcspark.operators.validation import (
-    accepted_results,
-    conflicting_samples,
+    accepted_from_versions,
     enforce,
     quarantined_results,
+    sample_versions,
     strict_checks,
 )
 from qcspark.plans.analysis import MAX_BROADCAST_LIMIT_ROWS, checked_small, reliable_checkpoint
@@ -71,8 +71,11 @@ def run_analysis(delivered: DataFrame, out_dir: str, cfg: QCConfig = DEFAULT_CON
         storage.write_table(df, out_dir, run_id, name, **layout)
         return spark.read.parquet(storage.run_path(out_dir, run_id, name))
 
-    accepted = write(accepted_results(delivered, cfg), "raw_results", **RESULT_LAYOUT)
-    conflicts, small_conflicts = checked_small(conflicting_samples(delivered))
+    # One per-sample aggregation serves both the accepted rows and the
+    # conflicting sample_ids.
+    versions = reliable_checkpoint(spark)(sample_versions(delivered))
+    accepted = write(accepted_from_versions(versions, cfg), "raw_results", **RESULT_LAYOUT)
+    conflicts, small_conflicts = checked_small(versions.where("conflict").select("sample_id"))
     write(quarantined_results(delivered, cfg, conflicts, small_conflicts), "quarantined_results")
     limits = write(product_control_limits(accepted, cfg), "product_control_limits")
     small = limits.count() <= MAX_BROADCAST_LIMIT_ROWS
