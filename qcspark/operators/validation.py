@@ -286,6 +286,14 @@ class ValidationError(ValueError):
     """Raised when strict validation fails; names the first failed check."""
 
 
+def validated_results(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
+    """All-or-nothing validation: run every strict check and raise naming
+    the first failed one; otherwise return the delivered rows unchanged.
+    Sorting is left to the reports and exports that need an order."""
+    enforce(strict_checks(delivered, cfg))
+    return delivered
+
+
 def enforce(checks: DataFrame) -> None:
     """Raise before anything is written when a strict check fails."""
     first = checks.where(F.col("first_failure")).select("check_name", "violations").first()

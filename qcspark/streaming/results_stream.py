@@ -141,8 +141,13 @@ def run_stream(spark: SparkSession, source: str, usable_approved: DataFrame, sta
 
 
 def quarantined(handler: ResultStream, spark: SparkSession) -> DataFrame:
-    """Rows rejected on their own, plus the samples that met a differing row."""
+    """Rejected sample_ids of the stream so far with their reason and rows:
+    rows rejected on their own, from every logged micro-batch, and samples
+    that met a differing row, from the current sample table."""
+    own = handler.read(spark, "rejected_rows").groupBy("sample_id", "reason").agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
     conflicts = handler.read(spark, "samples").where(
         ~F.col("first_version").eqNullSafe(F.col("last_version"))
-    ).select("sample_id", F.col("row_count"), F.lit("key_conflict").alias("reason"))
-    return conflicts
+    ).select("sample_id", F.lit("key_conflict").alias("reason"), F.col("row_count"))
+    return own.unionByName(conflicts)

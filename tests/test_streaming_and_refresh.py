@@ -11,7 +11,7 @@ from qcspark.operators.validation import accepted_results
 from qcspark.plans import publish
 from qcspark.sources import storage
 from qcspark.sources.tables import ASSAY_RESULTS_SCHEMA
-from qcspark.streaming.results_stream import run_stream
+from qcspark.streaming.results_stream import quarantined, run_stream
 from tests.fixtures import fixture_rows
 
 
@@ -76,6 +76,8 @@ def test_stream_restart_equals_batch(spark, tmp_path):
     assert _rows(counts) == _rows(expected_counts)
     batches = handler.read(spark, "batch_status").where("batch_id = 'B2'").first()
     assert batches["result_count"] == 2
+    rejected = {(r["sample_id"], r["reason"]): r["row_count"] for r in quarantined(handler, spark).collect()}
+    assert rejected == {(conflicted, "key_conflict"): 2}
 
 
 def test_incremental_refresh_after_a_stop_equals_full_run(spark, tmp_path):
