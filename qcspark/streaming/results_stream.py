@@ -1,153 +1,217 @@
 """Label results continuously as they load, against approved limits.
 
-Delivered rows arrive as a file stream.  Each micro-batch is folded into a
-keyed sample table: per sample_id, the row count and the smallest and
-largest version of its required columns.  The fold is a full outer join
-of the previous table with the micro-batch's per-sample aggregate, so the
-result never depends on arrival order: an exact repeat changes nothing,
-and a sample that meets a differing row leaves the results for quarantine
-whenever that row arrives.  Late rows count like any other.
-
-From each new sample table the job derives the labelled results, the
-batch statuses and the status counts, writes all four into a fresh
-snapshot folder and then appends (batch_id, attempt) to the snapshot log.
-Only logged snapshots are read.  A micro-batch that Spark replays after a
-restart is skipped when it was logged already and otherwise redone into a
-new attempt folder, so nothing is lost or counted twice.
-
-Each micro-batch rewrites the sample table in full; this is the
-copy-on-write cost of a keyed table kept in plain Parquet, proportional to
-the number of samples, and it is what bounds the trigger interval.
+Delivered rows arrive as a file stream.  Two streaming queries share it:
+
+* A streaming aggregation keyed by sample_id keeps, in Spark's state
+  store, each sample's row count and the smallest and largest version of
+  its required columns.  In update mode every micro-batch hands over only
+  the samples it changed, with their full current state.  Because the
+  state is an order-free aggregate, an exact repeat changes nothing and a
+  sample that meets a differing row leaves the results whenever that row
+  arrives; late rows count like any other.
+* A stateless query writes the rows rejected on their own (missing key,
+  invalid value, limits out of order, replicate out of range) with their
+  reason to a file sink, which is exactly-once by its own commit log.
+
+For the changed samples, foreachBatch writes one change row per sample,
+either its current label against the approved limits or a tombstone when
+it is no longer accepted, into a fresh folder, then appends (batch_id,
+attempt) to the change log.  Only logged folders are read, and a batch
+already logged is skipped when Spark replays it after a restart, so
+nothing is lost or counted twice.  Writes per micro-batch are proportional
+to the samples it changed.
+
+The current tables are read by merging the change log: the latest change
+per sample_id gives the labelled results, and batch statuses and status
+counts are aggregated from them.  Every compact_every batches the merged
+table is written as a snapshot so that reads start from it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from qcspark.config import BATCH_KEYS, DEFAULT_CONFIG, REQUIRED_COLUMNS, QCConfig
+from qcspark.config import BATCH_KEYS, DEFAULT_CONFIG, FLAG_COLUMNS, REQUIRED_COLUMNS, QCConfig
 from qcspark.functions.values import status_of_counts
 from qcspark.operators.classify import approved_limit_classification
 from qcspark.operators.validation import row_rejection_reason, sample_versions
 from qcspark.sources import storage
 from qcspark.sources.tables import ASSAY_RESULTS_SCHEMA
 
-SNAPSHOT_LOG = "_snapshots"
-OUTPUTS = ("samples", "classified", "batch_status", "status_counts", "rejected_rows")
+CHANGE_LOG = "_changes"
+CLASSIFIED_COLUMNS = (
+    "sample_id", "product", "batch_id", "test_date", "assay_result_pct", "spec_lower_pct", "spec_upper_pct",
+    "limit_version", "control_lower_pct", "control_upper_pct",
+) + FLAG_COLUMNS
 
 
 class ResultStream:
-    """foreachBatch handler that maintains the keyed tables of a stream."""
+    """foreachBatch handler keeping the change log of a result stream, and
+    reader of the current tables."""
 
-    def __init__(self, usable_approved: DataFrame, state_dir: str, cfg: QCConfig = DEFAULT_CONFIG):
+    def __init__(self, usable_approved: DataFrame, state_dir: str, cfg: QCConfig = DEFAULT_CONFIG,
+                 compact_every: int = 20):
         self.approved = usable_approved
         self.state_dir = state_dir.rstrip("/")
         self.cfg = cfg
+        self.compact_every = compact_every
 
-    # -------------------------------------------------------- snapshot log
+    # ----------------------------------------------------------- change log
 
-    def _log(self, spark: SparkSession) -> list[tuple[int, str]]:
+    def _log(self, spark: SparkSession) -> list[tuple[int, str, str]]:
         try:
-            rows = spark.read.schema("batch_id long, attempt string").json(f"{self.state_dir}/{SNAPSHOT_LOG}").collect()
+            rows = spark.read.schema("batch_id long, attempt string, kind string").json(
+                f"{self.state_dir}/{CHANGE_LOG}"
+            ).collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        return sorted((r["batch_id"], r["attempt"]) for r in rows)
+        return sorted((r["batch_id"], r["attempt"], r["kind"]) for r in rows)
 
-    def snapshot_path(self, spark: SparkSession) -> str | None:
-        log = self._log(spark)
-        return None if not log else f"{self.state_dir}/snapshots/{log[-1][0]}-{log[-1][1]}"
+    def _append_log(self, spark: SparkSession, batch_id: int, attempt: str, kind: str) -> None:
+        spark.createDataFrame([(batch_id, attempt, kind)], "batch_id long, attempt string, kind string").coalesce(
+            1
+        ).write.mode("append").json(f"{self.state_dir}/{CHANGE_LOG}")
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        path = self.snapshot_path(spark)
-        if path is None:
-            raise FileNotFoundError(f"no snapshot under {self.state_dir}")
-        if name == "rejected_rows":
-            log = self._log(spark)
-            return spark.read.parquet(*[f"{self.state_dir}/snapshots/{b}-{a}/rejected_rows" for b, a in log])
-        return spark.read.parquet(f"{path}/{name}")
+    def _changes_path(self, batch_id: int, attempt: str) -> str:
+        return f"{self.state_dir}/changes/{batch_id}-{attempt}"
+
+    def _snapshot_path(self, batch_id: int, attempt: str) -> str:
+        return f"{self.state_dir}/snapshots/{batch_id}-{attempt}"
 
-    # ------------------------------------------------------------- fold
+    # --------------------------------------------------------------- fold
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
         log = self._log(spark)
-        if any(b == batch_id for b, _ in log):
+        if any(b == batch_id and kind == "changes" for b, _, kind in log):
             return
-        prev_path = None if not log else f"{self.state_dir}/snapshots/{log[-1][0]}-{log[-1][1]}"
         attempt = storage.new_run_id()
-        path = f"{self.state_dir}/snapshots/{batch_id}-{attempt}"
-
-        incoming = sample_versions(batch).drop("conflict")
-        if prev_path is None:
-            merged = incoming
-        else:
-            prev = spark.read.parquet(f"{prev_path}/samples")
-            p, i = prev.alias("p"), incoming.alias("i")
-            merged = p.join(i, "sample_id", "full_outer").select(
-                "sample_id",
-                (F.coalesce(F.col("p.row_count"), F.lit(0)) + F.coalesce(F.col("i.row_count"), F.lit(0))).alias("row_count"),
-                F.least(F.col("p.first_version"), F.col("i.first_version")).alias("first_version"),
-                F.greatest(F.col("p.last_version"), F.col("i.last_version")).alias("last_version"),
-            )
-        merged.write.parquet(f"{path}/samples")
-        samples = spark.read.parquet(f"{path}/samples")
-
-        single = samples.where(F.col("first_version").eqNullSafe(F.col("last_version")))
-        rows = single.select(*[F.col("first_version")[c].alias(c) for c in REQUIRED_COLUMNS])
-        accepted = rows.where(row_rejection_reason(self.cfg).isNull())
-        approved_limit_classification(accepted, self.approved).write.parquet(f"{path}/classified")
-        classified = spark.read.parquet(f"{path}/classified")
-        classified.groupBy(*BATCH_KEYS).agg(
-            F.count(F.lit(1)).alias("result_count"),
-            F.count_if(F.col("is_oos")).alias("oos_count"),
-            F.count_if(F.col("is_oot")).alias("oot_count"),
-        ).withColumn("batch_status", status_of_counts(F.col("oos_count"), F.col("oot_count"))).write.parquet(
-            f"{path}/batch_status"
+        single = F.col("first_version").eqNullSafe(F.col("last_version"))
+        rows = changed.select(
+            "sample_id",
+            "row_count",
+            (~single).alias("conflict"),
+            *[F.col("first_version")[c].alias(c) for c in REQUIRED_COLUMNS if c != "sample_id"],
+        )
+        accepted = rows.where(~F.col("conflict") & row_rejection_reason(self.cfg).isNull())
+        labelled = approved_limit_classification(accepted, self.approved).select(
+            *CLASSIFIED_COLUMNS, F.lit(True).alias("accepted")
+        )
+        tombstones = rows.join(accepted.select("sample_id"), "sample_id", "left_anti").select(
+            "sample_id", *[F.lit(None).alias(c) for c in CLASSIFIED_COLUMNS[1:]], F.lit(False).alias("accepted")
         )
-        classified.groupBy("product", "qc_status").agg(F.count(F.lit(1)).alias("result_count")).write.parquet(
-            f"{path}/status_counts"
+        meta = rows.select("sample_id", "row_count", "conflict")
+        out = labelled.unionByName(tombstones, allowMissingColumns=True).join(meta, "sample_id").withColumn(
+            "batch_no", F.lit(batch_id).cast("long")
         )
-        batch.withColumn("reason", row_rejection_reason(self.cfg)).where(F.col("reason").isNotNull()).withColumn(
-            "batch_id_of_stream", F.lit(batch_id)
-        ).write.parquet(f"{path}/rejected_rows")
-        spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").coalesce(1).write.mode(
-            "append"
-        ).json(f"{self.state_dir}/{SNAPSHOT_LOG}")
+        out.write.parquet(self._changes_path(batch_id, attempt))
+        self._append_log(spark, batch_id, attempt, "changes")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(spark)
+
+    # -------------------------------------------------------------- reads
+
+    def _merged(self, spark: SparkSession) -> DataFrame:
+        """Latest change per sample_id: the current sample table."""
+        log = self._log(spark)
+        snapshots = [(b, a) for b, a, k in log if k == "snapshot"]
+        start = -1
+        paths = []
+        if snapshots:
+            start, a = snapshots[-1]
+            paths.append(self._snapshot_path(start, a))
+        paths += [self._changes_path(b, a) for b, a, k in log if k == "changes" and b > start]
+        if not paths:
+            raise FileNotFoundError(f"no logged micro-batch under {self.state_dir}")
+        changes = spark.read.parquet(*paths)
+        other = [c for c in changes.columns if c not in ("sample_id", "batch_no")]
+        latest = changes.groupBy("sample_id").agg(F.max(F.struct("batch_no", *other)).alias("_l"))
+        return latest.select("sample_id", *[F.col(f"_l.{c}").alias(c) for c in ["batch_no"] + other])
+
+    def compact(self, spark: SparkSession) -> None:
+        """Write the merged table as a snapshot, so reads start from it."""
+        log = self._log(spark)
+        last = max(b for b, _, k in log if k == "changes")
+        attempt = storage.new_run_id()
+        self._merged(spark).write.parquet(self._snapshot_path(last, attempt))
+        self._append_log(spark, last, attempt, "snapshot")
+
+    def classified(self, spark: SparkSession) -> DataFrame:
+        return self._merged(spark).where(F.col("accepted")).select(*CLASSIFIED_COLUMNS)
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """Current table: classified, batch_status, status_counts, samples
+        or rejected_rows."""
+        if name == "classified":
+            return self.classified(spark)
+        if name == "batch_status":
+            return self.classified(spark).groupBy(*BATCH_KEYS).agg(
+                F.count(F.lit(1)).alias("result_count"),
+                F.count_if(F.col("is_oos")).alias("oos_count"),
+                F.count_if(F.col("is_oot")).alias("oot_count"),
+            ).withColumn("batch_status", status_of_counts(F.col("oos_count"), F.col("oot_count")))
+        if name == "status_counts":
+            return self.classified(spark).groupBy("product", "qc_status").agg(
+                F.count(F.lit(1)).alias("result_count")
+            )
+        if name == "samples":
+            return self._merged(spark).select("sample_id", "row_count", "conflict", "accepted")
+        if name == "rejected_rows":
+            schema = T.StructType(ASSAY_RESULTS_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+            return spark.read.schema(schema).parquet(
+                f"{self.state_dir}/rejected"
+            )
+        raise KeyError(name)
 
 
 def run_stream(spark: SparkSession, source: str, usable_approved: DataFrame, state_dir: str,
-               max_files_per_trigger: int | None = None, cfg: QCConfig = DEFAULT_CONFIG) -> ResultStream:
+               max_files_per_trigger: int | None = None, cfg: QCConfig = DEFAULT_CONFIG,
+               compact_every: int = 20) -> ResultStream:
     """Process every file available under source, then stop.  Calling it
     again with the same state_dir resumes where the last run stopped."""
-    handler = ResultStream(usable_approved, state_dir, cfg)
+    state_dir = state_dir.rstrip("/")
+    handler = ResultStream(usable_approved, state_dir, cfg, compact_every)
     reader = spark.readStream.schema(ASSAY_RESULTS_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if source.endswith(".parquet"):
         # A table stored as one file: the file source watches folders or
         # glob patterns, so the file is named by a pattern matching only it.
         source = f"{source[:-1]}[{source[-1]}]"
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (
-        reader.parquet(source)
-        .writeStream.foreachBatch(handler)
-        .option("checkpointLocation", f"{state_dir.rstrip('/')}/_checkpoint")
+    rows = reader.parquet(source)
+    samples = sample_versions(rows).drop("conflict")
+    labels = (
+        samples.writeStream.outputMode("update")
+        .foreachBatch(handler)
+        .option("checkpointLocation", f"{state_dir}/_checkpoint_samples")
+        .trigger(availableNow=True)
+        .start()
+    )
+    rejected = (
+        rows.withColumn("reason", row_rejection_reason(cfg))
+        .where(F.col("reason").isNotNull())
+        .writeStream.format("parquet")
+        .option("path", f"{state_dir}/rejected")
+        .option("checkpointLocation", f"{state_dir}/_checkpoint_rejected")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    labels.awaitTermination()
+    rejected.awaitTermination()
     return handler
 
 
 def quarantined(handler: ResultStream, spark: SparkSession) -> DataFrame:
     """Rejected sample_ids of the stream so far with their reason and rows:
-    rows rejected on their own, from every logged micro-batch, and samples
-    that met a differing row, from the current sample table."""
+    rows rejected on their own, and samples that met a differing row."""
     own = handler.read(spark, "rejected_rows").groupBy("sample_id", "reason").agg(
         F.count(F.lit(1)).alias("row_count")
     )
-    conflicts = handler.read(spark, "samples").where(
-        ~F.col("first_version").eqNullSafe(F.col("last_version"))
-    ).select("sample_id", F.lit("key_conflict").alias("reason"), F.col("row_count"))
+    conflicts = handler.read(spark, "samples").where(F.col("conflict")).select(
+        "sample_id", F.lit("key_conflict").alias("reason"), F.col("row_count")
+    )
     return own.unionByName(conflicts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from qcspark.operators.classify import approved_limit_classification
 from qcspark.operators.limits import usable_approved_limits
-from qcspark.operators.validation import accepted_results
+from qcspark.operators.validation import accepted_results, sample_versions
 from qcspark.plans import publish
 from qcspark.sources import storage
 from qcspark.sources.tables import ASSAY_RESULTS_SCHEMA
@@ -57,13 +57,15 @@ def test_stream_restart_equals_batch(spark, tmp_path):
     usable = usable_approved_limits(_approved(spark))
     for f in ("file0.csv", "file1.csv"):
         spark.createDataFrame(by_file[f], ASSAY_RESULTS_SCHEMA).coalesce(1).write.parquet(str(source / f))
-    first = run_stream(spark, str(source / "*"), usable, state, max_files_per_trigger=1)
+    first = run_stream(spark, str(source / "*"), usable, state, max_files_per_trigger=1, compact_every=2)
     assert first.read(spark, "classified").count() > 0
     for f in ("file2.csv", "file3.csv"):
         spark.createDataFrame(by_file[f], ASSAY_RESULTS_SCHEMA).coalesce(1).write.parquet(str(source / f))
-    handler = run_stream(spark, str(source / "*"), usable, state, max_files_per_trigger=1)
+    handler = run_stream(spark, str(source / "*"), usable, state, max_files_per_trigger=1, compact_every=2)
     before = _rows(handler.read(spark, "classified"))
-    handler(spark.createDataFrame(rows[:3], ASSAY_RESULTS_SCHEMA), 0)
+    # A replayed micro-batch that was logged already changes nothing.
+    replay = sample_versions(spark.createDataFrame(rows[:3], ASSAY_RESULTS_SCHEMA)).drop("conflict")
+    handler(replay.withColumn("row_count", F.lit(99).cast("long")), 0)
     assert _rows(handler.read(spark, "classified")) == before
 
     delivered = spark.createDataFrame(rows, ASSAY_RESULTS_SCHEMA)
