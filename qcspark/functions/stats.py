@@ -90,3 +90,35 @@ def moment_names(prefix: str) -> list[str]:
 
 def drop_moments(df, prefix: str):
     return df.drop(*moment_names(prefix))
+
+
+
+def _half_away_quotient(t: str, d: str) -> str:
+    """SQL for t / d rounded to a whole number, halves away from zero, by
+    integral division; t is a whole decimal and d a positive count."""
+    return f"(CASE WHEN {t} >= 0 THEN ({t} * 2 + {d}) div ({d} * 2) ELSE -((-{t} * 2 + {d}) div ({d} * 2)) END)"
+
+
+def rounded_mean_from(prefix: str, scale: int) -> Column:
+    """The group mean rounded to the given decimals, halves away from zero.
+
+    On the exact path the rational mean s / n is rounded exactly; a mean
+    taken in floating point first could sit a hair off a decimal tie in a
+    group of many millions of rows and round the wrong way."""
+    from qcspark.functions.values import round_half_up
+
+    t = f"CAST({prefix}_s * {10 ** scale} AS DECIMAL(38,0))"
+    exact = F.expr(f"CAST({_half_away_quotient(t, prefix + '_n')} AS DOUBLE) / {float(10 ** scale)}D")
+    on_exact_path = (
+        (F.col(f"{prefix}_n") > 0)
+        & (F.col(f"{prefix}_inexact") == 0)
+        & (F.col(f"{prefix}_pinf") + F.col(f"{prefix}_ninf") + F.col(f"{prefix}_nan") == 0)
+    )
+    return F.when(on_exact_path, exact).otherwise(round_half_up(mean_from(prefix), scale))
+
+
+def rounded_percent(part: str, whole: str, scale: int) -> Column:
+    """100 * part / whole rounded to the given decimals, halves away from
+    zero, exactly; both are counts and whole is positive."""
+    t = f"CAST({part} AS DECIMAL(38,0)) * {100 * 10 ** scale}"
+    return F.expr(f"CAST({_half_away_quotient(t, whole)} AS DOUBLE) / {float(10 ** scale)}D")

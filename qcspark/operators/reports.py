@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qcspark.config import BATCH_KEYS, DEFAULT_CONFIG, OOS, OOT, QCConfig
-from qcspark.functions.stats import mean_from, moment_columns
-from qcspark.functions.values import round_half_up, rounded_difference
+from qcspark.functions.stats import mean_from, moment_columns, rounded_mean_from, rounded_percent
+from qcspark.functions.values import rounded_difference
 from qcspark.operators.ordering import assign_group_index, assign_positions, previous_in_order
 
 
@@ -28,12 +28,11 @@ def product_rates(analysed: DataFrame) -> DataFrame:
         _status_count(OOS).alias("oos_results"),
         _status_count(OOT).alias("oot_results"),
     )
-    rate = F.lit(100.0) * F.col("oos_results").cast("double") / F.col("total_results").cast("double")
     return agg.select(
         "product",
         F.col("total_results").cast("bigint"),
         F.col("oos_results").cast("bigint"),
-        round_half_up(rate, 2).alias("oos_rate_pct"),
+        rounded_percent("oos_results", "total_results", 2).alias("oos_rate_pct"),
         F.col("oot_results").cast("bigint"),
     )
 
@@ -47,7 +46,7 @@ def _signal(analysed: DataFrame, key: str, cfg: QCConfig) -> DataFrame:
     return agg.select(
         key,
         F.col("result_count").cast("bigint"),
-        round_half_up(mean_from("_m"), 3).alias("mean_assay_pct"),
+        rounded_mean_from("_m", 3).alias("mean_assay_pct"),
         F.col("flagged_results").cast("bigint"),
     )
 

@@ -49,6 +49,24 @@ def _round(x: str, n: int) -> str:
     )
 
 
+def _exact_rounded_mean(x: str, n_dec: int) -> str:
+    """Mean rounded exactly from the decimal sum, halves away from zero,
+    on the exact path; otherwise the rounded floating mean."""
+    dec = f"TRY_CAST(CASE WHEN isfinite({x}) THEN {x} END AS DECIMAL(38,3))"
+    exact = f"(isfinite({x}) AND CAST({dec} AS DOUBLE) = {x})"
+    t = f"CAST(sum(CASE WHEN {exact} THEN {dec} END) * {10 ** n_dec} AS HUGEINT)"
+    n = f"count({x})"
+    q = f"(CASE WHEN {t} >= 0 THEN ({t} * 2 + {n}) // ({n} * 2) ELSE -((-{t} * 2 + {n}) // ({n} * 2)) END)"
+    on_exact = (
+        f"{n} > 0 AND count(*) FILTER (WHERE NOT isfinite({x})) = 0 "
+        f"AND count(*) FILTER (WHERE isfinite({x}) AND NOT {exact}) = 0"
+    )
+    return (
+        f"(CASE WHEN {on_exact} THEN CAST({q} AS DOUBLE) / {float(10 ** n_dec)} "
+        f"ELSE {_round(_exact_mean(x), n_dec)} END)"
+    )
+
+
 def _exact_sd(x: str) -> str:
     dec = f"CAST({x} AS DECIMAL(38,3))"
     n = f"count({x})"
@@ -218,8 +236,8 @@ WHERE a.qc_status IN ('OOS', 'OOT')"""
 PRODUCT_RATES_SQL = f"""WITH {_analysed_cte()}
 SELECT product, count(*) AS total_results,
        count(*) FILTER (WHERE qc_status = 'OOS') AS oos_results,
-       {_round("100.0 * CAST(count(*) FILTER (WHERE qc_status = 'OOS') AS DOUBLE) / CAST(count(*) AS DOUBLE)", 2)}
-         AS oos_rate_pct,
+       CAST((CAST(count(*) FILTER (WHERE qc_status = 'OOS') AS HUGEINT) * 20000 + count(*)) // (count(*) * 2)
+            AS DOUBLE) / 100.0 AS oos_rate_pct,
        count(*) FILTER (WHERE qc_status = 'OOT') AS oot_results
 FROM analysed GROUP BY product"""
 
@@ -243,7 +261,7 @@ FROM ordered"""
 def _signal_sql(key: str) -> str:
     return f"""WITH {_analysed_cte()}
 SELECT {key}, count(*) AS result_count,
-       {_round(_exact_mean('assay_result_pct'), 3)} AS mean_assay_pct,
+       {_exact_rounded_mean('assay_result_pct', 3)} AS mean_assay_pct,
        count(*) FILTER (WHERE qc_status IN ('OOS', 'OOT')) AS flagged_results
 FROM analysed GROUP BY {key} ORDER BY flagged_results DESC"""
 
