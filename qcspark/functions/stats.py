@@ -81,18 +81,6 @@ def sd_from(prefix: str) -> Column:
     )
 
 
-def moment_names(prefix: str) -> list[str]:
-    return [
-        f"{prefix}_{s}"
-        for s in ("n", "s", "ss", "inexact", "pinf", "ninf", "nan", "favg", "fsd", "min", "max")
-    ]
-
-
-def drop_moments(df, prefix: str):
-    return df.drop(*moment_names(prefix))
-
-
-
 def _half_away_quotient(t: str, d: str) -> str:
     """SQL for t / d rounded to a whole number, halves away from zero, by
     integral division; t is a whole decimal and d a positive count."""

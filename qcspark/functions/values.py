@@ -77,7 +77,3 @@ def rounded_difference(a: str | Column, b: str | Column, scale: int) -> Column:
     return F.when(a.isNull() | b.isNull(), F.lit(None).cast("double")).otherwise(
         F.coalesce(exact, round_half_up(a - b, scale))
     )
-
-
-def null_safe_equal(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)

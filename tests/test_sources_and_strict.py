@@ -69,3 +69,14 @@ def test_filtered_export_files(spark, tmp_path):
     back = storage.read_csv(spark, f"{base}/filter_id=1", a.analysed.schema)
     expected = selected.where("filter_id = 1").drop("filter_id")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_validated_results_passes_clean_rows_and_stops_on_bad_ones(spark):
+    from qcspark.operators.validation import validated_results
+
+    clean = spark.createDataFrame(fixture_rows(), ASSAY_RESULTS_SCHEMA)
+    assert validated_results(clean).count() == 27
+    rows = fixture_rows()
+    rows[4] = rows[4][:4] + (0.0,) + rows[4][5:]
+    with pytest.raises(ValidationError, match="replicate_range"):
+        validated_results(spark.createDataFrame(rows, ASSAY_RESULTS_SCHEMA))
