@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qcspark.config import DEFAULT_CONFIG, QCConfig
-from qcspark.functions.stats import mean_from, moment_columns, moment_names, sd_from
+from qcspark.functions.stats import mean_from, moment_columns, sd_from
 from qcspark.functions.values import within
 
 
