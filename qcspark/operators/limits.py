@@ -75,7 +75,8 @@ def iterative_control_limits(accepted: DataFrame, cfg: QCConfig = DEFAULT_CONFIG
     which keeps the passes cheap at any scale without changing the result.
 
     checkpoint: optional function cutting the lineage of the small
-    per-product state after each pass, e.g. DataFrame.checkpoint.
+    per-product state after each pass, such as reliable_checkpoint(spark);
+    with it the cached baseline is released once the result is written.
     """
     scale = cfg.measurement_scale
     k = float(cfg.sigma_multiplier)
@@ -99,7 +100,7 @@ def iterative_control_limits(accepted: DataFrame, cfg: QCConfig = DEFAULT_CONFIG
         F.sum("w").alias("start_n"),
     )
     state = bounds.select(
-        "product", "lo", "hi", F.col("start_n").alias("n"), F.lit(0).alias("passes"),
+        "product", "lo", "hi", "start_n", F.col("start_n").alias("n"), F.lit(0).alias("passes"),
     )
     while True:
         stats = fit(state.select("product", "lo", "hi"))
@@ -110,7 +111,7 @@ def iterative_control_limits(accepted: DataFrame, cfg: QCConfig = DEFAULT_CONFIG
             "mean", "sd", F.col("n").alias("cur_n"),
         )
         narrowed = state.join(band, "product").select(
-            "product", "n", "passes", "mean", "sd", "cur_n",
+            "product", "start_n", "n", "passes", "mean", "sd", "cur_n",
             F.when(F.col("b_lo").isNull(), F.col("lo")).otherwise(F.greatest("lo", "b_lo")).alias("lo"),
             F.when(F.col("b_hi").isNull(), F.col("hi")).otherwise(F.least("hi", "b_hi")).alias("hi"),
         )
@@ -121,7 +122,7 @@ def iterative_control_limits(accepted: DataFrame, cfg: QCConfig = DEFAULT_CONFIG
             narrowed.join(after, "product", "left")
             .withColumn("next_n", F.coalesce("next_n", F.lit(0)))
             .select(
-                "product", "lo", "hi", "mean", "sd",
+                "product", "lo", "hi", "start_n", "mean", "sd",
                 F.col("cur_n").alias("n"),
                 F.col("next_n"),
                 F.when(F.col("next_n") < F.col("cur_n"), F.col("passes") + 1).otherwise(F.col("passes")).alias("passes"),
@@ -135,10 +136,9 @@ def iterative_control_limits(accepted: DataFrame, cfg: QCConfig = DEFAULT_CONFIG
         if not removed_any:
             break
         state = state.select(
-            "product", "lo", "hi", F.col("next_n").alias("n"), "passes"
+            "product", "lo", "hi", "start_n", F.col("next_n").alias("n"), "passes"
         )
-    initial = bounds.select("product", F.col("start_n"))
-    result = state.join(initial, "product").select(
+    result = state.select(
         "product",
         F.col("mean").alias("reference_mean"),
         F.col("sd").alias("reference_sd"),
@@ -148,6 +148,9 @@ def iterative_control_limits(accepted: DataFrame, cfg: QCConfig = DEFAULT_CONFIG
         F.col("passes").cast("int").alias("passes"),
         (F.col("start_n") - F.col("n")).cast("bigint").alias("removed_n"),
     )
+    if checkpoint is not None:
+        result = checkpoint(result)
+        values.unpersist()
     return result
 
 
