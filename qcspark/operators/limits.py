@@ -250,3 +250,32 @@ def fitted_vs_approved(fitted: DataFrame, approved: DataFrame) -> DataFrame:
         "product", "fitted_lower", "fitted_upper", "approved_lower", "approved_upper", "limit_version",
         F.when(~any_null, inside).alias("within_approved"),
     )
+
+
+def control_limit_drift(accepted: DataFrame, limits: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per product and calendar quarter of testing: the baseline fitted on
+    that quarter alone against the all-history fit.  mean_shift_sd is the
+    quarter's mean minus the overall mean in overall standard deviations;
+    sd_ratio is the quarter's deviation over the overall one.  Drift
+    shows as a growing shift or ratio before approved limits are renewed."""
+    base = in_spec_rows(accepted).where(F.col("product").isNotNull()).withColumn(
+        "quarter", F.trunc(F.to_date("test_date"), "quarter")
+    )
+    m = base.groupBy("product", "quarter").agg(*moment_columns("assay_result_pct", cfg.measurement_scale, "_m"))
+    quarters = m.select(
+        "product",
+        "quarter",
+        F.col("_m_n").cast("bigint").alias("quarter_n"),
+        mean_from("_m").alias("quarter_mean"),
+        sd_from("_m").alias("quarter_sd"),
+    )
+    overall = limits.select(
+        "product", F.col("reference_mean").alias("overall_mean"), F.col("reference_sd").alias("overall_sd")
+    )
+    joined = quarters.join(overall, "product", "left")
+    sd_ok = F.col("overall_sd") > 0
+    return joined.select(
+        "product", "quarter", "quarter_n", "quarter_mean", "quarter_sd", "overall_mean", "overall_sd",
+        F.when(sd_ok, (F.col("quarter_mean") - F.col("overall_mean")) / F.col("overall_sd")).alias("mean_shift_sd"),
+        F.when(sd_ok, F.col("quarter_sd") / F.col("overall_sd")).alias("sd_ratio"),
+    )

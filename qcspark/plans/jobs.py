@@ -142,6 +142,12 @@ def holdout_limits_classification(spark: SparkSession, base_dir: str) -> DataFra
     return holdout_classification(accepted, early, HOLDOUT_CUTOFF)
 
 
+def control_limit_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product and quarter: limits fitted on the quarter against the all-history limits."""
+    a = _analysis(spark, base_dir)
+    return limit_ops.control_limit_drift(a.accepted, a.limits)
+
+
 def approved_limits_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products whose current approved limits version appears on more than one row."""
     return limit_ops.approved_limits_conflicts(tables.approved_limits(spark, base_dir))

@@ -623,3 +623,16 @@ SELECT product, instrument_id, result_count, mean_assay_pct, reference_mean,
        CASE WHEN reference_sd / sqrt(CAST(result_count AS DOUBLE)) > 0
             THEN (mean_assay_pct - reference_mean) / (reference_sd / sqrt(CAST(result_count AS DOUBLE))) END AS bias_se
 FROM g"""
+
+CONTROL_LIMIT_DRIFT_SQL = f"""WITH {_accepted_cte()}, {_limits_cte()},
+q AS (
+    SELECT product, CAST(date_trunc('quarter', test_date) AS DATE) AS quarter, count(*) AS quarter_n,
+           {_exact_mean('assay_result_pct')} AS quarter_mean, {_exact_sd('assay_result_pct')} AS quarter_sd
+    FROM accepted
+    WHERE product IS NOT NULL AND assay_result_pct BETWEEN spec_lower_pct AND spec_upper_pct
+    GROUP BY product, quarter
+)
+SELECT q.*, l.reference_mean AS overall_mean, l.reference_sd AS overall_sd,
+       CASE WHEN l.reference_sd > 0 THEN (q.quarter_mean - l.reference_mean) / l.reference_sd END AS mean_shift_sd,
+       CASE WHEN l.reference_sd > 0 THEN q.quarter_sd / l.reference_sd END AS sd_ratio
+FROM q LEFT JOIN limits l ON q.product = l.product"""

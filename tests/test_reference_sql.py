@@ -54,6 +54,7 @@ JOBS = {
     "approved_limit_classification": jobs.approved_limit_classification,
     "fitted_vs_approved_limits": jobs.fitted_vs_approved_limits,
     "holdout_limits_classification": jobs.holdout_limits_classification,
+    "control_limit_drift": jobs.control_limit_drift,
     "keyed_overrides": jobs.keyed_overrides,
     "apply_result_corrections": jobs.apply_result_corrections,
     "corrected_analysis": jobs.corrected_analysis,
