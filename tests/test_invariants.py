@@ -43,3 +43,11 @@ def test_reports_read_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<spec_lower_pct:double,spec_upper_pct:double>" in plan
     plan = jobs.accepted_results(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "remark" not in plan and "loaded_at" not in plan
+
+
+def test_per_sample_check_aggregates_before_the_shuffle(spark, sf_small):
+    plan = jobs.accepted_results(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan and "partial_max" in plan
+    plan = jobs.batch_summary(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "partial_count" in plan
+    assert "BroadcastHashJoin" in plan

@@ -107,3 +107,18 @@ def test_check_required_columns_reads_names_only(spark):
     assert row["missing_count"] == 9 and row["missing_columns"][0] == "analyst_id"
     assert "product" in row["missing_columns"]
     assert math.isclose(check_required_columns(spark, list(ASSAY_RESULTS_SCHEMA.fieldNames())).first()["missing_count"], 0)
+
+
+def test_approx_filter_kpis_within_tolerance(spark, sf_small):
+    from qcspark.plans import jobs
+
+    exact = {r["filter_id"]: r for r in jobs.filter_kpis(spark, sf_small).collect()}
+    approx = {r["filter_id"]: r for r in jobs.approx_filter_kpis(spark, sf_small).collect()}
+    assert exact.keys() == approx.keys()
+    for fid, e in exact.items():
+        a = approx[fid]
+        assert (a["results"], a["oos_results"], a["oot_results"]) == (e["results"], e["oos_results"], e["oot_results"])
+        if e["batches"] == 0:
+            assert a["approx_batches"] == 0
+        else:
+            assert abs(a["approx_batches"] - e["batches"]) <= 0.05 * e["batches"]
