@@ -56,7 +56,30 @@ def sample_versions(delivered: DataFrame) -> DataFrame:
     version of its required columns, and whether they differ.
 
     Two rows are the same version when every required column is equal,
-    nulls equal nulls and NaN equals NaN."""
+    nulls equal nulls and NaN equals NaN.  Exact copies are first collapsed
+    by a hash aggregation on all required columns, which Spark runs map-side,
+    so repeated deliveries of a hot sample cost one row per task; the
+    per-sample comparison then runs on distinct versions only."""
+    copies = (
+        delivered.where(F.col("sample_id").isNotNull())
+        .groupBy(*REQUIRED_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    v = _required_struct()
+    return (
+        copies.groupBy("sample_id")
+        .agg(
+            F.sum("_copies").alias("row_count"),
+            F.min(v).alias("first_version"),
+            F.max(v).alias("last_version"),
+        )
+        .withColumn("conflict", ~F.col("first_version").eqNullSafe(F.col("last_version")))
+    )
+
+
+def sample_versions_one_pass(delivered: DataFrame) -> DataFrame:
+    """The same table as sample_versions in a single aggregation, for
+    streaming queries, which allow one stateful aggregation per query."""
     v = _required_struct()
     return (
         delivered.where(F.col("sample_id").isNotNull())

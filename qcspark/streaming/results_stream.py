@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from qcspark.config import BATCH_KEYS, DEFAULT_CONFIG, FLAG_COLUMNS, REQUIRED_COLUMNS, QCConfig
 from qcspark.functions.values import status_of_counts
 from qcspark.operators.classify import approved_limit_classification
-from qcspark.operators.validation import row_rejection_reason, sample_versions
+from qcspark.operators.validation import row_rejection_reason, sample_versions_one_pass
 from qcspark.sources import storage
 from qcspark.sources.tables import ASSAY_RESULTS_SCHEMA
 
@@ -183,7 +183,7 @@ def run_stream(spark: SparkSession, source: str, usable_approved: DataFrame, sta
         # glob patterns, so the file is named by a pattern matching only it.
         source = f"{source[:-1]}[{source[-1]}]"
     rows = reader.parquet(source)
-    samples = sample_versions(rows).drop("conflict")
+    samples = sample_versions_one_pass(rows).drop("conflict")
     labels = (
         samples.writeStream.outputMode("update")
         .foreachBatch(handler)
