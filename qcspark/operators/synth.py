@@ -11,10 +11,13 @@ sample_id.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from qcspark.operators.ordering import assign_positions
+
 # First test date of the plan; batch b of product p is tested
 # 3 * (p * B + b) days later.
 PLAN_START = "2025-01-06 00:00:00"
@@ -27,14 +30,20 @@ INSTRUMENTS = 3
 MASK_53 = (1 << 53) - 1
 
 
-def sampling_plan(products: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def sampling_plan(products: DataFrame, batches: int = DEFAULT_BATCHES,
+                  checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Product x batch x replicate rows with IDs, test dates and the
-    product's specification.  Products are numbered in code-point order;
-    the product master is a small dimension table, numbered in one pass."""
-    numbered = products.select(
-        "product", "spec_lower_pct", "spec_upper_pct", "replicates",
-        (F.row_number().over(Window.orderBy("product")) - 1).alias("p"),
-    )
+    product's specification.  Products are numbered from 0 in code-point
+    order by their position in a range partitioning, so no single task
+    has to see the whole product master.
+
+    checkpoint: function that materialises a DataFrame, used to number the
+    products; without it they are numbered by a window over the master."""
+    base = products.select("product", "spec_lower_pct", "spec_upper_pct", "replicates")
+    if checkpoint is not None:
+        numbered = assign_positions(base, ["product"], checkpoint, "p")
+    else:
+        numbered = base.withColumn("p", F.row_number().over(Window.orderBy("product")) - 1)
     per_batch = numbered.select("*", F.explode(F.sequence(F.lit(1), F.lit(batches))).alias("b"))
     rows = per_batch.select(
         "*", F.explode(F.sequence(F.lit(1), F.greatest(F.col("replicates"), F.lit(1)))).alias("r")

@@ -389,13 +389,14 @@ def lab_export_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sampling_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The product master expanded into product x batch x replicate with IDs, dates and specifications."""
-    return synth.sampling_plan(tables.products(spark, base_dir))
+    return synth.sampling_plan(tables.products(spark, base_dir), checkpoint=reliable_checkpoint(spark))
 
 
 def seeded_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sampling plan with reproducible simulated results, analysts and instruments."""
     products = tables.products(spark, base_dir)
-    return synth.seeded_measurements(synth.sampling_plan(products), products, seed=42)
+    plan = synth.sampling_plan(products, checkpoint=reliable_checkpoint(spark))
+    return synth.seeded_measurements(plan, products, seed=42)
 
 
 def synthetic_results(spark: SparkSession, base_dir: str) -> DataFrame:
