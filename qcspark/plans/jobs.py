@@ -281,21 +281,18 @@ def control_chart_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- review
 
 
-def _filters(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
-    filters = tables.review_filters(spark, base_dir)
-    return filters, filters.count()
+def _filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tables.review_filters(spark, base_dir)
 
 
 def filter_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Analysed results selected by each saved review filter."""
-    filters, n = _filters(spark, base_dir)
-    return review.filter_results(_analysis(spark, base_dir).analysed, filters, n)
+    return review.filter_results(_analysis(spark, base_dir).analysed, _filters(spark, base_dir))
 
 
 def filter_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch-summary rows of each saved filter's products; statuses do not apply to batches."""
-    filters, n = _filters(spark, base_dir)
-    return review.filter_batches(_analysis(spark, base_dir).batches, filters, n)
+    return review.filter_batches(_analysis(spark, base_dir).batches, _filters(spark, base_dir))
 
 
 def flagged_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,16 +307,14 @@ def batches_for_review(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per saved filter: results, batches, OOS results and OOT results."""
-    filters, n = _filters(spark, base_dir)
     a = _analysis(spark, base_dir)
-    return review.filter_kpis(a.analysed, a.batches, filters, n)
+    return review.filter_kpis(a.analysed, a.batches, _filters(spark, base_dir))
 
 
 def approx_filter_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per saved filter: the review figures with a sketch estimate of the batch count."""
-    filters, n = _filters(spark, base_dir)
     a = _analysis(spark, base_dir)
-    k = review.filter_kpis(a.analysed, a.batches, filters, n, approximate_batches=True)
+    k = review.filter_kpis(a.analysed, a.batches, _filters(spark, base_dir), approximate_batches=True)
     return k.select("filter_id", "results", F.col("batches").alias("approx_batches"), "oos_results", "oot_results")
 
 

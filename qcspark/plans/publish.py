@@ -193,10 +193,9 @@ def refresh_review(spark: SparkSession, published_dir: str, filters: DataFrame,
     analysed = storage.read_published(spark, published_dir, "analysed_results")
     batches = storage.read_published(spark, published_dir, "batch_summary")
     limits = storage.read_published(spark, published_dir, "product_control_limits")
-    n = filters.count()
     run_id = storage.new_run_id()
-    selected = review.filter_results(analysed, filters, n)
-    selected_batches = review.filter_batches(batches, filters, n)
+    selected = review.filter_results(analysed, filters)
+    selected_batches = review.filter_batches(batches, filters)
     storage.write_table(review.flagged_results(selected), out_dir, run_id, "flagged_results")
     storage.write_table(review.batches_for_review(selected_batches), out_dir, run_id, "batches_for_review")
     points = reports.control_chart_points(selected, reliable_checkpoint(spark), groups=("filter_id", "product"))
@@ -205,7 +204,7 @@ def refresh_review(spark: SparkSession, published_dir: str, filters: DataFrame,
     lines = reports.control_chart_lines(analysed, limits).join(charted, "product", "left_semi")
     storage.write_table(lines, out_dir, run_id, "control_chart_lines")
     exported = export_filters_csv(selected, filters, out_dir, run_id)
-    kpis = review.filter_kpis(analysed, batches, filters, n)
+    kpis = review.filter_kpis(analysed, batches, filters)
     storage.write_table(kpis, out_dir, run_id, "filter_kpis")
     for row in exported.where(F.col("exported_rows") == 0).toLocalIterator():
         log.warning("review filter %s selects no results", row["filter_id"])
@@ -327,7 +326,7 @@ def filtered_export(spark: SparkSession, base_dir: str) -> DataFrame:
     published = _published(spark, base_dir)
     analysed = storage.read_published(spark, published, "analysed_results")
     filters = tables.review_filters(spark, base_dir)
-    selected = review.filter_results(analysed, filters, filters.count())
+    selected = review.filter_results(analysed, filters)
     out = output_dir_for(spark, base_dir, "filtered-export")
     run_id = storage.new_run_id()
     result = export_filters_csv(selected, filters, out, run_id)

@@ -165,11 +165,11 @@ def test_status_filter_and_empty_filter_kpis(spark, analysis):
         [(1, None, ["OOS"]), (2, [], None), (3, ["P2", "P2", "nope"], None), (4, None, ["PASS"])],
         "filter_id bigint, products array<string>, statuses array<string>",
     )
-    kpis = by(review.filter_kpis(analysis.analysed, analysis.batches, filters, 4).collect(), "filter_id")
+    kpis = by(review.filter_kpis(analysis.analysed, analysis.batches, filters).collect(), "filter_id")
     assert tuple(kpis[1][c] for c in ("results", "batches", "oos_results", "oot_results")) == (3, 9, 3, 0)
     assert tuple(kpis[2][c] for c in ("results", "batches", "oos_results", "oot_results")) == (0, 0, 0, 0)
     assert kpis[3]["results"] == 3 and kpis[3]["batches"] == 1
-    flagged = review.batches_for_review(review.filter_batches(analysis.batches, filters, 4))
+    flagged = review.batches_for_review(review.filter_batches(analysis.batches, filters))
     assert flagged.where("filter_id = 4").count() == 3
 
 

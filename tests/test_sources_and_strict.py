@@ -57,7 +57,7 @@ def test_filtered_export_files(spark, tmp_path):
     filters = spark.createDataFrame(
         [(1, None, ["OOS"]), (2, [], None)], "filter_id bigint, products array<string>, statuses array<string>"
     )
-    selected = review.filter_results(a.analysed, filters, 2)
+    selected = review.filter_results(a.analysed, filters)
     out = str(tmp_path / "exports")
     counts = {r["filter_id"]: r["exported_rows"] for r in publish.export_filters_csv(selected, filters, out, "r1").collect()}
     assert counts == {1: 3, 2: 0}
