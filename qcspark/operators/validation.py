@@ -309,10 +309,25 @@ class ValidationError(ValueError):
     """Raised when strict validation fails; names the first failed check."""
 
 
+# Error text of each strict check; callers match on these phrases.
+CHECK_MESSAGES = {
+    "required_columns": "Missing required columns",
+    "not_empty": "Input dataset is empty",
+    "unique_key": "sample_id must be present and unique",
+    "valid_values": "Invalid date or numeric values detected",
+    "spec_order": "Specification lower limit must be below upper limit",
+    "replicate_range": "replicate is outside the expected range 1-20",
+    "baseline_size": "At least two in-spec observations per product are required",
+}
+
+
 def validated_results(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
     """All-or-nothing validation: run every strict check and raise naming
     the first failed one; otherwise return the delivered rows unchanged.
     Sorting is left to the reports and exports that need an order."""
+    missing = missing_required_columns(delivered.columns)
+    if missing:
+        raise ValidationError(f"{CHECK_MESSAGES['required_columns']}: {missing}")
     enforce(strict_checks(delivered, cfg))
     return delivered
 
@@ -321,4 +336,7 @@ def enforce(checks: DataFrame) -> None:
     """Raise before anything is written when a strict check fails."""
     first = checks.where(F.col("first_failure")).select("check_name", "violations").first()
     if first is not None:
-        raise ValidationError(f"validation failed at {first['check_name']}: {first['violations']} violations")
+        name = first["check_name"]
+        raise ValidationError(
+            f"{CHECK_MESSAGES[name]} (check {name}: {first['violations']} violations)"
+        )
