@@ -34,8 +34,14 @@ from qcspark.sources import storage, tables
 log = logging.getLogger(__name__)
 
 PUBLISHED_TABLES = ("raw_results", "analysed_results", "batch_summary", "product_control_limits")
-RESULT_LAYOUT = {"cluster_by": ("product", "batch_id"), "sort_by": ("product", "batch_id", "test_date", "sample_id")}
-BATCH_LAYOUT = {"cluster_by": ("product", "batch_id"), "sort_by": ("product", "batch_id", "test_date")}
+# Results are range-partitioned on (product, batch_id, sample_id): files cover
+# narrow product and batch ranges for lookup, and the unique sample_id lets
+# even a very large batch span several files and tasks.
+RESULT_LAYOUT = {
+    "cluster_by": ("product", "batch_id", "sample_id"),
+    "sort_by": ("product", "batch_id", "test_date", "sample_id"),
+}
+BATCH_LAYOUT = {"cluster_by": ("product", "batch_id", "test_date"), "sort_by": ("product", "batch_id", "test_date")}
 
 
 def output_dir_for(spark: SparkSession, base_dir: str, job: str) -> str:
@@ -145,13 +151,17 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
 
 
 def export_filters_csv(filtered: DataFrame, filters: DataFrame, out_dir: str, run_id: str) -> DataFrame:
-    """One CSV per filter with the eighteen analysed columns; a filter that
-    selects nothing gets a file with the header only.  Returns the data
-    lines read back per filter."""
+    """One CSV export folder per filter with the eighteen analysed columns;
+    a filter that selects nothing gets a file with the header only.
+    Returns the data lines read back per filter.
+
+    Rows are not gathered by filter: each task writes the part files of
+    the filters it holds, so a filter selecting every row is written by
+    all tasks together."""
     spark = filtered.sparkSession
     base = storage.run_path(out_dir, run_id, "filtered_export")
     (
-        filtered.repartition("filter_id")
+        filtered.sortWithinPartitions("filter_id")
         .write.mode("errorifexists")
         .partitionBy("filter_id")
         .option("header", True)
