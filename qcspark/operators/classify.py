@@ -53,10 +53,13 @@ def approved_limit_classification(accepted: DataFrame, usable_approved: DataFram
     )
 
 
-def holdout_classification(accepted: DataFrame, early_limits: DataFrame, cutoff: str) -> DataFrame:
+def holdout_classification(accepted: DataFrame, early_limits: DataFrame, cutoff: str,
+                           broadcast_limits: bool = False) -> DataFrame:
     """Label results tested from the cutoff on against limits fitted before it."""
     late = accepted.where(F.col("test_date") >= F.lit(cutoff).cast("timestamp_ntz"))
-    lim = early_limits.select("product", "reference_n", "control_lower_3sd", "control_upper_3sd")
+    lim = broadcast_if(
+        early_limits.select("product", "reference_n", "control_lower_3sd", "control_upper_3sd"), broadcast_limits
+    )
     flagged = with_flags(late.join(lim, "product", "left"))
     return flagged.select(
         "sample_id", "product", "test_date", "assay_result_pct", "reference_n",

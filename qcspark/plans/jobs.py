@@ -21,7 +21,13 @@ from qcspark.operators import synth
 from qcspark.operators import validation as val
 from qcspark.operators.classify import approved_limit_classification as classify_approved
 from qcspark.operators.classify import holdout_classification
-from qcspark.plans.analysis import Analysis, analyse, checked_small, reliable_checkpoint
+from qcspark.plans.analysis import (
+    MAX_BROADCAST_LIMIT_ROWS,
+    Analysis,
+    analyse,
+    checked_small,
+    reliable_checkpoint,
+)
 from qcspark.sources import lab_exports
 from qcspark.sources import tables
 
@@ -138,8 +144,8 @@ def iterative_control_limits(spark: SparkSession, base_dir: str) -> DataFrame:
 def holdout_limits_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     """Limits fitted on results tested before 2025 label later results."""
     accepted = accepted_results(spark, base_dir)
-    early = limit_ops.holdout_limits(accepted, HOLDOUT_CUTOFF)
-    return holdout_classification(accepted, early, HOLDOUT_CUTOFF)
+    early, small = checked_small(limit_ops.holdout_limits(accepted, HOLDOUT_CUTOFF), MAX_BROADCAST_LIMIT_ROWS)
+    return holdout_classification(accepted, early, HOLDOUT_CUTOFF, small)
 
 
 def control_limit_drift(spark: SparkSession, base_dir: str) -> DataFrame:
