@@ -227,36 +227,43 @@ def refresh_review(spark: SparkSession, published_dir: str, filters: DataFrame,
 # --------------------------------------------------- incremental refresh
 
 REFRESH_LOG = "_refresh_log"
+PUBLISHED_LOG = "_refresh_published"
 
 
-def _refresh_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
+def _read_log(spark: SparkSession, path: str, schema: str) -> list:
     try:
-        return spark.read.schema("refresh_no long, attempt string").json(f"{state_dir}/{REFRESH_LOG}")
+        return spark.read.schema(schema).json(path).collect()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return []
         raise
 
 
-def incremental_refresh(delivered: DataFrame, state_dir: str, max_files: int | None = None,
-                        cfg: QCConfig = DEFAULT_CONFIG) -> tuple[int, DataFrame]:
-    """Take the rows of source files not processed by an earlier refresh,
-    add them to the kept rows, and republish the QC tables over all kept
-    rows.  Returns the number of files taken and the run summary.
-
-    Each refresh writes its rows and its file list into a fresh attempt
-    folder and then appends (refresh_no, attempt) to the refresh log; only
-    logged attempts count, so a refresh that stops before logging is
-    redone from scratch and no file is skipped or taken twice.  Limits use
-    all history, so the tables are republished in full."""
+def _ingested(spark: SparkSession, state_dir: str) -> list[tuple[int, str]]:
+    rows = _read_log(spark, f"{state_dir}/{REFRESH_LOG}", "refresh_no long, attempt string")
+    return sorted((r["refresh_no"], r["attempt"]) for r in rows)
+
+
+def _published_upto(spark: SparkSession, state_dir: str) -> int:
+    rows = _read_log(spark, f"{state_dir}/{PUBLISHED_LOG}", "refresh_no long, run_id string")
+    return max((r["refresh_no"] for r in rows), default=0)
+
+
+def ingest_new_files(delivered: DataFrame, state_dir: str, max_files: int | None = None) -> tuple[int, int]:
+    """Keep the rows of source files that no earlier refresh took.
+
+    The file list and the rows go into a fresh attempt folder, then
+    (refresh_no, attempt) is appended to the refresh log; only logged
+    attempts count, so a refresh that stops before logging is redone from
+    scratch and no file is skipped or taken twice.  Returns the refresh
+    number and the number of files taken (0 takes nothing and logs
+    nothing)."""
     spark = delivered.sparkSession
     state_dir = state_dir.rstrip("/")
-    logged = _refresh_log(spark, state_dir)
-    attempts = [] if logged is None else [(r["refresh_no"], r["attempt"]) for r in logged.collect()]
-    processed_paths = [f"{state_dir}/files/{n}-{a}" for n, a in attempts]
+    attempts = _ingested(spark, state_dir)
     files = delivered.groupBy("source_file").agg(F.min("loaded_at").alias("first_loaded"))
-    if processed_paths:
-        done = spark.read.parquet(*processed_paths).select("source_file")
+    if attempts:
+        done = spark.read.parquet(*[f"{state_dir}/files/{n}-{a}" for n, a in attempts]).select("source_file")
         files = files.join(done, "source_file", "left_anti")
     if max_files is not None:
         files = files.orderBy("first_loaded", "source_file").limit(max_files)
@@ -266,18 +273,50 @@ def incremental_refresh(delivered: DataFrame, state_dir: str, max_files: int | N
     files.select("source_file").write.parquet(files_path)
     new_files = spark.read.parquet(files_path)
     taken = new_files.count()
-    published = f"{state_dir}/published"
-    if taken == 0 and storage.latest_run(spark, published) is not None:
-        return 0, run_summary_of(spark, published)
-    rows = delivered.join(new_files, "source_file", "left_semi")
-    rows.write.parquet(f"{state_dir}/rows/{refresh_no}-{attempt}")
+    if taken == 0:
+        return refresh_no - 1, 0
+    delivered.join(new_files, "source_file", "left_semi").write.parquet(f"{state_dir}/rows/{refresh_no}-{attempt}")
     spark.createDataFrame([(refresh_no, attempt)], "refresh_no long, attempt string").coalesce(1).write.mode(
         "append"
     ).json(f"{state_dir}/{REFRESH_LOG}")
-    attempts.append((refresh_no, attempt))
-    kept = spark.read.schema(delivered.schema).parquet(*[f"{state_dir}/rows/{n}-{a}" for n, a in attempts])
+    return refresh_no, taken
+
+
+def republish(delivered_schema, spark: SparkSession, state_dir: str, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Publish the QC tables over every kept row and mark the refresh they
+    cover; returns the run summary."""
+    state_dir = state_dir.rstrip("/")
+    attempts = _ingested(spark, state_dir)
+    paths = [f"{state_dir}/rows/{n}-{a}" for n, a in attempts]
+    if paths:
+        kept = spark.read.schema(delivered_schema).parquet(*paths)
+    else:
+        kept = spark.createDataFrame([], delivered_schema)
+    published = f"{state_dir}/published"
     run_id = run_analysis(kept, published, cfg)
-    return taken, run_summary_of(spark, published, run_id)
+    upto = max((n for n, _ in attempts), default=0)
+    spark.createDataFrame([(upto, run_id)], "refresh_no long, run_id string").coalesce(1).write.mode("append").json(
+        f"{state_dir}/{PUBLISHED_LOG}"
+    )
+    return run_summary_of(spark, published, run_id)
+
+
+def incremental_refresh(delivered: DataFrame, state_dir: str, max_files: int | None = None,
+                        cfg: QCConfig = DEFAULT_CONFIG) -> tuple[int, DataFrame]:
+    """One refresh: take the rows of source files not processed yet, add
+    them to the kept rows and republish the QC tables over all kept rows.
+    Returns the number of files taken and the run summary.
+
+    Limits use all history, so the tables are republished in full.  When
+    no file is new, the tables are republished only if an earlier refresh
+    stopped after keeping its rows but before publishing them."""
+    spark = delivered.sparkSession
+    state_dir = state_dir.rstrip("/")
+    refresh_no, taken = ingest_new_files(delivered, state_dir, max_files)
+    published = f"{state_dir}/published"
+    if taken == 0 and _published_upto(spark, state_dir) >= refresh_no and storage.latest_run(spark, published):
+        return 0, run_summary_of(spark, published)
+    return taken, republish(delivered.schema, spark, state_dir, cfg)
 
 
 # --------------------------------------------- jobs over an input folder

@@ -136,3 +136,22 @@ def test_publication_is_versioned_and_marked_last(spark, tmp_path):
     # Tables written without a completion marker are never read.
     storage.write_table(a.accepted.limit(1), out, "99999999T999999999999-unfinished", "raw_results")
     assert storage.latest_run(spark, out) == second
+
+
+def test_refresh_after_a_stop_before_publishing_republishes(spark, tmp_path):
+    rows = _delivery(fixture_rows())
+    delivered = spark.createDataFrame(rows, ASSAY_RESULTS_SCHEMA)
+    state = str(tmp_path / "refresh")
+    publish.incremental_refresh(delivered, state, max_files=2)
+    # The next refresh keeps the remaining files, then stops before publishing.
+    _, taken = publish.ingest_new_files(delivered, state)
+    assert taken == 2
+    taken, summary = publish.incremental_refresh(delivered, state)
+    assert taken == 0
+    full = str(tmp_path / "full")
+    publish.run_analysis(delivered, full)
+    a = storage.read_published(spark, f"{state}/published", "analysed_results")
+    assert _rows(a) == _rows(storage.read_published(spark, full, "analysed_results").select(*a.columns))
+    assert _rows(summary) == _rows(publish.run_summary_of(spark, full))
+    again_taken, _ = publish.incremental_refresh(delivered, state)
+    assert again_taken == 0
