@@ -359,9 +359,14 @@ def corrected_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ lab exports
 
 
+def _ingest(lines: DataFrame) -> DataFrame:
+    header_table, small = checked_small(lab_exports.headers(lines))
+    return lab_exports.ingest(lines, header_table, small)
+
+
 def lab_export_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contract-laboratory CSV lines parsed by header name into typed result records."""
-    return lab_exports.ingest(tables.lab_export_lines(spark, base_dir))
+    return _ingest(tables.lab_export_lines(spark, base_dir))
 
 
 def export_missing_columns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -372,7 +377,7 @@ def export_missing_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 def lab_export_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per contract-laboratory export: violation counts and whether it can be accepted whole."""
     lines = tables.lab_export_lines(spark, base_dir)
-    return lab_exports.export_validation(lab_exports.ingest(lines), lines)
+    return lab_exports.export_validation(_ingest(lines), lines)
 
 
 def lab_export_analysis(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from qcspark.config import BATCH_KEYS, DEFAULT_CONFIG, FLAG_COLUMNS, REQUIRED_COLUMNS, QCConfig
 from qcspark.functions.values import status_of_counts
-from qcspark.operators.classify import approved_limit_classification
+from qcspark.operators.classify import with_flags
 from qcspark.operators.validation import row_rejection_reason, sample_versions_one_pass
 from qcspark.sources import storage
 from qcspark.sources.tables import ASSAY_RESULTS_SCHEMA
@@ -97,15 +97,17 @@ class ResultStream:
             (~single).alias("conflict"),
             *[F.col("first_version")[c].alias(c) for c in REQUIRED_COLUMNS if c != "sample_id"],
         )
-        accepted = rows.where(~F.col("conflict") & row_rejection_reason(self.cfg).isNull())
-        labelled = approved_limit_classification(accepted, self.approved).select(
-            *CLASSIFIED_COLUMNS, F.lit(True).alias("accepted")
+        keep = ~F.col("conflict") & row_rejection_reason(self.cfg).isNull()
+        accepted = rows.where(keep)
+        lim = self.approved.select("product", "limit_version", "control_lower_pct", "control_upper_pct")
+        labelled = with_flags(accepted.join(lim, "product", "left"), "control_lower_pct", "control_upper_pct").select(
+            *CLASSIFIED_COLUMNS, "row_count", "conflict", F.lit(True).alias("accepted")
         )
-        tombstones = rows.join(accepted.select("sample_id"), "sample_id", "left_anti").select(
-            "sample_id", *[F.lit(None).alias(c) for c in CLASSIFIED_COLUMNS[1:]], F.lit(False).alias("accepted")
+        tombstones = rows.where(~keep).select(
+            "sample_id", *[F.lit(None).alias(c) for c in CLASSIFIED_COLUMNS[1:]], "row_count", "conflict",
+            F.lit(False).alias("accepted"),
         )
-        meta = rows.select("sample_id", "row_count", "conflict")
-        out = labelled.unionByName(tombstones, allowMissingColumns=True).join(meta, "sample_id").withColumn(
+        out = labelled.unionByName(tombstones, allowMissingColumns=True).withColumn(
             "batch_no", F.lit(batch_id).cast("long")
         )
         out.write.parquet(self._changes_path(batch_id, attempt))
