@@ -282,7 +282,8 @@ def ingest_new_files(delivered: DataFrame, state_dir: str, max_files: int | None
     return refresh_no, taken
 
 
-def republish(delivered_schema, spark: SparkSession, state_dir: str, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
+def republish(spark: SparkSession, state_dir: str, delivered_schema: T.StructType,
+              cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
     """Publish the QC tables over every kept row and mark the refresh they
     cover; returns the run summary."""
     state_dir = state_dir.rstrip("/")
@@ -316,7 +317,7 @@ def incremental_refresh(delivered: DataFrame, state_dir: str, max_files: int | N
     published = f"{state_dir}/published"
     if taken == 0 and _published_upto(spark, state_dir) >= refresh_no and storage.latest_run(spark, published):
         return 0, run_summary_of(spark, published)
-    return taken, republish(delivered.schema, spark, state_dir, cfg)
+    return taken, republish(spark, state_dir, delivered.schema, cfg)
 
 
 # --------------------------------------------- jobs over an input folder
