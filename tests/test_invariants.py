@@ -51,3 +51,20 @@ def test_per_sample_check_aggregates_before_the_shuffle(spark, sf_small):
     plan = jobs.batch_summary(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in plan and "partial_count" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_empty_input_runs_through(spark, tmp_path):
+    from qcspark.operators import reports
+    from qcspark.plans import publish
+    from qcspark.plans.analysis import reliable_checkpoint
+    from qcspark.sources.tables import ASSAY_RESULTS_SCHEMA
+
+    empty = spark.createDataFrame([], ASSAY_RESULTS_SCHEMA)
+    a = analyse(empty)
+    assert a.analysed.count() == 0 and a.batches.count() == 0
+    assert reports.canonical_order(a.analysed, reliable_checkpoint(spark)).count() == 0
+    assert reports.control_chart_points(a.analysed, reliable_checkpoint(spark)).count() == 0
+    out = str(tmp_path / "empty")
+    run_id = publish.run_analysis(empty, out)
+    summary = publish.run_summary_of(spark, out, run_id).collect()
+    assert [(r["qc_status"], r["result_count"], r["batch_count"]) for r in summary] == [(None, 0, 0)]
