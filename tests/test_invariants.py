@@ -68,3 +68,17 @@ def test_empty_input_runs_through(spark, tmp_path):
     run_id = publish.run_analysis(empty, out)
     summary = publish.run_summary_of(spark, out, run_id).collect()
     assert [(r["qc_status"], r["result_count"], r["batch_count"]) for r in summary] == [(None, 0, 0)]
+
+
+def test_every_delivered_row_is_accepted_or_quarantined_once(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from qcspark.operators.validation import accepted_results, quarantined_results
+
+    delivered = tables.assay_results(spark, odd_dir)
+    accepted = accepted_results(delivered).select("sample_id")
+    quarantined = quarantined_results(delivered)
+    rows_of_accepted = delivered.join(accepted, "sample_id", "left_semi").count()
+    assert rows_of_accepted + quarantined.count() == delivered.count()
+    overlap = quarantined.where(F.col("sample_id").isNotNull()).join(accepted, "sample_id", "left_semi").count()
+    assert overlap == 0
