@@ -80,3 +80,14 @@ def test_validated_results_passes_clean_rows_and_stops_on_bad_ones(spark):
     rows[4] = rows[4][:4] + (0.0,) + rows[4][5:]
     with pytest.raises(ValidationError, match="replicate_range"):
         validated_results(spark.createDataFrame(rows, ASSAY_RESULTS_SCHEMA))
+
+
+def test_csv_without_a_required_column_reads_it_as_null(spark, tmp_path):
+    path = tmp_path / "short.csv"
+    # made-up rows without an instrument_id column
+    path.write_text("sample_id,batch_id,product,test_date,replicate,assay_result_pct,spec_lower_pct,"
+                    "spec_upper_pct,analyst_id,lab_code\nS-1,B1,P1,2025-01-09,1,100.5,97,103,A1,L7\n", encoding="utf-8")
+    row = read_results_csv(spark, str(path)).first()
+    assert row["instrument_id"] is None and row["lab_code"] == "L7" and row["assay_result_pct"] == 100.5
+    missing = check_required_columns(spark, read_raw(spark, str(path)).columns).first()
+    assert missing["missing_columns"] == ["instrument_id"]
