@@ -26,7 +26,7 @@ from qcspark.plans.analysis import reliable_checkpoint
 
 MAX_TRAINING_ROWS = 20_000
 WORD_BUCKETS = 1 << 18
-MIN_Z = 5.0  # a word counts for a domain from so many standard errors on
+MIN_Z = 4.0  # a word counts for a domain from so many standard errors on
 MAX_STEPS = 60
 TOLERANCE = 1e-4
 
@@ -67,9 +67,8 @@ def features(words: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[
     return np.column_stack([text_statistics(data, offsets), np.clip(odds, -20, 20)]), n_words
 
 
-def telling_words(sample: DataFrame, names: list[str]) -> np.ndarray:
-    """Log-odds of hashed words that occur in clearly more (or fewer)
-    documents of one domain than of the others."""
+def word_counts(sample: DataFrame, names: list[str]) -> np.ndarray:
+    """Documents of each domain that hold each hashed word; last, all of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,6 +90,12 @@ def telling_words(sample: DataFrame, names: list[str]) -> np.ndarray:
     got = got.groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros((WORD_BUCKETS + 1, len(names)))
     counts[got["bucket"].to_numpy(), got["label"].map({x: k for k, x in enumerate(names)}).to_numpy(dtype=int)] = got["n"]
+    return counts
+
+
+def telling_words(counts: np.ndarray) -> np.ndarray:
+    """Log-odds of words that occur in clearly more (or fewer) documents of one
+    domain than of the others; 0 for all other words."""
     seen, docs = counts[:-1], np.maximum(counts[-1], 1)
     others, other_docs = seen.sum(axis=1, keepdims=True) - seen, np.maximum(docs.sum() - docs, 1)
     p, q = (seen + 0.5) / (docs + 1), (others + 0.5) / (other_docs + 1)
@@ -103,28 +108,31 @@ def fit_domains(docs: DataFrame, labels: DataFrame, names: list[str], max_rows:
     """Fit on a bounded sample of labelled documents.
 
     labels: doc_id and label, the domain; labels outside names and nulls are
-    ignored.  Half of the ids choose the telling words, the other half fits a
-    softmax regression on them and the text statistics, so its probabilities
-    are not too sure of words that it has seen."""
-    labels = labels.where(F.col("label").isin(names))
-    half = fold("doc_id", 2)
-    words = telling_words(labelled_sample(docs, labels.where(half == 0), max_rows // 2), names)
+    ignored.  A softmax regression weighs the text statistics and the telling
+    words.  While it is fitted, the words of one half of the ids come from the
+    other half, so it is not too sure of words that it has seen."""
+    sample = labelled_sample(docs, labels.where(F.col("label").isin(names)), max_rows)
+    sample = reliable_checkpoint(docs.sparkSession)(sample.withColumn("half", fold("doc_id", 2)).select("label", "text", "half"))
+    counts = [word_counts(sample.where(F.col("half") == half), names) for half in (0, 1)]
+    halves = [telling_words(counts[1]), telling_words(counts[0])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            half = batch.column("half").to_numpy()
             for first, last, data, offsets in text_slices(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("label").slice(first, last - first),
-                    pa.array(list(features(words, data, offsets)[0]), pa.list_(pa.float64())),
-                ], ["label", "row"])
+                both = [features(words, data, offsets)[0] for words in halves]
+                own = np.where(half[first:last, None] == 0, both[0], both[1])
+                yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, last - first), rows(own)], ["label", "row"])
 
-    sample = labelled_sample(docs, labels.where(half == 1), max_rows // 2).select("label", "text")
     got = sample.mapInArrow(run, "label string, row array<double>").toPandas()
+    words = telling_words(counts[0] + counts[1])
     if not len(got):
         width = len(STATISTICS) + len(names)
         return DomainModel(names, words, np.zeros(width), np.ones(width), np.zeros((width + 1, len(names))))
     x = np.stack(got["row"].to_list())
-    center, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-6)
+    center = x.mean(axis=0)
+    # Log-odds that hardly vary here may vary elsewhere: they keep their scale.
+    scale = np.maximum(x.std(axis=0), np.repeat([1e-3, 1.0], [len(STATISTICS), len(names)]))
     x = np.column_stack([np.clip((x - center) / scale, -8, 8), np.ones(len(x))])
     y = (got["label"].to_numpy()[:, None] == np.array(names)[None, :]).astype(float)
     weights = np.zeros((x.shape[1], len(names)))
