@@ -4,10 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def smallest_reachable(i: np.ndarray, j: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Smallest name that each node reaches over the links (i, j)."""
+    source, target = np.concatenate([i, j]), np.concatenate([j, i])
+    order = np.argsort(source, kind="stable")
+    source, target = source[order], target[order]
+    heads = np.flatnonzero(np.r_[True, source[1:] != source[:-1]])
+    nodes = source[heads]
+    label = names.copy()
+    while True:
+        low = np.minimum(label[nodes], np.minimum.reduceat(label[target], heads))
+        if (low == label[nodes]).all():
+            return label
+        label[nodes] = low
+
+
 def connected_components(edges: DataFrame, materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Label every node of an edge list with the smallest node it can reach.
 

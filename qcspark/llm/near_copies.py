@@ -6,11 +6,12 @@ a set are kept, so one hash evaluation gives two signature values.  Documents
 that agree in all values of a band are compared, first by one bit of every
 signature value, then exactly on their full sets.
 
-Copies with equal sets are one class from the start.  In a band's bucket each
-class is first compared with the smallest and the largest class of the bucket
-alone; pairs of classes are compared only where a bucket still holds several
-groups.  So a group of thousands of copies costs work in proportion to its
-size, and no link between different texts is left out.
+Copies with equal sets are one class from the start.  Classes that agree in a
+band and in enough signature bits belong to one family.  Only inside a family
+are full sets compared, in tiles of a bounded size.  Tasks return the groups
+that they found and not the pairs, so the rows that move grow with the number
+of documents, not with the square of a family's size, and no link between
+different texts is left out.
 """
 
 from __future__ import annotations
@@ -23,14 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qcspark.llm.flat import mix, text_slices, word_hashes, word_spans
-from qcspark.llm.graph import connected_components
+from qcspark.llm.graph import connected_components, smallest_reachable
 from qcspark.plans.analysis import reliable_checkpoint
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 64  # 128 signature values
 BAND_PERMUTATIONS = 2  # four values a band, 32 bands
-BUCKET_BLOCK = 4096  # classes of one bucket that one task compares with the others
 MIN_EQUAL_BITS = 96  # of 128; sets that share three quarters agree in 112 on average
+WHOLE_BUCKET = 4096  # a bucket of more classes is one family without a look at its bits
+TILE_SETS = 512
+TILE_SHINGLES = 500_000
 
 _RANDOM = np.random.Generator(np.random.PCG64(75))
 _FACTORS = _RANDOM.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -80,7 +83,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                     sizes.append(len(s))
                     low, high = min_max(s)
                     keys.append(mix(s).sum())
-                    bits_low.append(np.packbits((low >> np.uint64(40) & np.uint64(1)).astype(np.uint8)))
+                    bits_low.append(np.packbits((low >> np.uint64(20) & np.uint64(1)).astype(np.uint8)))
                     bits_high.append(np.packbits((high >> np.uint64(20) & np.uint64(1)).astype(np.uint8)))
                     both = mix(low * np.uint64(3) + mix(high)).reshape(-1, BAND_PERMUTATIONS)
                     band = both[:, 0]
@@ -124,14 +127,126 @@ def with_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return chosen.mapInArrow(run, "doc_id long, shingles array<long>")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets share at least percent of their union."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
-    joined = pairs.join(left, "a").join(right, "b")
-    shared = joined.select("a", "b", F.size(F.array_intersect("sa", "sb")).cast("long").alias("shared"),
-                           (F.size("sa") + F.size("sb")).cast("long").alias("both"))
-    return shared.where(F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * percent).select("a", "b")
+def pairs_within(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All index pairs (i, j), i before j, within consecutive groups."""
+    later = np.concatenate([np.arange(n - 1, -1, -1) for n in sizes.tolist()] or [np.zeros(0, np.int64)])
+    i = np.repeat(np.arange(len(later)), later)
+    return i, i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(later) - later, later)
+
+
+def families(shared: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect the classes of a bucket whose signature bits
+    agree; at most one edge for each class in a bucket.
+
+    shared: bucket, first (smallest class of the bucket), size, doc_id and the
+    signature bits."""
+    member = F.struct("doc_id", "bits_low", "bits_high")
+    small = shared.where(F.col("size") <= WHOLE_BUCKET).groupBy("bucket").agg(F.collect_list(member).alias("members"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 256):
+                members = whole.column("members").slice(at, 256)
+                ids, low, high = (c.to_numpy() for c in members.flatten().flatten())
+                low, high = low.view(np.uint64), high.view(np.uint64)
+                sizes = members.value_lengths().to_numpy()
+                ends = np.cumsum(sizes)
+                cuts = np.searchsorted(np.cumsum(sizes.astype(np.int64) ** 2) // (1 << 22), np.arange(1, 1 << 10))
+                for own in np.split(np.arange(len(sizes)), np.unique(cuts[cuts < len(sizes)])):
+                    if not len(own):
+                        continue
+                    i, j = pairs_within(sizes[own])
+                    first = ends[own[0]] - sizes[own[0]]
+                    i, j = i + first, j + first
+                    different = np.bitwise_count(low[i] ^ low[j]) + np.bitwise_count(high[i] ^ high[j])
+                    near = different <= 128 - MIN_EQUAL_BITS
+                    i, j = i[near], j[near]
+                    if len(i):
+                        root = smallest_reachable(i, j, np.arange(len(ids)))
+                        moved = np.flatnonzero(root != np.arange(len(ids)))
+                        yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
+
+    large = shared.where(F.col("size") > WHOLE_BUCKET).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    return small.select("members").mapInArrow(run, "a long, b long").union(large.where("a <> b")).distinct()
+
+
+def linked_sets(owner_a: np.ndarray, values_a: np.ndarray, sizes_a: np.ndarray, owner_b: np.ndarray, values_b: np.ndarray,
+                sizes_b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets, one of a tile each, that share at least percent of their
+    union.  values are sorted; owner tells the set of each value."""
+    shared = np.zeros(len(sizes_a) * len(sizes_b), dtype=np.int64)
+    low = np.searchsorted(values_b, values_a)
+    count = np.searchsorted(values_b, values_a, side="right") - low
+    hit = np.flatnonzero(count)
+    low, count, owner = low[hit], count[hit], owner_a[hit].astype(np.int64)
+    done = np.concatenate([[0], np.cumsum(count)])
+    start = 0
+    while start < len(hit):  # about two million common values at once
+        stop = max(int(np.searchsorted(done, done[start] + (1 << 21), side="right")) - 1, start + 1)
+        n = count[start:stop]
+        at = np.repeat(low[start:stop] - (done[start:stop] - done[start]), n) + np.arange(int(n.sum()))
+        shared += np.bincount(np.repeat(owner[start:stop], n) * len(sizes_b) + owner_b[at], minlength=len(shared))
+        start = stop
+    shared = shared.reshape(len(sizes_a), len(sizes_b))
+    union = sizes_a[:, None] + sizes_b[None, :] - shared
+    return np.nonzero((shared > 0) & (shared * 100 >= union * percent))
+
+
+def links_in_families(docs: DataFrame, family: DataFrame, percent: int, materialize) -> DataFrame:
+    """Edges (a, b) that connect the documents whose full sets are linked.
+
+    family: node, component and n_shingles.  Small families share a tile; the
+    sets of a large one are dealt to several tiles, and each pair of its tiles
+    is one piece of work."""
+    sizes = family.groupBy("component").agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("shingles"))
+    tiles = F.ceil(F.greatest(F.col("sets") / TILE_SETS, F.col("shingles") / TILE_SHINGLES)).cast("int")
+    sizes = materialize(sizes.withColumn("tiles", tiles))
+    total = sizes.where("tiles = 1").agg(F.sum("sets"), F.sum("shingles")).first()
+    shelves = max(1, 2 * (total[0] or 0) // TILE_SETS, 2 * (total[1] or 0) // TILE_SHINGLES)
+    shelf = F.when(F.col("tiles") == 1, -1 - F.pmod(F.xxhash64("component"), F.lit(shelves))).otherwise(F.col("component"))
+    placed = family.join(sizes, "component").select(
+        F.col("node").alias("doc_id"), shelf.alias("shelf"), F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("tile")
+    )
+    sets = with_sets(docs, placed.select("doc_id")).dropDuplicates(["doc_id"]).join(placed, "doc_id")
+
+    def pack(table: pa.Table) -> pa.Table:
+        column = table["shingles"].combine_chunks()
+        n = column.value_lengths().to_numpy().astype(np.int64)
+        values = column.flatten().to_numpy()
+        order = np.argsort(values, kind="stable")
+        binary = lambda x: pa.array([x.tobytes()], pa.binary())
+        return pa.table({
+            "shelf": table["shelf"][:1], "tile": table["tile"][:1], "ids": binary(table["doc_id"].to_numpy()), "sizes": binary(n),
+            "owner": binary(np.repeat(np.arange(len(n), dtype=np.int32), n)[order]), "shingles": binary(values[order]),
+        })
+
+    body = ["ids", "sizes", "owner", "shingles"]
+    packed = materialize(sets.groupBy("shelf", "tile").applyInArrow(
+        pack, "shelf long, tile int, " + ", ".join(f"{c} binary" for c in body)
+    ))
+    pairs = packed.select("shelf", F.col("tile").alias("i")).join(packed.select("shelf", F.col("tile").alias("j")), "shelf")
+    pairs = materialize(pairs.where("i <= j"))
+    for side in ("i", "j"):
+        own = packed.select("shelf", F.col("tile").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in body))
+        pairs = pairs.join(own, ["shelf", side])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = {"ids": np.int64, "sizes": np.int64, "owner": np.int32, "shingles": np.int64}
+        for batch in batches:
+            for k in range(len(batch)):
+                a, b = ({c: np.frombuffer(batch.column(f"{c}_{s}")[k].as_buffer(), t) for c, t in kinds.items()} for s in "ij")
+                i, j = linked_sets(a["owner"], a["shingles"], a["sizes"], b["owner"], b["shingles"], b["sizes"], percent)
+                ids = a["ids"]
+                if batch.column("i")[k].as_py() == batch.column("j")[k].as_py():
+                    i, j = i[i < j], j[i < j]
+                else:
+                    ids, j = np.concatenate([ids, b["ids"]]), j + len(ids)
+                if len(i):
+                    low = smallest_reachable(i, j, ids)
+                    moved = np.flatnonzero(low != ids)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(low[moved])], ["a", "b"])
+
+    return pairs.mapInArrow(run, "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -156,40 +271,15 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     heads = usable.join(classes, ["doc_id", "set_key", "n_shingles"], "left_semi")
     banded = heads.select("doc_id", "bits_low", "bits_high", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("size")
-    ).where("first <> last")
+    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = materialize(banded.join(buckets, "bucket"))
 
-    stars = shared.select(F.col("doc_id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b")
-    stars = materialize(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    ids = shared.select("doc_id").distinct()
-    sets = materialize(with_sets(docs.where("doc_id IS NOT NULL"), ids))
-    links = materialize(confirmed(stars, sets, percent))
-    groups = connected_components(links, materialize)
-
-    # Buckets that hold members of several groups: compare these with each
-    # other.  A large bucket is dealt to several tasks in blocks.
-    grouped = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", "bits_low", "bits_high", "size", F.coalesce("component", "doc_id").alias("component")
-    )
-    grouped = materialize(grouped)
-    open_buckets = materialize(grouped.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")
-    ).where("low <> high AND n > 2").select("bucket"))
-    rest = grouped.join(open_buckets, "bucket")
-    blocks = F.ceil(F.col("size") / BUCKET_BLOCK).cast("int")
-    left = rest.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("ca"), F.col("bits_low").alias("la"),
-                       F.col("bits_high").alias("ha"), F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("block"))
-    right = rest.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("bits_low").alias("lb"),
-                        F.col("bits_high").alias("hb"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
-    equal = 128 - F.bit_count(F.col("la").bitwiseXOR(F.col("lb"))) - F.bit_count(F.col("ha").bitwiseXOR(F.col("hb")))
-    pairs = left.join(right, ["bucket", "block"]).where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb"))
-                                                        & (equal >= MIN_EQUAL_BITS))
-    pairs = materialize(pairs.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
-    more = confirmed(pairs, sets, percent)
-
-    components = connected_components(copies.union(links).union(more), materialize)
+    family = connected_components(families(shared), materialize)
+    family = materialize(family.join(classes.withColumnRenamed("doc_id", "node"), "node").groupBy("node", "component").agg(
+        F.max("n_shingles").alias("n_shingles")
+    ))
+    links = materialize(links_in_families(docs, family, percent, materialize))
+    components = connected_components(copies.union(links), materialize)
     return signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("component", "doc_id"), F.lit(True)).alias("kept"),

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qcspark.llm.graph import connected_components
+from qcspark.llm.graph import connected_components, smallest_reachable
 from qcspark.llm.vectors import common_length, matrix, rows, usable
 from qcspark.plans.analysis import reliable_checkpoint
 
@@ -56,21 +56,6 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, min_cosine: float) -> tuple[np.nd
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
-def smallest_reachable(i: np.ndarray, j: np.ndarray, names: np.ndarray) -> np.ndarray:
-    """Smallest name that each node reaches over the links (i, j)."""
-    source, target = np.concatenate([i, j]), np.concatenate([j, i])
-    order = np.argsort(source, kind="stable")
-    source, target = source[order], target[order]
-    heads = np.flatnonzero(np.r_[True, source[1:] != source[:-1]])
-    nodes = source[heads]
-    label = names.copy()
-    while True:
-        low = np.minimum(label[nodes], np.minimum.reduceat(label[target], heads))
-        if (low == label[nodes]).all():
-            return label
-        label[nodes] = low
-
-
 def principal_axes(sample: np.ndarray) -> np.ndarray:
     """Orthogonal matrix whose columns go from most to least variance."""
     return np.linalg.eigh(sample.T @ sample)[1][:, ::-1]
