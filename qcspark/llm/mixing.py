@@ -205,12 +205,14 @@ def fit_rates(scored: DataFrame, targets: np.ndarray, max_rate: float = float("i
         main = int(targets.argmax())
         total_tokens = expected[main] / targets[main]
     wanted, steps = targets * total_tokens, []
-    inverse = np.linalg.inv(curve + np.eye(k) * 1e-9 * np.trace(curve))
+    # Scales the gaps of small domains up, so all domains near their targets in
+    # few steps; the added share bounds that for domains with hardly a token.
+    inverse = np.linalg.inv(curve + np.eye(k) * 0.01 * np.trace(curve))
     gap = expected - wanted
     while np.abs(gap).max() > TOLERANCE * total_tokens and len(steps) < MAX_STEPS:
         steps.append(inverse @ gap)
         before, gap = gap, sums(steps)[0] - wanted
-        if np.abs(before - gap).max() < 0.01 * TOLERANCE * total_tokens:
+        if np.abs(before - gap).max() < 0.1 * TOLERANCE * total_tokens:
             break  # as near as the bounds allow
     return steps
 
