@@ -125,15 +125,16 @@ def fit_languages(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     """Language of each word on the best path through one text."""
     value = [0.0] * scores.shape[1]
-    entry = -penalty  # value of coming from the best other language
+    top = 0.0
     stays, best = [], []
     for row in scores.tolist():
+        entry = top - penalty  # value of coming from the best other language
         stays.append([v >= entry for v in value])
-        best.append(value.index(entry + penalty) if best else 0)
+        best.append(value.index(top))
         value = [(v if v >= entry else entry) + s for v, s in zip(value, row, strict=True)]
-        entry = max(value) - penalty
+        top = max(value)
     path = np.zeros(len(stays), dtype=np.int64)
-    now = value.index(max(value))
+    now = value.index(top)
     for k in range(len(stays) - 1, -1, -1):
         path[k] = now
         if not stays[k][now]:
