@@ -18,9 +18,6 @@ REQUIRED_COLUMNS = (
     "instrument_id",
 )
 
-# Columns of a delivered record that describe its delivery, not the measurement.
-DELIVERY_COLUMNS = ("remark", "source_file", "loaded_at")
-
 # Columns validated for presence and parseability, in check order.
 VALUE_COLUMNS = (
     "test_date",
@@ -57,20 +54,6 @@ BATCH_COLUMNS = BATCH_KEYS + (
 PASS, OOT, OOS = "PASS", "OOT", "OOS"
 STATUSES = (PASS, OOT, OOS)
 
-# Reasons a delivered row is quarantined, in the order they are tested.
-REJECTION_REASONS = (
-    "missing_key",
-    "invalid_value",
-    "spec_order",
-    "replicate_range",
-    "key_conflict",
-)
-
-# Review order of analysed results and batch rows.
-RESULT_ORDER = ("product", "test_date", "batch_id", "replicate", "sample_id")
-CHART_ORDER = ("test_date", "batch_id", "replicate", "sample_id")
-BATCH_ORDER = ("product", "test_date", "batch_id")
-
 
 @dataclass(frozen=True)
 class QCConfig:

@@ -22,13 +22,23 @@ from pyspark.sql import types as T
 from qcspark.functions.values import POS_INF, is_finite
 
 
+# Squares and sums of larger values could leave the range of a decimal.
+MAX_EXACT = 1e6
+
+
+def exact_decimal(x: Column, scale: int) -> Column:
+    """x as a decimal where that is exact; null for other values, which are
+    summed in floating point."""
+    dec = F.when(F.abs(x) < MAX_EXACT, x).try_cast(T.DecimalType(38, scale))
+    return F.when(dec.cast("double") == x, dec)
+
+
 def moment_columns(x: str, scale: int, prefix: str) -> list[Column]:
     """Partial aggregates of column x, named with the given prefix."""
     v = F.col(x)
     finite = is_finite(v)
-    dec = F.when(finite, v).cast(T.DecimalType(38, scale))
-    exact = finite & (dec.cast("double") == v)
-    exact_dec = F.when(exact, dec)
+    exact_dec = F.when(finite, exact_decimal(v, scale))
+    exact = exact_dec.isNotNull()
     return [
         F.count(v).alias(f"{prefix}_n"),
         F.sum(exact_dec).alias(f"{prefix}_s"),

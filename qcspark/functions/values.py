@@ -35,8 +35,8 @@ def within(x: str | Column, lo: str | Column, hi: str | Column) -> Column:
 
 
 def outside_spec(x="assay_result_pct", lo="spec_lower_pct", hi="spec_upper_pct") -> Column:
-    """is_oos: strictly outside the row's own specification."""
-    return F.coalesce(~within(x, lo, hi), F.lit(True))
+    """is_oos: strictly outside the row's own specification, or not finite."""
+    return F.coalesce(~(is_finite(x) & within(x, lo, hi)), F.lit(True))
 
 
 def outside_control(x: str | Column, lcl: str | Column, ucl: str | Column, oos: Column) -> Column:

@@ -50,13 +50,19 @@ def apply_result_corrections(analysed: DataFrame, corrections: DataFrame, latest
                              broadcast_latest: bool = False) -> DataFrame:
     """Upsert corrected values into analysed results and relabel the
     corrected rows against their existing, unrefitted limits.  The value
-    before correction is kept for audit."""
+    before the first correction is kept for audit, so applying the same
+    corrections to the result again changes nothing."""
     if latest is None:
         latest = latest_corrections(corrections)
     if broadcast_latest:
         latest = F.broadcast(latest)
+    applied = {"original_result_pct": "_original", "correction_id": "_applied"}
+    for name, kept in applied.items():
+        before = F.col(name) if name in analysed.columns else F.lit(None)
+        analysed = analysed.withColumn(kept, before.cast("double" if name == "original_result_pct" else "bigint")).drop(name)
     joined = analysed.join(latest, "sample_id", "left")
-    corrected = joined.withColumn("original_result_pct", F.col("assay_result_pct")).withColumn(
+    joined = joined.withColumn("correction_id", F.coalesce("correction_id", "_applied"))
+    corrected = joined.withColumn("original_result_pct", F.coalesce("_original", "assay_result_pct")).withColumn(
         "assay_result_pct", F.coalesce(F.col("corrected_result_pct"), F.col("assay_result_pct"))
     )
     relabelled = with_flags(corrected.drop("is_oos", "is_oot", "qc_status"))

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qcspark.config import DEFAULT_CONFIG, QCConfig
-from qcspark.functions.stats import mean_from, moment_columns, sd_from
-from qcspark.functions.values import within
+from qcspark.functions.stats import exact_decimal, mean_from, moment_columns, sd_from
+from qcspark.functions.values import is_finite, within
 
 
 def in_spec_rows(accepted: DataFrame) -> DataFrame:
-    """Accepted results within their own specification, bounds inside."""
-    return accepted.where(within("assay_result_pct", "spec_lower_pct", "spec_upper_pct"))
+    """Finite accepted results within their own specification, bounds inside."""
+    return accepted.where(is_finite("assay_result_pct") & within("assay_result_pct", "spec_lower_pct", "spec_upper_pct"))
 
 
 def reference_stats(accepted: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -161,8 +161,8 @@ def _weighted_stats(values: DataFrame, scale: int) -> DataFrame:
 
     x = F.col("assay_result_pct")
     w = F.col("w")
-    dec = x.cast(T.DecimalType(38, scale))
-    exact = dec.cast("double") == x
+    dec = exact_decimal(x, scale)
+    exact = dec.isNotNull()
     wd = w.cast(T.DecimalType(20, 0))
     agg = values.groupBy("product").agg(
         F.sum(w).alias("n"),

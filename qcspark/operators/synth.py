@@ -50,10 +50,11 @@ def sampling_plan(products: DataFrame, batches: int = DEFAULT_BATCHES,
     ).where(F.col("r") <= F.col("replicates"))
     days = F.lit(DAYS_BETWEEN_BATCHES) * (F.col("p") * F.lit(batches) + F.col("b"))
     test_date = F.lit(PLAN_START).cast("timestamp_ntz") + F.make_dt_interval(days)
+    width = max(3, len(str(batches)))  # so that IDs stay unique with any number of batches
     return rows.select(
         "product",
-        F.format_string("%s-%03d", F.col("product"), F.col("b")).alias("batch_id"),
-        F.format_string("S-%d%03d-%d", F.col("p") + 1, F.col("b"), F.col("r")).alias("sample_id"),
+        F.format_string(f"%s-%0{width}d", F.col("product"), F.col("b")).alias("batch_id"),
+        F.format_string(f"S-%d%0{width}d-%d", F.col("p") + 1, F.col("b"), F.col("r")).alias("sample_id"),
         test_date.alias("test_date"),
         F.col("r").cast("double").alias("replicate"),
         "spec_lower_pct",
@@ -91,3 +92,13 @@ def seeded_measurements(plan: DataFrame, products: DataFrame, seed: int = 42) ->
         F.format_string("AN-%02d", pick(seed, F.col("sample_id"), "analyst", ANALYSTS)).alias("analyst_id"),
         F.format_string("HPLC-%02d", pick(seed, F.col("sample_id"), "instrument", INSTRUMENTS)).alias("instrument_id"),
     )
+
+
+def assign_to_samples(corrections: DataFrame, generated: DataFrame) -> DataFrame:
+    """Corrections with the sample_id of generated samples in place of their
+    own.  Both are hashed to as many slots as there are samples, so most
+    corrections meet a sample; the others plant nothing."""
+    slots = F.lit(max(generated.count(), 1))
+    samples = generated.select("sample_id", F.pmod(F.xxhash64("sample_id"), slots).alias("slot"))
+    placed = corrections.drop("sample_id").withColumn("slot", F.pmod(F.xxhash64("correction_id"), slots))
+    return placed.join(samples, "slot").drop("slot")

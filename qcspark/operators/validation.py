@@ -312,12 +312,12 @@ class ValidationError(ValueError):
 # Error text of each strict check; callers match on these phrases.
 CHECK_MESSAGES = {
     "required_columns": "Missing required columns",
-    "not_empty": "Input dataset is empty",
-    "unique_key": "sample_id must be present and unique",
-    "valid_values": "Invalid date or numeric values detected",
-    "spec_order": "Specification lower limit must be below upper limit",
-    "replicate_range": "replicate is outside the expected range 1-20",
-    "baseline_size": "At least two in-spec observations per product are required",
+    "not_empty": "No results were delivered",
+    "unique_key": "Each row needs a unique sample_id",
+    "valid_values": "A date or number is missing or unreadable",
+    "spec_order": "A specification's limits are in the wrong order",
+    "replicate_range": "A replicate number is not between 1 and 20",
+    "baseline_size": "A product has fewer than two results to fit its limits on",
 }
 
 

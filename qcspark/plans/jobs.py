@@ -28,7 +28,9 @@ from qcspark.plans.analysis import (
     checked_small,
     reliable_checkpoint,
 )
+from qcspark.session import work_dir
 from qcspark.sources import lab_exports
+from qcspark.sources import storage
 from qcspark.sources import tables
 
 HOLDOUT_CUTOFF = "2025-01-01 00:00:00"
@@ -381,8 +383,13 @@ def lab_export_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lab_export_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Contract-laboratory records analysed on their own."""
-    return analyse(lab_export_ingest(spark, base_dir).drop("export_id", "line_no"), DEFAULT_CONFIG).analysed
+    """Contract-laboratory records analysed on their own; rejected records are written beside them
+    with their reasons."""
+    records = reliable_checkpoint(spark)(lab_export_ingest(spark, base_dir))
+    out, run_id = work_dir(spark, "lab-exports"), storage.new_run_id()
+    storage.write_table(_quarantined(records), out, run_id, "quarantined_results")
+    storage.log_run(spark, out, run_id, "lab_exports", ["quarantined_results"])
+    return analyse(records.drop("export_id", "line_no"), DEFAULT_CONFIG).analysed
 
 
 def lab_export_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -406,10 +413,11 @@ def seeded_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def synthetic_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Plan, seeded measurements and the planted overrides of the
-    corrections table, as a complete delivered-results table."""
-    generated = seeded_measurements(spark, base_dir)
-    return corr_ops.keyed_overrides(generated, tables.result_corrections(spark, base_dir)).select(
+    """Plan, seeded measurements and planted overrides, as a complete delivered-results table.  The
+    values of the corrections table are planted in generated samples chosen by hash."""
+    generated = reliable_checkpoint(spark)(seeded_measurements(spark, base_dir))
+    overrides = synth.assign_to_samples(tables.result_corrections(spark, base_dir), generated)
+    return corr_ops.keyed_overrides(generated, overrides).select(
         *[c for c in ("sample_id", "batch_id", "product", "test_date", "replicate", "assay_result_pct",
                       "spec_lower_pct", "spec_upper_pct", "analyst_id", "instrument_id")]
     )

@@ -164,13 +164,13 @@ def export_filters_csv(filtered: DataFrame, filters: DataFrame, out_dir: str, ru
         filtered.sortWithinPartitions("filter_id")
         .write.mode("errorifexists")
         .partitionBy("filter_id")
-        .option("header", True)
+        .options(**storage.CSV_OPTIONS)
         .option("emptyValue", '""')
         .csv(base)
     )
     written = spark.read.schema(
         storage_schema(filtered).add("filter_id", T.LongType())
-    ).option("header", True).csv(base)
+    ).options(**storage.CSV_OPTIONS).option("multiLine", True).csv(base)
     counts = written.groupBy("filter_id").agg(F.count(F.lit(1)).alias("exported_rows"))
     result = filters.select("filter_id").join(counts, "filter_id", "left").select(
         "filter_id", F.coalesce("exported_rows", F.lit(0)).cast("bigint").alias("exported_rows")
@@ -200,9 +200,10 @@ def refresh_review(spark: SparkSession, published_dir: str, filters: DataFrame,
     """Everything the review page shows, for every saved filter, from the
     published tables without refitting: flagged results, batches for
     review, chart points and lines, CSV exports and the KPIs."""
-    analysed = storage.read_published(spark, published_dir, "analysed_results")
-    batches = storage.read_published(spark, published_dir, "batch_summary")
-    limits = storage.read_published(spark, published_dir, "product_control_limits")
+    source = storage.latest_run(spark, published_dir)
+    analysed = storage.read_published(spark, published_dir, "analysed_results", source)
+    batches = storage.read_published(spark, published_dir, "batch_summary", source)
+    limits = storage.read_published(spark, published_dir, "product_control_limits", source)
     run_id = storage.new_run_id()
     selected = review.filter_results(analysed, filters)
     selected_batches = review.filter_batches(batches, filters)
@@ -356,18 +357,38 @@ def csv_result_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+# Part of the identity of a published run: raised when its tables change.
+PUBLISHED_FORMAT = 2
+
+
+def input_identity(spark: SparkSession, base_dir: str) -> str:
+    """Changes whenever a file of the delivered results is added, removed or
+    written again."""
+    files = spark.read.parquet(f"{base_dir}/assay_results.parquet").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    ).distinct()
+    rows = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("h")).first()
+    return f"{PUBLISHED_FORMAT}-{rows['n']}-{(rows['h'] or 0) & (1 << 64) - 1:016x}"
+
+
 def _published(spark: SparkSession, base_dir: str) -> str:
-    """Folder of the published tables of base_dir, publishing them first
-    when no run has completed yet."""
-    out = output_dir_for(spark, base_dir, "qc-run")
+    """Folder of the published tables of base_dir as it is now, publishing
+    them first when no run over the same input has completed yet."""
+    out = output_dir_for(spark, base_dir, f"qc-run-{input_identity(spark, base_dir)}")
     if storage.latest_run(spark, out) is None:
         run_analysis(tables.assay_results(spark, base_dir), out)
     return out
 
 
 def sql_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Register the published tables for SQL by name; returns each view's row count counted in SQL."""
-    register_views(spark, _published(spark, base_dir))
+    """Register the published tables for SQL by name and write the four reports that SQL gives over
+    them; returns each view's row count counted in SQL."""
+    published = _published(spark, base_dir)
+    register_views(spark, published)
+    out, run_id = output_dir_for(spark, base_dir, "sql-reports"), storage.new_run_id()
+    for name in REPORTS:
+        storage.write_table(sql_report(spark, name), out, run_id, name)
+    storage.log_run(spark, out, run_id, "sql_reports", list(REPORTS))
     return view_counts(spark)
 
 

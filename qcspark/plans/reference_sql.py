@@ -120,7 +120,7 @@ def _limits_cte(accepted: str = "accepted", name: str = "limits", where: str = "
 
 
 def _flags(lcl: str, ucl: str) -> str:
-    oos = "COALESCE(NOT (assay_result_pct BETWEEN spec_lower_pct AND spec_upper_pct), TRUE)"
+    oos = "COALESCE(NOT ((isfinite(assay_result_pct) AND assay_result_pct BETWEEN spec_lower_pct AND spec_upper_pct)), TRUE)"
     oot = f"(NOT {oos} AND COALESCE(NOT (assay_result_pct BETWEEN {lcl} AND {ucl}), FALSE))"
     return (
         f"{oos} AS is_oos, {oot} AS is_oot, "
@@ -198,7 +198,7 @@ SELECT source_file, reason, count(*) AS rejected_rows FROM q GROUP BY source_fil
 """
 
 IN_SPEC_ROWS_SQL = f"""WITH {_accepted_cte()}
-SELECT * FROM accepted WHERE assay_result_pct BETWEEN spec_lower_pct AND spec_upper_pct"""
+SELECT * FROM accepted WHERE (isfinite(assay_result_pct) AND assay_result_pct BETWEEN spec_lower_pct AND spec_upper_pct)"""
 
 REFERENCE_STATS_SQL = f"""WITH {_accepted_cte()}, {_limits_cte()}
 SELECT product, reference_mean, reference_sd, reference_n FROM limits"""
@@ -533,7 +533,7 @@ WITH checks AS (
     UNION ALL SELECT 6, 'replicate_range', count(*) FILTER (WHERE replicate IS NULL OR isnan(replicate)
         OR replicate < 1 OR replicate > 20) FROM assay_results
     UNION ALL SELECT 7, 'baseline_size', count(*) FILTER (WHERE n_in_spec < 2) FROM (
-        SELECT product, count(*) FILTER (WHERE assay_result_pct BETWEEN spec_lower_pct AND spec_upper_pct) AS n_in_spec
+        SELECT product, count(*) FILTER (WHERE (isfinite(assay_result_pct) AND assay_result_pct BETWEEN spec_lower_pct AND spec_upper_pct)) AS n_in_spec
         FROM assay_results WHERE product IS NOT NULL GROUP BY product)
 )
 SELECT check_order, check_name, violations, violations = 0 AS passed,
@@ -565,7 +565,7 @@ WITH h AS (
 ),
 r AS (
     SELECT export_id, line_no,
-           list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
                lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                               THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
     FROM lab_export_lines WHERE line_no > 0
@@ -629,7 +629,7 @@ q AS (
     SELECT product, CAST(date_trunc('quarter', test_date) AS DATE) AS quarter, count(*) AS quarter_n,
            {_exact_mean('assay_result_pct')} AS quarter_mean, {_exact_sd('assay_result_pct')} AS quarter_sd
     FROM accepted
-    WHERE product IS NOT NULL AND assay_result_pct BETWEEN spec_lower_pct AND spec_upper_pct
+    WHERE product IS NOT NULL AND (isfinite(assay_result_pct) AND assay_result_pct BETWEEN spec_lower_pct AND spec_upper_pct)
     GROUP BY product, quarter
 )
 SELECT q.*, l.reference_mean AS overall_mean, l.reference_sd AS overall_sd,

@@ -79,12 +79,24 @@ def read_published(spark: SparkSession, out_dir: str, name: str, run_id: str | N
     return spark.read.parquet(run_path(out_dir, run_id, name))
 
 
+# Reading and writing share these, so text, quotes, line breaks and
+# microseconds come back as they were.
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """UTF-8, comma-separated, one header line; nulls as empty fields."""
     (
         df.write.mode("errorifexists")
-        .option("header", True)
-        .option("encoding", "UTF-8")
+        .options(**CSV_OPTIONS)
         .option("emptyValue", '""')
         .csv(path)
     )
@@ -101,7 +113,8 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     found by its header, then cast to the schema's type.  Empty fields are
     nulls and quoted empty fields are empty strings."""
     text = (
-        spark.read.option("header", True)
+        spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", True)
         .option("inferSchema", False)
         .option("emptyValue", _EMPTY_MARK)
         .csv(path)
