@@ -136,7 +136,7 @@ def pairs_within(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def families(shared: DataFrame) -> DataFrame:
     """Edges (a, b) that connect the classes of a bucket whose signature bits
-    agree; at most one edge for each class in a bucket.
+    agree; at most one edge for each class in a batch of buckets.
 
     shared: bucket, first (smallest class of the bucket), size, doc_id and the
     signature bits."""
@@ -145,6 +145,7 @@ def families(shared: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            edges = []
             for at in range(0, len(whole), 256):
                 members = whole.column("members").slice(at, 256)
                 ids, low, high = (c.to_numpy() for c in members.flatten().flatten())
@@ -164,7 +165,13 @@ def families(shared: DataFrame) -> DataFrame:
                     if len(i):
                         root = smallest_reachable(i, j, np.arange(len(ids)))
                         moved = np.flatnonzero(root != np.arange(len(ids)))
-                        yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
+                        edges.append(np.stack([ids[moved], ids[root[moved]]]))
+            if edges:  # a class in many buckets of the batch needs one edge only
+                ids, ends = np.unique(np.concatenate(edges, axis=1), return_inverse=True)
+                i, j = ends.reshape(2, -1)
+                low = smallest_reachable(i, j, ids)
+                moved = np.flatnonzero(low != ids)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(low[moved])], ["a", "b"])
 
     large = shared.where(F.col("size") > WHOLE_BUCKET).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     return small.select("members").mapInArrow(run, "a long, b long").union(large.where("a <> b")).distinct()
