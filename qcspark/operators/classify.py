@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,13 @@ from qcspark.config import (
 from qcspark.functions.values import outside_control, outside_spec, status_of
 
 
-def broadcast_if(limits: DataFrame, small: bool) -> DataFrame:
-    """Broadcast a per-product table whose row count has been checked."""
-    return F.broadcast(limits) if small else limits
+def one_row_per_product(limits: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The limits with their columns; a second row for a product, which would
+    double its results, stops the query with an error that names the product."""
+    rows = limits.groupBy("product").agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*columns)).alias("_l"))
+    message = F.concat(F.lit("more than one row of control limits for product "), F.col("product"))
+    only = F.when((F.col("_n") > 1) & F.col("product").isNotNull(), F.raise_error(message).cast("int")).otherwise(1)
+    return rows.where(only == 1).select("product", *[F.col("_l")[c].alias(c) for c in columns])
 
 
 def with_flags(df: DataFrame, lcl: str = "control_lower_3sd", ucl: str = "control_upper_3sd") -> DataFrame:
@@ -29,16 +35,14 @@ def with_flags(df: DataFrame, lcl: str = "control_lower_3sd", ucl: str = "contro
     )
 
 
-def analysed_results(accepted: DataFrame, limits: DataFrame, broadcast_limits: bool = False,
-                     keep_unmatched: bool = True) -> DataFrame:
+def analysed_results(accepted: DataFrame, limits: DataFrame, keep_unmatched: bool = True) -> DataFrame:
     """Every accepted result with its product's limits and its label.
 
     Derived columns already present on the input are replaced, so analysing
     an analysed table gives the same table.  Rows of products without
     limits are kept with null limits (they can only be PASS or OOS)."""
     base = accepted.select(*REQUIRED_COLUMNS)
-    lim = broadcast_if(limits.select("product", *LIMIT_COLUMNS), broadcast_limits)
-    joined = base.join(lim, "product", "left" if keep_unmatched else "inner")
+    joined = base.join(one_row_per_product(limits, LIMIT_COLUMNS), "product", "left" if keep_unmatched else "inner")
     return with_flags(joined).select(*ANALYSED_COLUMNS)
 
 
@@ -53,13 +57,10 @@ def approved_limit_classification(accepted: DataFrame, usable_approved: DataFram
     )
 
 
-def holdout_classification(accepted: DataFrame, early_limits: DataFrame, cutoff: str,
-                           broadcast_limits: bool = False) -> DataFrame:
+def holdout_classification(accepted: DataFrame, early_limits: DataFrame, cutoff: str) -> DataFrame:
     """Label results tested from the cutoff on against limits fitted before it."""
     late = accepted.where(F.col("test_date") >= F.lit(cutoff).cast("timestamp_ntz"))
-    lim = broadcast_if(
-        early_limits.select("product", "reference_n", "control_lower_3sd", "control_upper_3sd"), broadcast_limits
-    )
+    lim = early_limits.select("product", "reference_n", "control_lower_3sd", "control_upper_3sd")
     flagged = with_flags(late.join(lim, "product", "left"))
     return flagged.select(
         "sample_id", "product", "test_date", "assay_result_pct", "reference_n",

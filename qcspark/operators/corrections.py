@@ -25,18 +25,14 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     )
 
 
-def keyed_overrides(delivered: DataFrame, corrections: DataFrame, latest: DataFrame | None = None,
-                    broadcast_latest: bool = False) -> DataFrame:
+def keyed_overrides(delivered: DataFrame, corrections: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Replace the result of corrected samples; other rows are unchanged and
     corrections naming no delivered sample add nothing.
 
-    latest: the output of latest_corrections, when already computed; with
-    broadcast_latest it is broadcast (for a checked, small table)."""
+    latest: the output of latest_corrections, when already computed."""
     if latest is None:
         latest = latest_corrections(corrections)
     latest = latest.select("sample_id", F.col("corrected_result_pct").alias("_corrected"))
-    if broadcast_latest:
-        latest = F.broadcast(latest)
     joined = delivered.join(latest, "sample_id", "left")
     return joined.select(
         *[
@@ -46,16 +42,14 @@ def keyed_overrides(delivered: DataFrame, corrections: DataFrame, latest: DataFr
     )
 
 
-def apply_result_corrections(analysed: DataFrame, corrections: DataFrame, latest: DataFrame | None = None,
-                             broadcast_latest: bool = False) -> DataFrame:
+def apply_result_corrections(analysed: DataFrame, corrections: DataFrame,
+                             latest: DataFrame | None = None) -> DataFrame:
     """Upsert corrected values into analysed results and relabel the
     corrected rows against their existing, unrefitted limits.  The value
     before the first correction is kept for audit, so applying the same
     corrections to the result again changes nothing."""
     if latest is None:
         latest = latest_corrections(corrections)
-    if broadcast_latest:
-        latest = F.broadcast(latest)
     applied = {"original_result_pct": "_original", "correction_id": "_applied"}
     for name, kept in applied.items():
         before = F.col(name) if name in analysed.columns else F.lit(None)

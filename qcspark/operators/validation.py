@@ -112,17 +112,15 @@ def conflicting_samples(delivered: DataFrame) -> DataFrame:
 
 
 def quarantined_results(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG,
-                        conflicts: DataFrame | None = None, broadcast_conflicts: bool = False) -> DataFrame:
+                        conflicts: DataFrame | None = None) -> DataFrame:
     """Every rejected delivered row, unchanged, with its first reason.
 
-    conflicts: the conflicting sample_ids, when already computed; with
-    broadcast_conflicts they are broadcast to the delivered rows (for a
-    checked, small set), so the wide delivered rows are not shuffled."""
+    conflicts: the conflicting sample_ids, when already computed.  Read from
+    a written table, Spark knows their size and, while they are small,
+    broadcasts them, so the wide delivered rows are not shuffled."""
     if conflicts is None:
         conflicts = conflicting_samples(delivered)
     conflicted = conflicts.select("sample_id", F.lit(True).alias("_conflict"))
-    if broadcast_conflicts:
-        conflicted = F.broadcast(conflicted)
     flagged = delivered.join(conflicted, "sample_id", "left")
     reason = F.coalesce(
         row_rejection_reason(cfg),

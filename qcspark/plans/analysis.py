@@ -4,6 +4,7 @@ roll up.  Every output of a run uses the same fitted limits."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,15 @@ from qcspark.operators.limits import product_control_limits
 from qcspark.operators.validation import accepted_results, conflicting_samples, quarantined_results
 from qcspark.session import checkpoint_dir
 
-# A per-product limits table below this many rows is broadcast to the
-# results; above it the join is left to a shuffle join.
-MAX_BROADCAST_LIMIT_ROWS = 200_000
+# Tables written by this process: (application, name) -> path.
+_written: dict[tuple[str, str], str] = {}
 
 
 def reliable_checkpoint(spark: SparkSession):
     """Function that cuts a DataFrame's lineage by writing it as a Parquet
     table under the session's shared checkpoint folder and reading it back.
+    Spark knows the size of such a table in bytes and broadcasts it in a join
+    only while it is small.
 
     Unlike an RDD checkpoint, the plan runs once, and the columnar copy is
     read back with column pruning and filter pushdown."""
@@ -36,17 +38,16 @@ def reliable_checkpoint(spark: SparkSession):
     return materialize
 
 
-# Keyed side tables (conflicting samples, latest corrections) up to this
-# many rows are broadcast; larger ones are joined with a shuffle.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
-def checked_small(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> tuple[DataFrame, bool]:
-    """Materialise a side table and report whether it is small enough to
-    broadcast.  The count reads the written copy, so the check costs one
-    small job and the join reads the same rows that were counted."""
-    df = reliable_checkpoint(df.sparkSession)(df)
-    return df, df.count() <= max_rows
+def written_once(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that build gives, written at its first use in this
+    application and read by every later one.  name must change whenever the
+    result would."""
+    key = (spark.sparkContext.applicationId, name)
+    if key not in _written:
+        path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+        build().write.parquet(path)
+        _written[key] = path
+    return spark.read.parquet(_written[key])
 
 
 @dataclass
@@ -60,24 +61,14 @@ class Analysis:
 
     @property
     def quarantined(self) -> DataFrame:
-        conflicts, small = checked_small(conflicting_samples(self.delivered))
-        return quarantined_results(self.delivered, self.config, conflicts, small)
-
-
-def fit_limits(accepted: DataFrame, cfg: QCConfig, materialize: bool = True) -> tuple[DataFrame, bool]:
-    """Fit the per-product limits once and report whether they are small
-    enough to broadcast.  Materialising them cuts their lineage, so every
-    output of a run uses the very same values."""
-    limits = product_control_limits(accepted, cfg)
-    if not materialize:
-        return limits, False
-    limits = reliable_checkpoint(accepted.sparkSession)(limits)
-    return limits, limits.count() <= MAX_BROADCAST_LIMIT_ROWS
+        conflicts = reliable_checkpoint(self.delivered.sparkSession)(conflicting_samples(self.delivered))
+        return quarantined_results(self.delivered, self.config, conflicts)
 
 
 def analyse(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG, materialize: bool = True,
-            accepted: DataFrame | None = None) -> Analysis:
-    """Run the analysis of delivered results.
+            accepted: DataFrame | None = None, limits: DataFrame | None = None) -> Analysis:
+    """Run the analysis of delivered results.  accepted and limits may be
+    given when they are known already.
 
     delivered: rows with at least the ten required columns; derived columns
     of an earlier analysis are ignored, so re-analysis is idempotent."""
@@ -89,7 +80,10 @@ def analyse(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG, materialize: b
             # materialising them once avoids a second per-sample shuffle
             # and pins the exact rows every output of the run sees.
             accepted = reliable_checkpoint(delivered.sparkSession)(accepted)
-    limits, small = fit_limits(accepted, cfg, materialize)
-    analysed = analysed_results(accepted, limits, small, cfg.keep_unmatched)
+    if limits is None:
+        limits = product_control_limits(accepted, cfg)
+        if materialize:  # every output of a run uses the very same values
+            limits = reliable_checkpoint(delivered.sparkSession)(limits)
+    analysed = analysed_results(accepted, limits, cfg.keep_unmatched)
     batches = batch_summary(analysed, cfg)
     return Analysis(delivered, accepted, limits, analysed, batches, cfg)

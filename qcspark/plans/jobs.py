@@ -21,13 +21,8 @@ from qcspark.operators import synth
 from qcspark.operators import validation as val
 from qcspark.operators.classify import approved_limit_classification as classify_approved
 from qcspark.operators.classify import holdout_classification
-from qcspark.plans.analysis import (
-    MAX_BROADCAST_LIMIT_ROWS,
-    Analysis,
-    analyse,
-    checked_small,
-    reliable_checkpoint,
-)
+from qcspark.plans import publish
+from qcspark.plans.analysis import Analysis, analyse, reliable_checkpoint, written_once
 from qcspark.session import work_dir
 from qcspark.sources import lab_exports
 from qcspark.sources import storage
@@ -37,7 +32,12 @@ HOLDOUT_CUTOFF = "2025-01-01 00:00:00"
 
 
 def _analysis(spark: SparkSession, base_dir: str) -> Analysis:
-    return analyse(tables.assay_results(spark, base_dir), DEFAULT_CONFIG)
+    """Analysis of the delivered results.  Reports on the same input share one
+    written copy of the accepted results and their limits."""
+    name = f"{base_dir} {tables.identity(spark, base_dir, 'assay_results')}"
+    accepted = written_once(spark, f"accepted {name}", lambda: accepted_results(spark, base_dir))
+    limits = written_once(spark, f"limits {name}", lambda: limit_ops.product_control_limits(accepted))
+    return analyse(tables.assay_results(spark, base_dir), DEFAULT_CONFIG, accepted=accepted, limits=limits)
 
 
 # ------------------------------------------------------------ validation
@@ -49,8 +49,8 @@ def accepted_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _quarantined(delivered: DataFrame) -> DataFrame:
-    conflicts, small = checked_small(val.conflicting_samples(delivered))
-    return val.quarantined_results(delivered, DEFAULT_CONFIG, conflicts, small)
+    conflicts = reliable_checkpoint(delivered.sparkSession)(val.conflicting_samples(delivered))
+    return val.quarantined_results(delivered, DEFAULT_CONFIG, conflicts)
 
 
 def quarantined_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,9 +145,9 @@ def iterative_control_limits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def holdout_limits_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     """Limits fitted on results tested before 2025 label later results."""
-    accepted = accepted_results(spark, base_dir)
-    early, small = checked_small(limit_ops.holdout_limits(accepted, HOLDOUT_CUTOFF), MAX_BROADCAST_LIMIT_ROWS)
-    return holdout_classification(accepted, early, HOLDOUT_CUTOFF, small)
+    accepted = _analysis(spark, base_dir).accepted
+    early = reliable_checkpoint(spark)(limit_ops.holdout_limits(accepted, HOLDOUT_CUTOFF))
+    return holdout_classification(accepted, early, HOLDOUT_CUTOFF)
 
 
 def control_limit_drift(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,9 +202,9 @@ def batch_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reanalyse_published(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Analysis of an analysed table, used as delivered results."""
-    first = reliable_checkpoint(spark)(_analysis(spark, base_dir).analysed)
-    return analyse(first, DEFAULT_CONFIG).analysed
+    """Analysis of the published analysed results, used as delivered results."""
+    published = storage.read_published(spark, publish.published_dir(spark, base_dir), "analysed_results")
+    return analyse(published, DEFAULT_CONFIG).analysed
 
 
 # --------------------------------------------------------------- reports
@@ -335,22 +335,11 @@ def filtered_chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
 # ----------------------------------------------------------- corrections
 
 
-def _latest_corrections(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, bool]:
-    corrections = tables.result_corrections(spark, base_dir)
-    latest, small = checked_small(corr_ops.latest_corrections(corrections))
-    return corrections, latest, small
-
-
 def keyed_overrides(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered rows with the result of corrected samples replaced by their latest correction."""
-    corrections, latest, small = _latest_corrections(spark, base_dir)
-    return corr_ops.keyed_overrides(tables.assay_results(spark, base_dir), corrections, latest, small)
-
-
-def apply_result_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Analysed results with corrections merged in and corrected rows relabelled against existing limits."""
-    corrections, latest, small = _latest_corrections(spark, base_dir)
-    return corr_ops.apply_result_corrections(_analysis(spark, base_dir).analysed, corrections, latest, small)
+    corrections = tables.result_corrections(spark, base_dir)
+    latest = reliable_checkpoint(spark)(corr_ops.latest_corrections(corrections))
+    return corr_ops.keyed_overrides(tables.assay_results(spark, base_dir), corrections, latest)
 
 
 def corrected_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -362,8 +351,7 @@ def corrected_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _ingest(lines: DataFrame) -> DataFrame:
-    header_table, small = checked_small(lab_exports.headers(lines))
-    return lab_exports.ingest(lines, header_table, small)
+    return lab_exports.ingest(lines, reliable_checkpoint(lines.sparkSession)(lab_exports.headers(lines)))
 
 
 def lab_export_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

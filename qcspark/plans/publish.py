@@ -18,6 +18,8 @@ from qcspark.config import ANALYSED_COLUMNS, BATCH_COLUMNS, DEFAULT_CONFIG, QCCo
 from qcspark.operators import reports, review
 from qcspark.operators.batches import batch_summary
 from qcspark.operators.classify import analysed_results, strip_derived
+from qcspark.operators.corrections import apply_result_corrections as merge_corrections
+from qcspark.operators.corrections import latest_corrections
 from qcspark.operators.limits import product_control_limits
 from qcspark.operators.validation import (
     accepted_from_versions,
@@ -26,7 +28,7 @@ from qcspark.operators.validation import (
     sample_versions,
     strict_checks,
 )
-from qcspark.plans.analysis import MAX_BROADCAST_LIMIT_ROWS, checked_small, reliable_checkpoint
+from qcspark.plans.analysis import reliable_checkpoint
 from qcspark.plans.report_sql import REPORTS
 from qcspark.session import work_dir
 from qcspark.sources import storage, tables
@@ -81,11 +83,10 @@ def run_analysis(delivered: DataFrame, out_dir: str, cfg: QCConfig = DEFAULT_CON
     # conflicting sample_ids.
     versions = reliable_checkpoint(spark)(sample_versions(delivered))
     accepted = write(accepted_from_versions(versions, cfg), "raw_results", **RESULT_LAYOUT)
-    conflicts, small_conflicts = checked_small(versions.where("conflict").select("sample_id"))
-    write(quarantined_results(delivered, cfg, conflicts, small_conflicts), "quarantined_results")
+    conflicts = reliable_checkpoint(spark)(versions.where("conflict").select("sample_id"))
+    write(quarantined_results(delivered, cfg, conflicts), "quarantined_results")
     limits = write(product_control_limits(accepted, cfg), "product_control_limits")
-    small = limits.count() <= MAX_BROADCAST_LIMIT_ROWS
-    analysed = write(analysed_results(accepted, limits, small, cfg.keep_unmatched), "analysed_results", **RESULT_LAYOUT)
+    analysed = write(analysed_results(accepted, limits, cfg.keep_unmatched), "analysed_results", **RESULT_LAYOUT)
     batches = write(batch_summary(analysed, cfg), "batch_summary", **BATCH_LAYOUT)
     ckpt = reliable_checkpoint(spark)
     write(reports.control_chart_points(analysed, ckpt), "control_chart_points")
@@ -361,20 +362,10 @@ def csv_result_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 PUBLISHED_FORMAT = 2
 
 
-def input_identity(spark: SparkSession, base_dir: str) -> str:
-    """Changes whenever a file of the delivered results is added, removed or
-    written again."""
-    files = spark.read.parquet(f"{base_dir}/assay_results.parquet").select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-    ).distinct()
-    rows = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("h")).first()
-    return f"{PUBLISHED_FORMAT}-{rows['n']}-{(rows['h'] or 0) & (1 << 64) - 1:016x}"
-
-
-def _published(spark: SparkSession, base_dir: str) -> str:
+def published_dir(spark: SparkSession, base_dir: str) -> str:
     """Folder of the published tables of base_dir as it is now, publishing
     them first when no run over the same input has completed yet."""
-    out = output_dir_for(spark, base_dir, f"qc-run-{input_identity(spark, base_dir)}")
+    out = output_dir_for(spark, base_dir, f"qc-run-{PUBLISHED_FORMAT}-{tables.identity(spark, base_dir, 'assay_results')}")
     if storage.latest_run(spark, out) is None:
         run_analysis(tables.assay_results(spark, base_dir), out)
     return out
@@ -383,7 +374,7 @@ def _published(spark: SparkSession, base_dir: str) -> str:
 def sql_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the published tables for SQL by name and write the four reports that SQL gives over
     them; returns each view's row count counted in SQL."""
-    published = _published(spark, base_dir)
+    published = published_dir(spark, base_dir)
     register_views(spark, published)
     out, run_id = output_dir_for(spark, base_dir, "sql-reports"), storage.new_run_id()
     for name in REPORTS:
@@ -394,7 +385,7 @@ def sql_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filtered_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one CSV per saved filter with its selected results; returns the data lines written per filter."""
-    published = _published(spark, base_dir)
+    published = published_dir(spark, base_dir)
     analysed = storage.read_published(spark, published, "analysed_results")
     filters = tables.review_filters(spark, base_dir)
     selected = review.filter_results(analysed, filters)
@@ -406,9 +397,30 @@ def filtered_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return result
 
 
+def apply_result_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge corrections into the published analysed results by sample_id, relabel the corrected rows
+    against their existing limits and publish the corrected table beside the run that it corrects.
+    Applying the same corrections again starts from the corrected table and changes nothing."""
+    published = published_dir(spark, base_dir)
+    source = storage.latest_run(spark, published)
+    corrected = f"{published}/corrected/{source}-{tables.identity(spark, base_dir, 'result_corrections')}"
+    before = storage.latest_run(spark, corrected)
+    if before is None:
+        analysed = storage.read_published(spark, published, "analysed_results", source)
+    else:
+        analysed = storage.read_published(spark, corrected, "analysed_results", before)
+    corrections = tables.result_corrections(spark, base_dir)
+    latest = reliable_checkpoint(spark)(latest_corrections(corrections))
+    run_id = storage.new_run_id()
+    merged = merge_corrections(analysed, corrections, latest)
+    storage.write_table(merged, corrected, run_id, "analysed_results", **RESULT_LAYOUT)
+    storage.log_run(spark, corrected, run_id, "corrections", ["analysed_results"])
+    return storage.read_published(spark, corrected, "analysed_results", run_id)
+
+
 def review_dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh every saved filter's review outputs from the published tables; returns the KPIs per filter."""
-    published = _published(spark, base_dir)
+    published = published_dir(spark, base_dir)
     out = output_dir_for(spark, base_dir, "review")
     _, kpis = refresh_review(spark, published, tables.review_filters(spark, base_dir), out)
     return kpis

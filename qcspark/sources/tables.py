@@ -9,6 +9,7 @@ the validation checks rather than failing the read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ASSAY_RESULTS_SCHEMA = T.StructType(
@@ -110,6 +111,15 @@ def read_as_delivered(spark: SparkSession, base_dir: str, name: str = "assay_res
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def identity(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Changes whenever a file of the table is added, removed or written again."""
+    files = read_as_delivered(spark, base_dir, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    ).distinct()
+    rows = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("h")).first()
+    return f"{rows['n']}-{(rows['h'] or 0) & (1 << 64) - 1:016x}"
+
+
 def assay_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "assay_results")
 

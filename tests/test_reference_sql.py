@@ -56,7 +56,7 @@ JOBS = {
     "holdout_limits_classification": jobs.holdout_limits_classification,
     "control_limit_drift": jobs.control_limit_drift,
     "keyed_overrides": jobs.keyed_overrides,
-    "apply_result_corrections": jobs.apply_result_corrections,
+    "apply_result_corrections": publish.apply_result_corrections,
     "corrected_analysis": jobs.corrected_analysis,
     "sampling_plan": jobs.sampling_plan,
     "export_missing_columns": jobs.export_missing_columns,
@@ -101,7 +101,7 @@ def test_sql_reports_match_dataframe_reports(spark, sf_small):
     from qcspark.plans.analysis import reliable_checkpoint
     from qcspark.sources import storage
 
-    out = publish.output_dir_for(spark, sf_small, "qc-run")
+    out = publish.published_dir(spark, sf_small)
     publish.sql_report_views(spark, sf_small)
     analysed = storage.read_published(spark, out, "analysed_results")
     batches = storage.read_published(spark, out, "batch_summary")

@@ -3,12 +3,14 @@ empty fields, infinite and very large results.  All rows are made up."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from qcspark import run
 from qcspark.config import REQUIRED_COLUMNS
 from qcspark.operators import corrections, synth
-from qcspark.plans import publish
+from qcspark.operators.classify import analysed_results
+from qcspark.plans import jobs, publish
 from qcspark.plans.analysis import analyse
 from qcspark.sources import lab_exports, storage
 from qcspark.sources.tables import PRODUCTS_SCHEMA, RESULT_CORRECTIONS_SCHEMA
@@ -84,3 +86,36 @@ def test_export_follows_a_changed_input(spark, tmp_path):
         delivered = results(spark, range(98, 98 + n)).withColumns({c: F.lit("x") for c in ("remark", "source_file")})
         delivered.withColumn("loaded_at", F.col("test_date")).write.mode("overwrite").parquet(f"{base}/assay_results.parquet")
         assert publish.filtered_export(spark, base).first().exported_rows == n
+
+
+def test_second_limits_row_of_a_product_is_an_error(spark):
+    a = analyse(results(spark, [99, 100, 101]))
+    assert analysed_results(a.accepted, a.limits).count() == 3
+    with pytest.raises(Exception, match="more than one row of control limits for product p"):
+        analysed_results(a.accepted, a.limits.union(a.limits)).collect()
+
+
+def made_up_delivery(spark, tmp_path, values):
+    delivered = results(spark, values).withColumns({
+        "remark": F.lit(None).cast("string"), "source_file": F.lit("f"), "loaded_at": F.lit(DAY).cast("timestamp_ntz"),
+    })
+    delivered.write.mode("overwrite").parquet(str(tmp_path / "assay_results.parquet"))
+    return str(tmp_path)
+
+
+def test_corrections_are_merged_into_the_published_table_once(spark, tmp_path):
+    base = made_up_delivery(spark, tmp_path, [99, 100, 101])
+    rows = [(1, "s0", 120.0, "r", "b", DAY), (2, "unknown", 1.0, "r", "b", DAY)]
+    spark.createDataFrame(rows, RESULT_CORRECTIONS_SCHEMA).write.parquet(f"{base}/result_corrections.parquet")
+    for _ in range(2):
+        got = {r.sample_id: (r.assay_result_pct, r.qc_status, r.original_result_pct, r.correction_id)
+               for r in publish.apply_result_corrections(spark, base).collect()}
+        assert got == {"s0": (120.0, "OOS", 99.0, 1), "s1": (100.0, "PASS", 100.0, None), "s2": (101.0, "PASS", 101.0, None)}
+
+
+def test_reports_share_accepted_results_until_the_input_changes(spark, tmp_path):
+    base = made_up_delivery(spark, tmp_path, [99, 100, 101])
+    first = jobs.analysed_results(spark, base)
+    assert set(jobs.status_counts(spark, base).inputFiles()) == set(first.inputFiles())
+    made_up_delivery(spark, tmp_path, [99, 100, 101, 120])
+    assert jobs.run_totals(spark, base).first().result_count == 4
