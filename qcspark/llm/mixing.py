@@ -4,7 +4,8 @@ No document belongs to one domain alone: a classifier fitted on a labelled
 table gives its probability of each domain.  Each document then gets a rate,
 the expected number of times that it enters the mixture.  The rates are the
 nonnegative solution, nearest to one, of the least-squares problem that the
-expected tokens of each domain meet its target.
+expected tokens of each domain meet its target.  A target of zero bars a
+domain: documents that most likely belong to it get rate zero.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ TOLERANCE = 1e-4
 
 # Shares of the mixture for a corpus with labels of quality and toxicity.
 TARGETS = {"clean": 0.98, "low_quality": 0.01, "toxic": 0.01}
+# The same domains for a corpus that must hold clean text alone.
+CLEAN_ONLY = {"clean": 1.0, "low_quality": 0.0, "toxic": 0.0}
 
 
 @dataclass(frozen=True)
@@ -157,10 +160,23 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     return docs.select("text").mapInArrow(run, "n_tokens long, posteriors array<double>")
 
 
+def allowed_shares(posteriors: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Posteriors given that a document is of a domain with a target above
+    zero; all zero if a barred domain is likelier than each of those."""
+    wanted = targets > 0
+    if wanted.all():
+        return posteriors
+    shares = np.where(wanted, posteriors, 0.0)
+    barred = np.where(wanted, 0.0, posteriors).max(axis=1) > shares.max(axis=1)
+    shares[barred] = 0
+    return shares / np.where(barred, 1.0, shares.sum(axis=1))[:, None]
+
+
 def rates(posteriors: np.ndarray, steps: list[np.ndarray], max_rate: float) -> np.ndarray:
     """Rate of each document after the given gradient steps from rate one,
-    each projected to the range from 0 to max_rate."""
-    out = np.ones(len(posteriors))
+    each projected to the range from 0 to max_rate.  Documents of barred
+    domains, whose posteriors are all zero, have rate zero."""
+    out = posteriors.any(axis=1).astype(float)
     for step in steps:
         out = np.clip(out - posteriors @ step, 0, max_rate)
     return out
@@ -187,7 +203,7 @@ def fit_rates(scored: DataFrame, targets: np.ndarray, max_rate: float = float("i
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(k + k * k)
             for batch in batches:
-                p = _matrix(batch.column("posteriors"), k)
+                p = allowed_shares(_matrix(batch.column("posteriors"), k), targets)
                 n = batch.column("n_tokens").to_numpy(zero_copy_only=False).astype(float)
                 total[:k] += (n * rates(p, steps, max_rate)) @ p
                 total[k:] += ((p * n[:, None]).T @ p).ravel()
@@ -222,6 +238,7 @@ class Mixture:
     """A fitted mixture: gives every text its posteriors and its rate."""
 
     model: DomainModel
+    targets: np.ndarray
     steps: list[np.ndarray]
     max_rate: float
 
@@ -230,11 +247,12 @@ def fit_mixture(docs: DataFrame, labels: DataFrame, targets: dict[str, float], m
     """Fit the domain classifier and the rates over all documents.
 
     labels: doc_id and label, the domain of some documents; targets: the share
-    of each domain in the mixture's tokens."""
+    of each domain in the mixture's tokens, zero for domains to leave out."""
     names = sorted(targets)
     model = fit_domains(docs, labels, names)
     scored = reliable_checkpoint(docs.sparkSession)(domain_posteriors(docs, model))
-    return Mixture(model, fit_rates(scored, np.array([targets[n] for n in names]), max_rate), max_rate)
+    shares = np.array([targets[n] for n in names])
+    return Mixture(model, shares, fit_rates(scored, shares, max_rate), max_rate)
 
 
 def with_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -253,7 +271,7 @@ def with_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
             for first, last, data, offsets in text_slices(batch.column("text")):
                 x, n_words = features(mixture.model.words, data, offsets)
                 p = mixture.model.posteriors(x)
-                own = rates(p, mixture.steps, mixture.max_rate)
+                own = rates(allowed_shares(p, mixture.targets), mixture.steps, mixture.max_rate)
                 columns = [c.slice(first, last - first) for c in batch.columns]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(n_words), rows(p), pa.array(own)],
                                                  [*batch.schema.names, "n_tokens", "posteriors", "rate"])

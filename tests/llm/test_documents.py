@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from qcspark.llm import chunks, languages, mixing, near_copies, quality
 
 
@@ -120,3 +121,13 @@ def test_mixture_meets_its_targets(table, judged, odd_rows):
     odd = table(odd_rows)
     got = mixing.with_rates(odd, mixing.fit_mixture(odd, domains.where("false"), targets, max_rate=1.0)).collect()
     assert len(got) == len(odd_rows) and all(0 <= r.rate <= 1 for r in got)
+
+
+def test_pipeline_drops_toxic_text_and_keeps_clean_text(table, prose, spark, tmp_path):
+    # Made-up words mark the toxic texts: one in two hundred, then one in four.
+    for every in (200, 4):
+        rows = [(k, prose(k, 60) + (" vile slur hate" * 8 if k % every == 0 else "")) for k in range(2000)]
+        labels = spark.createDataFrame([(k, 1, int(k % every == 0)) for k in range(2000)], "doc_id long, quality int, toxic int")
+        labels.write.parquet(f"{tmp_path}/{every}/labels.parquet")
+        kept = corpus_pipeline.mix_domains(spark, table(rows), f"{tmp_path}/{every}").select("doc_id").collect()
+        assert sorted(r.doc_id for r in kept) == [k for k in range(2000) if k % every]
