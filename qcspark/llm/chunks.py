@@ -1,9 +1,11 @@
-"""Removal of passages that repeat across documents, by content-defined chunks.
-
-A gear hash rolls over the bytes of a text and a chunk ends wherever it takes
-a certain value.  Borders depend on the last few bytes alone, so text inserted
-before a passage does not shift the chunks within it.  Chunks with equal
-digests are copies; the document with the smallest id keeps the passage.
+"""Removal of passages that repeat across documents, exact to the word.
+
+A passage repeats when a window of MIN_WORDS words, or several that overlap,
+also stand in a document with a smaller id.  Each window has an anchor: the
+smallest hash of the word runs of half its length in it.  Equal windows have
+equal anchors and neighbours mostly share theirs, so there are few of them.
+Anchors that several documents hold tell where repeats can lie, and only the
+windows there are compared across documents.
 """
 
 from __future__ import annotations
@@ -16,105 +18,112 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from qcspark.llm.flat import span_hashes, text_slices, word_spans
+from qcspark.llm.flat import span_hashes, text_slices, word_hashes, word_spans
 from qcspark.plans.analysis import reliable_checkpoint
 
-GEAR_BYTES = 16  # bytes that a border depends on
-CHUNK_BITS = 5  # a chunk has 32 bytes on average
-MIN_CHUNK_BYTES = 12  # shorter ones are common by chance and follow their neighbours
 MIN_WORDS = 50  # of a passage
-MIN_WHOLE = 20  # words of a passage that must lie in whole repeated chunks
-
-_RANDOM_BYTES = np.random.Generator(np.random.PCG64(17)).integers(1, 1 << 63, 256, dtype=np.uint64)
-_GEAR = np.random.Generator(np.random.PCG64(16)).integers(0, 1 << 32, 256, dtype=np.uint32)
-
-
-def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Offset after the last byte of each chunk; every text ends one."""
-    rolled = _GEAR[data]
-    width = 1
-    while width < GEAR_BYTES:  # the hash of 2w bytes from two hashes of w bytes
-        rolled[width:] += rolled[:-width].copy() << np.uint32(width)
-        width *= 2
-    # Bits from the window's width on have been moved by all of its bytes.
-    cut = (rolled >> np.uint32(GEAR_BYTES - 1)) & np.uint32((1 << CHUNK_BITS) - 1) == 0
-    ends = np.zeros(len(data) + 1, dtype=bool)
-    ends[1:] = cut
-    # The first bytes of a text would see the text before it.
-    sizes = np.minimum(np.diff(offsets), GEAR_BYTES - 1)
-    early = np.repeat(offsets[:-1] - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
-    ends[early + 1] = False
-    ends[offsets] = True
-    ends[0] = False
-    return np.flatnonzero(ends)
-
-
-def chunk_digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and digest of every chunk of a slice of texts."""
-    ends = chunk_ends(data, offsets)
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
-    return starts, ends, span_hashes(_RANDOM_BYTES[data], starts, ends).view(np.int64)
-
-
-def repeated_stretches(repeated: np.ndarray, starts: np.ndarray, ends: np.ndarray, word_starts: np.ndarray,
-                       word_ends: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """Spans (start, end) of whole words in runs of repeated chunks.
-
-    repeated: 1 for repeated chunks, 0 for others, -1 for short ones, which
-    belong to a run if they lie inside it.  A passage also reaches into the
-    chunks around its run, which it shares with other text.  So a run counts
-    when it has MIN_WHOLE words and, with those two chunks, min_words."""
-    known = np.flatnonzero(repeated >= 0)
-    flags = np.concatenate([[0], repeated[known], [0]])
-    first = np.flatnonzero((flags[1:-1] == 1) & (flags[:-2] == 0))
-    last = np.flatnonzero((flags[1:-1] == 1) & (flags[2:] == 0))
-
-    def words(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.searchsorted(word_starts, low), np.searchsorted(word_ends, high, side="right")
-
-    a, b = words(starts[known[first]], ends[known[last]])
-    borders = np.concatenate([[0], known, [len(starts) - 1]])
-    wide_a, wide_b = words(starts[borders[first]], ends[borders[last + 2]])
-    found = (b - a >= min(MIN_WHOLE, min_words)) & (wide_b - wide_a >= min_words)
-    return [(int(word_starts[i]), int(word_ends[j - 1])) for i, j in zip(a[found], b[found], strict=True)]
-
-
-def chunk_table(docs: DataFrame) -> DataFrame:
-    """doc_id and digest of every chunk that is not short."""
+
+
+def word_windows(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of min_words words within one text of a slice: number of
+    its text, place of its first word, anchor and digest."""
+    starts, ends, first = word_spans(data, offsets)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = np.flatnonzero(text[:max(len(text) - min_words + 1, 0)] == text[min_words - 1:])
+    if not len(place):
+        return place, place, place, place
+    words = word_hashes(data, starts, ends, lower=False)
+    half = (min_words + 1) // 2
+    at = np.arange(len(words) - half + 1)
+    low = span_hashes(words, at, at + half)
+    width, runs = 1, min_words - half + 1
+    while width < runs:  # the minimum of more and more neighbouring runs
+        step = min(width, runs - width)
+        low = np.minimum(low[:-step], low[step:])
+        width += step
+    return text[place], place, low[place].view(np.int64), span_hashes(words, place, place + min_words).view(np.int64)
+
+
+def distinct_digests(text: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each digest once for each text."""
+    for ordered in (False, True):  # neighbours first, which leaves little to sort
+        if ordered:
+            order = np.lexsort((digests, text))
+            text, digests = text[order], digests[order]
+        new = np.ones(len(text), dtype=bool)
+        new[1:] = (text[1:] != text[:-1]) | (digests[1:] != digests[:-1])
+        text, digests = text[new], digests[new]
+    return text, digests
+
+
+def anchor_table(docs: DataFrame, min_words: int) -> DataFrame:
+    """doc_id and digest of the anchors of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
             for first, _, data, offsets in text_slices(batch.column("text")):
-                starts, ends, digests = chunk_digests(data, offsets)
-                long = np.flatnonzero(ends - starts >= MIN_CHUNK_BYTES)
-                text = np.searchsorted(offsets, starts[long], side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first + text]), pa.array(digests[long])], ["doc_id", "digest"]
-                )
+                text, _, anchors, _ = word_windows(data, offsets, min_words)
+                text, anchors = distinct_digests(text, anchors)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[first + text]), pa.array(anchors)], ["doc_id", "digest"])
 
     return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "doc_id long, digest long")
 
 
+def window_table(docs: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame:
+    """doc_id and digest of the windows whose anchor is listed for their
+    document.  anchors: doc_id and digests."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
+            listed = batch.column("digests")
+            for first, last, data, offsets in text_slices(batch.column("text")):
+                text, _, own, digests = word_windows(data, offsets, min_words)
+                borders = np.searchsorted(text, np.arange(last - first + 1))
+                near = np.zeros(len(text), dtype=bool)
+                for k, (a, b) in enumerate(zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True)):
+                    near[a:b] = np.isin(own[a:b], listed[first + k].values.to_numpy())
+                text, digests = distinct_digests(text[near], digests[near])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[first + text]), pa.array(digests)], ["doc_id", "digest"])
+
+    return docs.select("doc_id", "text").join(anchors, "doc_id").mapInArrow(run, "doc_id long, digest long")
+
+
+def repeated_spans(places: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Spans (first word, word after the last) that windows at the given
+    ascending places cover."""
+    if not len(places):
+        return []
+    gap = np.flatnonzero(np.diff(places) > min_words)
+    firsts, lasts = places[np.r_[0, gap + 1]], places[np.r_[gap, len(places) - 1]]
+    return list(zip(firsts.tolist(), (lasts + min_words).tolist(), strict=True))
+
+
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All columns of docs, with repeated passages cut from text, and
     removed_words, the number of words cut.
 
-    A passage stays in the document with the smallest doc_id that holds it, and
-    each cut leaves one space.  Every row is returned, also when nothing is
+    A passage has at least min_words words, equal but for the white space
+    between them, and is cut from its first to its last word.  It stays in the
+    document with the smallest doc_id that holds it, and each cut leaves one
+    space.  Every row is returned, also when nothing is
     left of its text.  Null and empty texts stay as they are, rows with a null
     doc_id are neither cut nor count as a copy, and rows that repeat a doc_id
     are one document.  n_chars, where present, follows the new text; a column
     removed_words is replaced."""
     materialize = reliable_checkpoint(docs.sparkSession)
     docs = docs.drop("removed_words")
-    table = chunk_table(docs)
-    shared = table.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+    anchors = materialize(anchor_table(docs, min_words))
+    shared = materialize(anchors.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+                         .where("keeper < last").select("digest"))
+    anchors = materialize(anchors.join(shared, "digest").groupBy("doc_id").agg(F.collect_set("digest").alias("digests")))
+    windows = materialize(window_table(docs, anchors, min_words))
+    shared = windows.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
     shared = materialize(shared.where("keeper < last").select("digest", "keeper"))
-    hits = table.join(shared, "digest").where("doc_id > keeper").groupBy("doc_id").agg(
+    hits = materialize(windows.join(shared, "digest").where("doc_id > keeper").groupBy("doc_id").agg(
         F.collect_set("digest").alias("repeated_digests")
-    )
-    hits = materialize(hits)
+    ))
     fields = docs.schema.fields
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,15 +134,14 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             for row in np.flatnonzero(hit.is_valid().to_numpy(zero_copy_only=False)).tolist():
                 raw = (texts[row].as_py() or "").encode("utf-8")
                 data, offsets = np.frombuffer(raw, np.uint8), np.array([0, len(raw)])
-                starts, ends, digests = chunk_digests(data, offsets)
-                repeated = np.isin(digests, hit[row].values.to_numpy()).astype(np.int8)
-                repeated[ends - starts < MIN_CHUNK_BYTES] = -1
-                word_starts, word_ends, _ = word_spans(data, offsets)
+                _, places, _, digests = word_windows(data, offsets, min_words)
+                places = places[np.isin(digests, hit[row].values.to_numpy())]
+                starts, ends, _ = word_spans(data, offsets)
                 parts, at = [], 0
-                for a, b in repeated_stretches(repeated, starts, ends, word_starts, word_ends, min_words):
-                    parts.append(raw[at:a].rstrip(b" "))
-                    cut[row] += np.searchsorted(word_ends, b, side="right") - np.searchsorted(word_starts, a)
-                    at = b
+                for a, b in repeated_spans(places, min_words):
+                    parts.append(raw[at:starts[a]].rstrip(b" "))
+                    cut[row] += b - a
+                    at = ends[b - 1]
                 if parts:
                     parts.append(raw[at:].lstrip(b" "))
                     changed[row] = b" ".join(p for p in parts if p).decode("utf-8")

@@ -57,6 +57,21 @@ def test_repeated_passage_stays_in_the_first_document_only(table, prose):
         assert " ".join(passage.split()[20:70]) not in got[k].text
 
 
+def test_repeated_passages_are_cut_to_the_word(table, prose):
+    rows = []
+    for k in range(300):  # passages of 42 to 61 words, two documents for each
+        own, passage = 42 + k % 20, prose(1000 + k, 42 + k % 20)
+        rows += [(k, f"{prose(2000 + k, 30)} a{k} {passage} b{k} {prose(3000 + k, 30)}"),
+                 (1000 + k, f"c{k} d{k} {passage} e{k} f{k}" if own % 2 else f"c{k} d{k}  {passage}\ne{k} f{k}")]
+    rows += [(5000, "again " * 70 + "end"), (5001, "start " + "again " * 60)]
+    got = {r.doc_id: r for r in chunks.remove_repeats(table(rows)).collect()}
+    for k in range(300):
+        own = 42 + k % 20
+        assert got[k].removed_words == 0 and got[1000 + k].removed_words == (own if own >= 50 else 0)
+        assert own < 50 or got[1000 + k].text.split() == [f"c{k}", f"d{k}", f"e{k}", f"f{k}"]
+    assert got[5001].text == "start" and got[5001].removed_words == 60
+
+
 def test_chunks_of_odd_rows_stay(table, odd_rows):
     got = chunks.remove_repeats(table(odd_rows)).collect()
     assert sorted((str(r.doc_id), r.text) for r in got if r.text) == sorted((str(i), t) for i, t in odd_rows if t)
