@@ -5,43 +5,53 @@ one opinion, its parent and children give others, and sum-product weighs them
 all.  The model is fitted on pages whose own markup tells which part is the
 article.  Some are changed first, so that the model also reads other kinds of
 pages: the names of the article are hidden, furniture stands within the
-article, or paragraphs stand within furniture, as reader comments do.
+article, or paragraphs stand within furniture, as reader comments do.  Where
+too few pages have such markup, made-up example pages are added.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qcspark.llm.example_pages import LABEL, example_pages
 from qcspark.llm.page_tree import ARTICLE_TAGS, PageTree, inside
 from qcspark.llm.tree_model import TreeModel, fit, sum_product
 
 MAX_TRAINING_PAGES = 600
+MIN_LABELLED_PAGES = 20  # with fewer, example pages are added
+EXAMPLE_PAGES = 400
 PAGES_AT_ONCE = 256
 FURNITURE, ARTICLE, PARAGRAPH, LIST, INSIDE = 1, 2, 5, 6, 17  # columns of the features
 
 
-def markup_labels(tree: PageTree, features: np.ndarray) -> np.ndarray | None:
+def markup_labels(tree: PageTree, features: np.ndarray, example: bool = False) -> np.ndarray | None:
     """1 for blocks in an article element but not in furniture; None if the
-    page has no such element."""
+    page has no such element.  Example pages name theirs by its class."""
     labels = np.zeros(len(tree.tags), dtype=np.int64)
     for k, tag in enumerate(tree.tags):
-        inside = tag in ARTICLE_TAGS or (k > 0 and labels[tree.parent[k]] == 1)
+        begins = LABEL in tree.names[k] if example else tag in ARTICLE_TAGS
+        inside = begins or (k > 0 and labels[tree.parent[k]] == 1)
         labels[k] = inside and not features[k, FURNITURE]
     return labels if labels.any() else None
 
 
 def fit_pages(pages: list[str]) -> TreeModel:
-    """Fit on the pages with article markup among a bounded list of pages."""
+    """Fit on the pages with article markup among a bounded list of pages, and
+    on example pages if these are few."""
     all_features, parents, all_labels, n = [], [], [], 0
-    for number, html in enumerate(pages):
+    for number, html in enumerate(chain(pages, example_pages(EXAMPLE_PAGES))):
+        example = number >= len(pages)
+        if number == len(pages) and len(all_labels) >= MIN_LABELLED_PAGES:
+            break
         tree = PageTree(html)
         features = tree.features()
-        labels = markup_labels(tree, features)
+        labels = markup_labels(tree, features, example)
         if labels is None:
             continue
         parent, place = np.array(tree.parent), np.arange(len(labels))
@@ -62,8 +72,6 @@ def fit_pages(pages: list[str]) -> TreeModel:
         parents.append(np.where(parent >= 0, parent + n, -1))
         all_labels.append(labels)
         n += len(labels)
-    if not n:
-        raise ValueError("no page with an article or main element to learn from")
     return fit(np.concatenate(all_features), np.concatenate(parents), np.concatenate(all_labels))
 
 
@@ -110,8 +118,4 @@ def page_sample(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> list[s
 def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = spark.read.parquet(f"{base_dir}/pages.parquet")
-    sample = page_sample(pages)
-    if not sample:
-        texts = F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars")
-        return pages.select("page_id", "url", *texts)
-    return extract_main_text(pages, fit_pages(sample))
+    return extract_main_text(pages, fit_pages(page_sample(pages)))

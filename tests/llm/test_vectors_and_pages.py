@@ -87,3 +87,12 @@ def test_main_text_of_known_and_odd_pages(spark):
     got = {r.page_id: r.text for r in main_text.extract_main_text(pages, model).collect()}
     article = "Title {0} First words of text {0} & more. Second part, also text {0}."
     assert got == {1: article.format(7), 2: article.format(1), 3: "", 4: "", 5: article.format(7)}
+
+
+@pytest.mark.parametrize("tag", ["div id=content", "div"])
+def test_main_text_without_article_markup(spark, tmp_path, tag):
+    html = [PAGE.format(k).replace("<article>", f"<{tag}>").replace("</article>", "</div>") for k in range(30)]
+    rows = [(k, "u", h) for k, h in enumerate(html)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: r.text for r in main_text.main_texts(spark, str(tmp_path)).collect()}
+    assert got == {k: f"Title {k} First words of text {k} & more. Second part, also text {k}." for k in range(30)}
