@@ -157,8 +157,9 @@ def label_words(model: LanguageModel, data: np.ndarray, offsets: np.ndarray,
     letters = np.add.reduceat(letter.astype(np.int64), starts)
     script = np.maximum.reduceat(scripts, starts)
     scores[~model.allowed[script] & (script > 0)[:, None]] -= 100
-    # One language is the best path of a text if no span gains more than the
-    # penalty by another one.  The largest gain of a span is the largest rise
+    # One language is the best path of a text if no span gains more than half
+    # the penalty by another one: a path with n switches has at most n + 1 such
+    # spans, which then gain no more than n penalties.  The largest gain of a span is the largest rise
     # of the running sum; each text starts below all earlier sums.
     totals = segment_sums(scores, first)
     main = totals.argmax(axis=1)
@@ -171,7 +172,7 @@ def label_words(model: LanguageModel, data: np.ndarray, offsets: np.ndarray,
         begins_at = ends_at - gain
         drop = text * (2 * np.abs(ends_at).max() + 1)
         rise = (ends_at - drop) - np.minimum.accumulate(begins_at - drop)
-        mixed[text[rise > penalty]] = True
+        mixed[text[rise > penalty / 2]] = True
     path = main[text]
     for d in np.flatnonzero(mixed):
         path[first[d]:first[d + 1]] = best_path(scores[first[d]:first[d + 1]], penalty)

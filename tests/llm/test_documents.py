@@ -125,6 +125,15 @@ def test_best_path_equals_brute_force():
         assert np.isclose(scores[np.arange(6), own].sum() - 1.5 * (np.diff(own) != 0).sum(), value.max())
 
 
+def test_two_spans_that_only_together_outweigh_one_switch():
+    data, offsets = np.frombuffer(b"abcdef uvwxyz", np.uint8), np.array([0, 13])
+    buckets, _ = languages.letter_trigrams(data, offsets)
+    scores = np.zeros((languages.BUCKETS, 3), np.float32)
+    scores[buckets[3]], scores[buckets[10]] = [14, -50, 0], [-50, 14, 0]
+    model = languages.LanguageModel(["a", "b", "c"], scores, np.ones((languages.N_SCRIPTS, 3), bool))
+    assert languages.label_words(model, data, offsets, 15)[0].tolist() == [0, 1]
+
+
 def test_mixture_meets_its_targets(table, judged, odd_rows):
     rows, labels = judged
     docs = table(rows)
