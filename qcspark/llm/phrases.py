@@ -6,10 +6,12 @@ which both phrases that it holds, without its last and without its first word,
 have reached the least count, and it is counted for one full cycle.  So
 lengths interleave, and most phrases need no pass of their own.
 
-Which phrases have reached the least count is sent to the tasks as a bit table
-of fixed size.  Two phrases may share a bit; then a phrase is counted that
-cannot be frequent, which changes no result.  Bits are only ever added, so the
-table of a full cycle ago tells which phrases have been counted completely.
+While counting, a phrase is a 64-bit key.  Which phrases have reached the least
+count is sent to the tasks as bit tables of fixed size, one for each length.
+Bits are only ever added, so the tables of a full cycle ago tell which phrases
+have been counted completely.  Phrases that share a key or a bit can only make
+more phrases be counted.  A last pass counts the phrases that are left by their
+text, so the results are exact.
 """
 
 from __future__ import annotations
@@ -20,8 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ from qcspark.session import checkpoint_dir
 SHARDS = 4
 MIN_COUNT = 100
 MAX_WORDS = 5
-BIT_TABLE = 1 << 25  # bits that say which phrases have reached the least count
+BIT_TABLE = 1 << 22  # bits that say which phrases of one length have reached the least count
+LENGTH_BITS = 3  # of a key, for its number of words
+KEYS_AT_ONCE = 4_000_000
 BITMAP_BITS = 1 << 15  # of one bitmap of Spark's bitmap functions
 TOP = 2000
 SALTS = 64
@@ -89,83 +92,107 @@ def write_shards(docs: DataFrame, shards: int) -> DataFrame:
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 
-def language_key(lang: str) -> np.uint64:
-    return np.uint64(zlib.crc32(lang.encode()) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
+def word_places(text: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of a normal text, start and end of its words and the number of the
+    piece that each word is in."""
+    data = np.frombuffer(text.as_buffer(), np.uint8)
+    starts, ends, _ = word_spans(data, np.array([0, len(data)]), IS_GAP)
+    return data, starts, ends, np.cumsum(data == PIECE_END)[starts]
+
+
+def phrase_keys(lang: str, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lengths: list[int]) -> dict[int, np.ndarray]:
+    """For each length, the key of the phrase that starts at each word."""
+    salt = np.uint64(zlib.crc32(lang.encode()) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
+    n = len(starts)
+    lengths = [k for k in lengths if k <= n]
+    keys = span_hashes(_HASH_VALUES[data], np.concatenate([starts[:n - k + 1] for k in lengths]), np.concatenate([ends[k - 1:] for k in lengths]))
+    parts = np.split((keys ^ salt) << np.uint64(LENGTH_BITS), np.cumsum([n - k + 1 for k in lengths])[:-1])
+    return {k: own | np.uint64(k) for k, own in zip(lengths, parts, strict=True)}
 
 
 def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether the bit of each key is set."""
-    slots = keys & np.uint64(8 * len(bits) - 1)
+    slots = keys >> np.uint64(LENGTH_BITS) & np.uint64(8 * len(bits) - 1)
     return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_shard(texts: DataFrame, reached: np.ndarray, complete: np.ndarray, words: bool, max_words: int) -> DataFrame:
-    """entry (language, tab, phrase) and n of the phrases to count in these
-    texts, several rows for each.
+def count_shard(texts: DataFrame, reached: Broadcast, complete: Broadcast, lengths: list[int]) -> DataFrame:
+    """key and n of the phrases to count in these texts, several rows for each.
 
     reached: bits of the phrases that have the least count; complete: the same
-    a full cycle ago; words: whether single words are counted too."""
-    sent = texts.sparkSession.sparkContext.broadcast((reached, complete))
+    a full cycle ago; lengths: numbers of words of the phrases to count."""
+
+    def found(lang: str, text: pa.Scalar) -> Iterator[np.ndarray]:
+        data, starts, ends, piece = word_places(text)
+        if not len(starts):
+            return
+        keys = phrase_keys(lang, data, starts, ends, sorted({*lengths, *(k - 1 for k in lengths if k > 1)}))
+        for k in lengths:
+            if k == 1:
+                yield keys[k]
+            elif k in keys:
+                now, before = marked(reached.value[k - 1], keys[k - 1]), marked(complete.value[k - 1], keys[k - 1])
+                yield keys[k][now[:-1] & now[1:] & ~(before[:-1] & before[1:]) & (piece[k - 1:] == piece[:len(piece) - k + 1])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached, complete = sent.value
+        waiting, size = [], 0
+
+        def counted() -> pa.RecordBatch:
+            keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                starts, ends, _ = word_spans(data, np.array([0, len(data)]), IS_GAP)
-                n = len(starts)
-                if not n:
-                    continue
-                piece = np.cumsum(data == PIECE_END)[starts]
-                lengths = [k for k in range(1, max_words + 1) if k <= n]
-                keys = span_hashes(_HASH_VALUES[data], np.concatenate([starts[:n - k + 1] for k in lengths]),
-                                   np.concatenate([ends[k - 1:] for k in lengths])) ^ language_key(lang)
-                keys = np.split(keys, np.cumsum([n - k + 1 for k in lengths])[:-1])
-                chosen = [np.arange(n if words else 0)]
-                for k in lengths[1:]:
-                    now, before = marked(reached, keys[k - 2]), marked(complete, keys[k - 2])
-                    chosen.append(np.flatnonzero(now[:-1] & now[1:] & ~(before[:-1] & before[1:]) & (piece[k - 1:] == piece[:n - k + 1])))
-                found, at, counts = np.unique(np.concatenate([own[c] for own, c in zip(keys, chosen, strict=True)]),
-                                              return_index=True, return_counts=True)
-                if not len(found):
-                    continue
-                first = starts[np.concatenate(chosen)[at]]
-                last = np.concatenate([ends[c + k - 1] for k, c in zip(lengths, chosen, strict=True)])[at]
-                ends_at = np.r_[0, np.cumsum(last - first)]
-                phrases = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(ends_at), pa.py_buffer(gather(data, first, last - first)))
-                entries = pc.binary_join_element_wise(pa.scalar(lang, pa.large_string()), phrases, pa.scalar("\t", pa.large_string()))
-                yield pa.RecordBatch.from_arrays([entries.cast(pa.string()), pa.array(counts)], ["entry", "n"])
-
-    return texts.select("lang", "text").mapInArrow(run, "entry string, n long")
-
-
-def phrase_of(entry: str):
-    return F.substring_index(entry, "\t", -1)
-
-
-def language_of(entry: str):
-    return F.left(F.col(entry), F.length(entry) - F.length(phrase_of(entry)) - 1)
-
-
-def bits_of(entries: DataFrame, size: int) -> np.ndarray:
-    """Bit table in which the bits of these entries are set."""
+                for keys in found(lang, text):
+                    waiting.append(keys)
+                    size += len(keys)
+                if size > KEYS_AT_ONCE:
+                    yield counted()
+                    waiting, size = [], 0
+        yield counted()
+
+    return texts.select("lang", "text").mapInArrow(run, "key long, n long")
+
+
+def bits_of(keys: DataFrame, lengths: int, size: int) -> np.ndarray:
+    """Bit tables for phrases of 0 to lengths words in which the bits of these
+    keys are set."""
+    slot = F.shiftrightunsigned("key", LENGTH_BITS).bitwiseAND(F.lit(size - 1)) + 1
+    maps = keys.select(F.col("key").bitwiseAND(F.lit((1 << LENGTH_BITS) - 1)).alias("words"), slot.alias("slot"))
+    maps = maps.groupBy("words", F.bitmap_bucket_number("slot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
+    )
+    table = np.zeros((lengths + 1, size // BITMAP_BITS, BITMAP_BITS // 8), dtype=np.uint8)
+    for row in maps.collect():  # at most size / BITMAP_BITS rows for each length
+        table[row.words, row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    return table.reshape(lengths + 1, -1)
+
+
+def count_texts(texts: DataFrame, reached: Broadcast, max_words: int) -> DataFrame:
+    """lang, phrase, words and n of the phrases that have reached the least
+    count, and of each text's words together (phrase null), several rows for
+    each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = batch.column("lang").dictionary_encode()
-            salts = np.array([language_key(x) for x in langs.dictionary.to_pylist()], dtype=np.uint64)
-            for first, last, data, offsets in text_slices(batch.column("phrase")):
-                keys = span_hashes(_HASH_VALUES[data], offsets[:-1], offsets[1:]) ^ salts[langs.indices.to_numpy()[first:last]]
-                yield pa.RecordBatch.from_arrays([pa.array((keys & np.uint64(size - 1)).astype(np.int64) + 1)], ["slot"])
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
+                data, starts, ends, piece = word_places(text)
+                columns = [(pa.nulls(1, pa.string()), 0, np.array([len(starts)]))]
+                keys = phrase_keys(lang, data, starts, ends, list(range(1, max_words + 1))) if len(starts) else {}
+                for k, own in keys.items():
+                    at = np.flatnonzero(marked(reached.value[k], own) & (piece[k - 1:] == piece[:len(own)]))
+                    _, one, counts = np.unique(own[at], return_index=True, return_counts=True)
+                    first, last = starts[at[one]], ends[at[one] + k - 1]
+                    offsets = np.r_[0, np.cumsum(last - first)].astype(np.int32)
+                    phrases = pa.StringArray.from_buffers(len(one), pa.py_buffer(offsets), pa.py_buffer(gather(data, first, last - first)))
+                    columns.append((phrases, k, counts))
+                for phrases, k, counts in columns:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(counts), pa.string()), phrases, pa.array(np.full(len(counts), k, np.int32)), pa.array(counts, pa.int64())],
+                        ["lang", "phrase", "words", "n"],
+                    )
 
-    slots = entries.select(language_of("entry").alias("lang"), phrase_of("entry").alias("phrase")).mapInArrow(run, "slot long")
-    maps = slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
-    )
-    table = np.zeros((size // BITMAP_BITS, BITMAP_BITS // 8), dtype=np.uint8)
-    for row in maps.collect():  # at most size / BITMAP_BITS rows
-        table[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
-    return table.ravel()
+    return texts.select("lang", "text").mapInArrow(run, "lang string, phrase string, words int, n long")
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, shards: int = SHARDS,
@@ -180,34 +207,28 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     . , ; : ! ? or line ends.  A null lang is `und`; null and empty texts have
     no words; repeated rows count each time.  bit_table: a power of two from
     32768 bits; a smaller one takes longer and changes no result."""
-    spark = docs.sparkSession
-    materialize = reliable_checkpoint(spark)
+    send = docs.sparkSession.sparkContext.broadcast
+    materialize = reliable_checkpoint(docs.sparkSession)
     texts = write_shards(docs, shards)
-    nothing = np.zeros(bit_table // 8, dtype=np.uint8)
-    reached = [nothing] * (shards + 1)  # after the steps -shards - 1 to -1
-    counted = []
+    reached = [send(np.zeros((max_words + 1, bit_table // 8), dtype=np.uint8))] * (shards + 1)  # after each of the last steps
     pending = None  # counts so far of phrases within their cycle
     step = 0
-    while step < shards or (reached[-1] != reached[-1 - shards]).any():
-        found = count_shard(texts.where(F.col("shard") == step % shards), reached[-1], reached[-1 - shards], step < shards, max_words)
-        counted.append(materialize(found.groupBy("entry").agg(F.sum("n").alias("n"))))
-        new = counted[-1].withColumn("since", F.lit(step))
+    while True:
+        changed = (reached[-1].value != reached[0].value).any(axis=1)
+        lengths = [1] * (step < shards) + [k for k in range(2, max_words + 1) if changed[k - 1]]
+        if not lengths:
+            break
+        new = count_shard(texts.where(F.col("shard") == step % shards), reached[-1], reached[0], lengths).withColumn("since", F.lit(step))
         if pending is not None:
             new = pending.where(F.col("since") > step - shards).union(new)
-            new = new.groupBy("entry").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
-        new = materialize(new)
-        reached = [*reached[1:], reached[-1] | bits_of(new.where(F.col("n") >= min_count), bit_table)]
+        new = materialize(new.groupBy("key").agg(F.sum("n").alias("n"), F.min("since").alias("since")))
+        more = bits_of(new.where(F.col("n") >= min_count), max_words, bit_table) & ~reached[-1].value
+        reached = [*reached[1:], send(reached[-1].value | more) if more.any() else reached[-1]]
         pending = new.where(F.col("n") < min_count)
         step += 1
-    total = counted[0]
-    for more in counted[1:]:
-        total = total.union(more)
-    frequent = total.groupBy("entry").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
-    phrase = phrase_of("entry")
-    frequent = frequent.select(language_of("entry").alias("lang"), phrase.alias("phrase"),
-                               F.size(F.split(phrase, " ")).alias("words"), "a")
-    sizes = total.where(~F.contains(phrase, F.lit(" "))).groupBy(language_of("entry").alias("lang")).agg(F.sum("n").alias("n"))
-    return materialize(frequent), materialize(sizes)
+    counts = count_texts(texts, reached[-1], max_words).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a"))
+    counts = materialize(counts.where((F.col("a") >= min_count) | F.col("phrase").isNull()))
+    return counts.where("phrase IS NOT NULL"), counts.where("phrase IS NULL").select("lang", F.col("a").alias("n"))
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, absorb_percent: int = 100) -> DataFrame:

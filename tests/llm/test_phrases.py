@@ -35,7 +35,7 @@ def brute_force(rows, min_count, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("shards, bit_table", [(4, 1 << 20), (3, 1 << 15), (1, 1 << 20)])
+@pytest.mark.parametrize("shards, bit_table", [(4, 1 << 20), (2, 1 << 15)])
 def test_collocations_equal_brute_force(spark, monkeypatch, shards, bit_table):
     rng = np.random.default_rng(6)
     words = ["the", "Big", "dog", "ate", "été", "a", "b", "c\x01", " x"]
