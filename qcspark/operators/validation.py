@@ -113,7 +113,15 @@ def conflicting_samples(delivered: DataFrame) -> DataFrame:
 
 def quarantined_results(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG,
                         conflicts: DataFrame | None = None) -> DataFrame:
-    """Every rejected delivered row, unchanged, with its first reason.
+    """Every rejected delivered row, unchanged, with its first reason.  See
+    with_reasons for conflicts."""
+    return with_reasons(delivered, cfg, conflicts).where(F.col("reason").isNotNull())
+
+
+def with_reasons(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG,
+                 conflicts: DataFrame | None = None) -> DataFrame:
+    """Every delivered row with the first reason to reject it, null for rows of
+    accepted samples.
 
     conflicts: the conflicting sample_ids, when already computed.  Read from
     a written table, Spark knows their size and, while they are small,
@@ -126,11 +134,7 @@ def quarantined_results(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG,
         row_rejection_reason(cfg),
         F.when(F.col("_conflict"), F.lit("key_conflict")),
     )
-    return (
-        flagged.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(*delivered.columns, "reason")
-    )
+    return flagged.select(*delivered.columns, reason.alias("reason"))
 
 
 def quarantine_summary(quarantined: DataFrame) -> DataFrame:
@@ -257,40 +261,50 @@ STRICT_CHECKS = (
 )
 
 
+def strict_counts(delivered: DataFrame, cfg: QCConfig) -> DataFrame:
+    """One row with the violations of all checks, in order, from one scan.
+
+    Rows are counted by sample_id and product first, which Spark combines
+    before the shuffle.  A sample's rows are then counted once more by
+    product, so both the repeated keys and the baselines come from them."""
+    invalid = F.col("test_date").isNull()
+    for c in DOUBLE_VALUE_COLUMNS:
+        invalid = invalid | is_missing(c)
+    in_spec = F.col("assay_result_pct").between(F.col("spec_lower_pct"), F.col("spec_upper_pct"))
+    by_key = delivered.groupBy("sample_id", "product").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(invalid).alias("invalid"), F.count_if(spec_order_violation()).alias("order"),
+        F.count_if(replicate_range_violation(cfg)).alias("range"), F.count_if(in_spec).alias("in_spec"),
+    )
+    # Each count goes to its key: a sample once, a product once.
+    sample = F.struct(F.lit("sample").alias("kind"), F.col("sample_id").alias("key"), "n", "invalid", "order", "range", F.lit(0).cast("long").alias("in_spec"))
+    none = [F.lit(0).cast("long").alias(c) for c in ("n", "invalid", "order", "range")]
+    product = F.struct(F.lit("product").alias("kind"), F.col("product").alias("key"), *none, "in_spec")
+    each = by_key.select(F.inline(F.array(sample, product))).groupBy("kind", "key").agg(
+        *[F.sum(c).alias(c) for c in ("n", "invalid", "order", "range", "in_spec")]
+    )
+    known, total = F.col("key").isNotNull(), lambda c: F.coalesce(F.sum(c), F.lit(0))
+    repeated = F.when((F.col("kind") == "sample") & known, F.col("n") - 1).when(F.col("kind") == "sample", F.col("n"))
+    return each.agg(F.array(
+        F.lit(0).cast("long"), F.when(total("n") == 0, 1).otherwise(0).cast("long"), total(repeated), total("invalid"), total("order"), total("range"),
+        F.count_if((F.col("kind") == "product") & known & (F.col("in_spec") == 1)),
+    ).alias("violations"))
+
+
 def strict_checks(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
     """The ordered all-or-nothing validation of delivered results: one row
     per check with its violation count, whether it passed, and whether it
     is the first failure.  All checks are evaluated; nothing is written.
 
     Checks that need a missing column report a null count."""
-    spark = delivered.sparkSession
     missing = missing_required_columns(delivered.columns)
-    rows = [spark.createDataFrame([(1, len(missing))], "check_order int, violations bigint")]
-    if not missing:
-        valid = F.col("test_date").isNull()
-        for c in DOUBLE_VALUE_COLUMNS:
-            valid = valid | is_missing(c)
-        row_level = delivered.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(valid).alias("v4"),
-            F.count_if(spec_order_violation()).alias("v5"),
-            F.count_if(replicate_range_violation(cfg)).alias("v6"),
-        )
-        rows.append(row_level.select(F.lit(2).alias("check_order"), F.when(F.col("n") == 0, 1).otherwise(0).cast("bigint").alias("violations")))
-        for order, name in ((4, "v4"), (5, "v5"), (6, "v6")):
-            rows.append(row_level.select(F.lit(order).alias("check_order"), F.col(name).cast("bigint").alias("violations")))
-        rows.append(unique_key_counts(delivered).select(F.lit(3).alias("check_order"), "violations"))
-        in_spec = (F.col("assay_result_pct") >= F.col("spec_lower_pct")) & (F.col("assay_result_pct") <= F.col("spec_upper_pct"))
-        per_product = delivered.where(F.col("product").isNotNull()).groupBy("product").agg(
-            F.count_if(F.coalesce(in_spec, F.lit(False))).alias("in_spec")
+    if missing:
+        counts = delivered.sparkSession.createDataFrame(
+            [(i + 1, None if i else len(missing)) for i in range(len(STRICT_CHECKS))], "check_order int, violations bigint"
         )
-        rows.append(per_product.agg(F.count_if(F.col("in_spec") < 2).cast("bigint").alias("violations")).select(
-            F.lit(7).alias("check_order"), "violations"))
     else:
-        rows.append(spark.createDataFrame([(i, None) for i in range(2, 8)], "check_order int, violations bigint"))
-    checks = rows[0]
-    for r in rows[1:]:
-        checks = checks.unionByName(r.select(F.col("check_order").cast("int"), "violations"))
+        counts = strict_counts(delivered, cfg).select(F.posexplode("violations").alias("place", "violations"))
+        counts = counts.select((F.col("place") + 1).cast("int").alias("check_order"), "violations")
+    checks = counts
     names = F.element_at(F.array(*[F.lit(n) for n in STRICT_CHECKS]), F.col("check_order"))
     failed = F.coalesce(F.col("violations") > 0, F.lit(False))
     first = F.min(F.when(failed, F.col("check_order"))).over(Window.partitionBy(F.lit(0)))

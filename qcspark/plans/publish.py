@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,9 +24,9 @@ from qcspark.operators.limits import product_control_limits
 from qcspark.operators.validation import (
     accepted_from_versions,
     enforce,
-    quarantined_results,
     sample_versions,
     strict_checks,
+    with_reasons,
 )
 from qcspark.plans.analysis import reliable_checkpoint
 from qcspark.plans.report_sql import REPORTS
@@ -82,17 +82,27 @@ def run_analysis(delivered: DataFrame, out_dir: str, cfg: QCConfig = DEFAULT_CON
     # One per-sample aggregation serves both the accepted rows and the
     # conflicting sample_ids.
     versions = reliable_checkpoint(spark)(sample_versions(delivered))
-    accepted = write(accepted_from_versions(versions, cfg), "raw_results", **RESULT_LAYOUT)
+    samples, rows, labels = Observation(), Observation(), Observation()
+    count = F.count(F.lit(1))
+    accepted = write(accepted_from_versions(versions, cfg), "raw_results", observe=(samples, count.alias("accepted")), **RESULT_LAYOUT)
     conflicts = reliable_checkpoint(spark)(versions.where("conflict").select("sample_id"))
-    write(quarantined_results(delivered, cfg, conflicts), "quarantined_results")
+    judged = with_reasons(delivered, cfg, conflicts)
+    judged = judged.observe(rows, count.alias("delivered"), F.count("reason").alias("quarantined"))
+    write(judged.where("reason IS NOT NULL"), "quarantined_results")
     limits = write(product_control_limits(accepted, cfg), "product_control_limits")
-    analysed = write(analysed_results(accepted, limits, cfg.keep_unmatched), "analysed_results", **RESULT_LAYOUT)
+    missing = {
+        "null_product": F.col("product").isNull(), "null_batch": F.col("batch_id").isNull(),
+        "no_limits": F.col("product").isNotNull() & F.col("control_lower_3sd").isNull(),
+    }
+    analysed = write(analysed_results(accepted, limits, cfg.keep_unmatched), "analysed_results", **RESULT_LAYOUT, observe=(
+        labels, count.alias("analysed"), *[F.count_if(c).alias(name) for name, c in missing.items()]))
+    write(reconciliation(spark, samples.get | rows.get | labels.get), "record_reconciliation")
     batches = write(batch_summary(analysed, cfg), "batch_summary", **BATCH_LAYOUT)
     ckpt = reliable_checkpoint(spark)
     write(reports.control_chart_points(analysed, ckpt), "control_chart_points")
     write(reports.control_chart_lines(analysed, limits), "control_chart_lines")
     names = ["raw_results", "quarantined_results", "product_control_limits", "analysed_results", "batch_summary",
-             "control_chart_points", "control_chart_lines"]
+             "control_chart_points", "control_chart_lines", "record_reconciliation"]
     if with_exports:
         for name, df in (("analysed_results", analysed), ("batch_summary", batches)):
             storage.write_csv(df, storage.run_path(out_dir, run_id, f"csv/{name}"))
@@ -100,6 +110,23 @@ def run_analysis(delivered: DataFrame, out_dir: str, cfg: QCConfig = DEFAULT_CON
     return run_id
 
 
+def reconciliation(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """One row that accounts for every delivered row: it was quarantined,
+    repeats an analysed result, or was analysed.  Results that lack a product, a
+    batch or control limits are counted too.  All of it is logged as a warning
+    where something is missing."""
+    n = dict.fromkeys(("delivered", "quarantined", "accepted", "analysed", "null_product", "null_batch", "no_limits"), 0) | counts
+    repeated = n["delivered"] - n["quarantined"] - n["accepted"]
+    if n["accepted"] != n["analysed"]:
+        log.warning("%d accepted results were not analysed", n["accepted"] - n["analysed"])
+    for name in ("null_product", "null_batch", "no_limits"):
+        if n[name]:
+            log.warning("%s: %d analysed results", name, n[name])
+    row = (n["delivered"], n["quarantined"], repeated, n["analysed"], n["null_product"], n["null_batch"], n["no_limits"])
+    names = ("delivered_rows", "quarantined_rows", "repeated_rows", "analysed_rows", "null_product", "null_batch", "no_limits")
+    return spark.createDataFrame([row], ", ".join(f"{name} long" for name in names)).coalesce(1)
+
+
 def run_summary_of(spark: SparkSession, out_dir: str, run_id: str | None = None) -> DataFrame:
     """Rows per label and the totals row of a published run."""
     return reports.run_summary(storage.read_published(spark, out_dir, "analysed_results", run_id))
@@ -252,9 +279,10 @@ def _published_upto(spark: SparkSession, state_dir: str) -> int:
 
 
 def ingest_new_files(delivered: DataFrame, state_dir: str, max_files: int | None = None) -> tuple[int, int]:
-    """Keep the rows of source files that no earlier refresh took.
+    """Keep the rows that no earlier refresh took.
 
-    The file list and the rows go into a fresh attempt folder, then
+    A source file can be loaded in several parts, so a refresh records the load
+    times that it took of each file.  This list and the rows go into a fresh attempt folder, then
     (refresh_no, attempt) is appended to the refresh log; only logged
     attempts count, so a refresh that stops before logging is redone from
     scratch and no file is skipped or taken twice.  Returns the refresh
@@ -263,21 +291,24 @@ def ingest_new_files(delivered: DataFrame, state_dir: str, max_files: int | None
     spark = delivered.sparkSession
     state_dir = state_dir.rstrip("/")
     attempts = _ingested(spark, state_dir)
-    files = delivered.groupBy("source_file").agg(F.min("loaded_at").alias("first_loaded"))
+    load = ["source_file", "loaded_at"]
+    loads = delivered.select(*load).distinct()
     if attempts:
-        done = spark.read.parquet(*[f"{state_dir}/files/{n}-{a}" for n, a in attempts]).select("source_file")
-        files = files.join(done, "source_file", "left_anti")
+        done = spark.read.parquet(*[f"{state_dir}/files/{n}-{a}" for n, a in attempts])
+        loads = loads.join(done, load, "left_anti")
     if max_files is not None:
+        files = loads.groupBy("source_file").agg(F.min("loaded_at").alias("first_loaded"))
         files = files.orderBy("first_loaded", "source_file").limit(max_files)
+        loads = loads.join(files, "source_file", "left_semi")
     refresh_no = 1 + max([n for n, _ in attempts], default=0)
     attempt = storage.new_run_id()
     files_path = f"{state_dir}/files/{refresh_no}-{attempt}"
-    files.select("source_file").write.parquet(files_path)
-    new_files = spark.read.parquet(files_path)
-    taken = new_files.count()
+    loads.write.parquet(files_path)
+    new_loads = spark.read.parquet(files_path)
+    taken = new_loads.select("source_file").distinct().count()
     if taken == 0:
         return refresh_no - 1, 0
-    delivered.join(new_files, "source_file", "left_semi").write.parquet(f"{state_dir}/rows/{refresh_no}-{attempt}")
+    delivered.join(new_loads, load, "left_semi").write.parquet(f"{state_dir}/rows/{refresh_no}-{attempt}")
     spark.createDataFrame([(refresh_no, attempt)], "refresh_no long, attempt string").coalesce(1).write.mode(
         "append"
     ).json(f"{state_dir}/{REFRESH_LOG}")
@@ -306,7 +337,7 @@ def republish(spark: SparkSession, state_dir: str, delivered_schema: T.StructTyp
 
 def incremental_refresh(delivered: DataFrame, state_dir: str, max_files: int | None = None,
                         cfg: QCConfig = DEFAULT_CONFIG) -> tuple[int, DataFrame]:
-    """One refresh: take the rows of source files not processed yet, add
+    """One refresh: take the rows not processed yet, of max_files files, add
     them to the kept rows and republish the QC tables over all kept rows.
     Returns the number of files taken and the run summary.
 
@@ -359,7 +390,7 @@ def csv_result_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Part of the identity of a published run: raised when its tables change.
-PUBLISHED_FORMAT = 2
+PUBLISHED_FORMAT = 3
 
 
 def published_dir(spark: SparkSession, base_dir: str) -> str:
@@ -371,6 +402,11 @@ def published_dir(spark: SparkSession, base_dir: str) -> str:
     return out
 
 
+def record_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every delivered row, from delivery to publication."""
+    return storage.read_published(spark, published_dir(spark, base_dir), "record_reconciliation")
+
+
 def sql_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the published tables for SQL by name and write the four reports that SQL gives over
     them; returns each view's row count counted in SQL."""

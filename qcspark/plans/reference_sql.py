@@ -532,7 +532,7 @@ WITH checks AS (
         FROM assay_results
     UNION ALL SELECT 6, 'replicate_range', count(*) FILTER (WHERE replicate IS NULL OR isnan(replicate)
         OR replicate < 1 OR replicate > 20) FROM assay_results
-    UNION ALL SELECT 7, 'baseline_size', count(*) FILTER (WHERE n_in_spec < 2) FROM (
+    UNION ALL SELECT 7, 'baseline_size', count(*) FILTER (WHERE n_in_spec = 1) FROM (
         SELECT product, count(*) FILTER (WHERE (isfinite(assay_result_pct) AND assay_result_pct BETWEEN spec_lower_pct AND spec_upper_pct)) AS n_in_spec
         FROM assay_results WHERE product IS NOT NULL GROUP BY product)
 )

@@ -34,15 +34,22 @@ def run_path(out_dir: str, run_id: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, out_dir: str, run_id: str, name: str,
-                cluster_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = ()) -> str:
+                cluster_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = (),
+                observe: tuple | None = None) -> str:
     """Write one table of a run as Parquet.  cluster_by range-partitions
     the rows so that each file covers a narrow key range, which lets
-    readers skip files by their min/max statistics."""
+    readers skip files by their min/max statistics.
+
+    observe: an Observation and aggregates that it takes of the rows while they
+    are written.  They are taken in the writing tasks, of which Spark counts
+    one for each partition, also after a lost executor."""
     path = run_path(out_dir, run_id, name)
     if cluster_by:
         df = df.repartitionByRange(*[F.asc_nulls_last(c) for c in cluster_by])
     if sort_by:
         df = df.sortWithinPartitions(*[F.asc_nulls_last(c) for c in sort_by])
+    if observe:
+        df = df.observe(*observe)
     df.write.mode("errorifexists").parquet(path)
     return path
 

@@ -6,7 +6,7 @@ import pytest
 from qcspark.operators.validation import ValidationError, check_required_columns
 from qcspark.plans import publish
 from qcspark.sources import storage
-from qcspark.sources.csv_results import read_raw, read_results_csv
+from qcspark.sources.csv_results import column_names, read_fields, read_results_csv
 from qcspark.sources.tables import ASSAY_RESULTS_SCHEMA
 from tests.fixtures import fixture_rows
 
@@ -31,7 +31,7 @@ def test_csv_is_matched_by_header_and_parsed_strictly(spark, tmp_path):
     assert rows["S-4"]["test_date"] is None and rows["S-4"]["assay_result_pct"] is None
     with_format = {r["sample_id"]: r for r in read_results_csv(spark, str(path), "MM/dd/yyyy").collect()}
     assert str(with_format["S-4"]["test_date"]) == "2025-01-09 00:00:00"
-    missing = check_required_columns(spark, read_raw(spark, str(path)).columns).first()
+    missing = check_required_columns(spark, column_names(read_fields(spark, str(path)))).first()
     assert missing["missing_count"] == 0
 
 
@@ -89,5 +89,5 @@ def test_csv_without_a_required_column_reads_it_as_null(spark, tmp_path):
                     "spec_upper_pct,analyst_id,lab_code\nS-1,B1,P1,2025-01-09,1,100.5,97,103,A1,L7\n", encoding="utf-8")
     row = read_results_csv(spark, str(path)).first()
     assert row["instrument_id"] is None and row["lab_code"] == "L7" and row["assay_result_pct"] == 100.5
-    missing = check_required_columns(spark, read_raw(spark, str(path)).columns).first()
+    missing = check_required_columns(spark, column_names(read_fields(spark, str(path)))).first()
     assert missing["missing_columns"] == ["instrument_id"]

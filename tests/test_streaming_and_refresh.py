@@ -108,6 +108,33 @@ def test_incremental_refresh_after_a_stop_equals_full_run(spark, tmp_path):
     assert _rows(summary) == _rows(publish.run_summary_of(spark, full))
 
 
+def test_a_file_that_is_loaded_in_two_parts(spark, tmp_path):
+    rows = _delivery(fixture_rows())
+    rows = [r[:12] + (r[12] + dt.timedelta(days=k % 2),) for k, r in enumerate(rows)]
+    delivered = spark.createDataFrame(rows, ASSAY_RESULTS_SCHEMA)
+    state, full = str(tmp_path / "refresh"), str(tmp_path / "full")
+    first_day = delivered.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
+    publish.incremental_refresh(delivered.join(first_day, ["source_file", "loaded_at"]).select(*delivered.columns), state)
+    taken, summary = publish.incremental_refresh(delivered, state)
+    publish.run_analysis(delivered, full)
+    assert taken > 0 and _rows(summary) == _rows(publish.run_summary_of(spark, full))
+    counts = storage.read_published(spark, full, "record_reconciliation").first()
+    assert counts.delivered_rows == len(rows) == counts.quarantined_rows + counts.repeated_rows + counts.analysed_rows
+    assert _rows(storage.read_published(spark, f"{state}/published", "record_reconciliation")) == [tuple(counts)]
+
+
+def test_reconciliation_of_rows_that_lack_something(spark, tmp_path):
+    rows = fixture_rows()
+    rows[0] = rows[0][:2] + (None,) + rows[0][3:]
+    rows[1] = rows[1][:1] + (None,) + rows[1][2:]
+    rows[2] = rows[2][:2] + ("P9",) + rows[2][3:5] + (500.0,) + rows[2][6:]
+    rows += [rows[5], rows[5], (None,) + rows[6][1:]]
+    publish.run_analysis(spark.createDataFrame(rows, ASSAY_RESULTS_SCHEMA), str(tmp_path / "a"))
+    publish.run_analysis(spark.createDataFrame([], ASSAY_RESULTS_SCHEMA), str(tmp_path / "b"))
+    counts = lambda name: tuple(storage.read_published(spark, str(tmp_path / name), "record_reconciliation").first())
+    assert counts("a") == (30, 1, 2, 27, 1, 1, 1) and counts("b") == (0,) * 7
+
+
 def test_csv_export_round_trip(spark, tmp_path):
     from qcspark.plans.analysis import analyse
 

@@ -37,6 +37,7 @@ def test_csv_export_reads_back_equal(spark, tmp_path):
 
 def test_empty_fields_keep_their_place(spark):
     lines = [(",b,c", ["", "b", "c"]), ("a,,c", ["a", "", "c"]), ("a,b,", ["a", "b", ""]), (',"x,""y""",', ["", 'x,"y"', ""]), ('"",b', ["", "b"]), ("", [""])]
+    lines.append((f'"{"long, " * 5000}",b', ["long, " * 5000, "b"]))
     df = spark.createDataFrame(lines, "line string, wanted array<string>")
     assert [r.got for r in df.select(lab_exports.split_fields(F.col("line")).alias("got")).collect()] == [w for _, w in lines]
 
