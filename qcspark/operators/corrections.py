@@ -61,3 +61,30 @@ def apply_result_corrections(analysed: DataFrame, corrections: DataFrame,
     )
     relabelled = with_flags(corrected.drop("is_oos", "is_oot", "qc_status"))
     return relabelled.select(*ANALYSED_COLUMNS, "original_result_pct", F.col("correction_id").cast("bigint"))
+
+
+def correction_audit(corrections: DataFrame, delivered: DataFrame, analysed: DataFrame) -> DataFrame:
+    """What became of every correction, one row each, with the sample's result
+    and label before it and, where it was applied, the label after it.
+
+    outcome is the first that applies: no_value (the correction has none),
+    unknown_sample (never delivered), not_analysed (delivered, but rejected),
+    superseded (a later correction of the sample has a value) or applied.
+
+    Only rows of corrected samples are kept of the two large tables before they
+    meet the corrections."""
+    samples = corrections.select("sample_id").distinct()
+    known = delivered.select("sample_id").join(samples, "sample_id", "left_semi").distinct().withColumn("_delivered", F.lit(True))
+    before = analysed.join(samples, "sample_id", "left_semi")
+    after = apply_result_corrections(before, corrections).where("correction_id IS NOT NULL")
+    labels = before.select("sample_id", F.col("assay_result_pct").alias("original_result_pct"), F.col("qc_status").alias("original_status"))
+    applied = after.select("sample_id", "correction_id", F.col("qc_status").alias("corrected_status"))
+    joined = corrections.join(known, "sample_id", "left").join(labels, "sample_id", "left").join(applied, ["sample_id", "correction_id"], "left")
+    outcome = (
+        F.when(F.col("corrected_result_pct").isNull(), "no_value").when(F.col("_delivered").isNull(), "unknown_sample")
+        .when(F.col("original_status").isNull(), "not_analysed").when(F.col("corrected_status").isNull(), "superseded").otherwise("applied")
+    )
+    return joined.select(
+        "correction_id", "sample_id", "corrected_at", "corrected_result_pct", outcome.alias("outcome"),
+        "original_result_pct", "original_status", "corrected_status",
+    )

@@ -13,22 +13,24 @@ from pyspark.sql import functions as F
 
 from qcspark.config import DEFAULT_CONFIG
 from qcspark.operators import batches as batch_ops
+from qcspark.operators import comparisons
 from qcspark.operators import corrections as corr_ops
 from qcspark.operators import limits as limit_ops
 from qcspark.operators import reports
 from qcspark.operators import review
+from qcspark.operators import shifts
 from qcspark.operators import synth
 from qcspark.operators import validation as val
 from qcspark.operators.classify import approved_limit_classification as classify_approved
 from qcspark.operators.classify import holdout_classification
 from qcspark.plans import publish
 from qcspark.plans.analysis import Analysis, analyse, reliable_checkpoint, written_once
-from qcspark.session import work_dir
 from qcspark.sources import lab_exports
 from qcspark.sources import storage
 from qcspark.sources import tables
 
 HOLDOUT_CUTOFF = "2025-01-01 00:00:00"
+EARLIER_RUN = "2025-01-01 00:00:00"
 
 
 def _analysis(spark: SparkSession, base_dir: str) -> Analysis:
@@ -225,6 +227,27 @@ def batch_over_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.batch_over_batch(_analysis(spark, base_dir).batches, reliable_checkpoint(spark))
 
 
+def sustained_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight or more consecutive batches of a product on one side of its reference mean."""
+    a = _analysis(spark, base_dir)
+    return shifts.sustained_shifts(a.batches, a.limits, reliable_checkpoint(spark))
+
+
+def relabelled_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Results whose label changed, or which are no longer accepted, since the run of EARLIER_RUN, which saw
+    the rows loaded before it."""
+    loaded = F.col("loaded_at") < F.lit(EARLIER_RUN).cast("timestamp_ntz")
+    earlier = analyse(tables.assay_results(spark, base_dir).where(loaded)).analysed
+    return comparisons.relabelled_results(earlier, _analysis(spark, base_dir).analysed)
+
+
+def annual_product_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product and year: results, batches, flags, corrections and capability, after corrections."""
+    return comparisons.annual_product_review(
+        corrected_analysis(spark, base_dir), tables.products(spark, base_dir), tables.result_corrections(spark, base_dir)
+    )
+
+
 def instrument_signal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report 4: per instrument, results, mean assay and results flagged OOS or OOT."""
     return reports.instrument_signal(_analysis(spark, base_dir).analysed)
@@ -347,6 +370,12 @@ def corrected_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyse(keyed_overrides(spark, base_dir), DEFAULT_CONFIG).analysed
 
 
+def correction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every correction: its outcome, and the sample's label before and after it."""
+    delivered = tables.assay_results(spark, base_dir)
+    return corr_ops.correction_audit(tables.result_corrections(spark, base_dir), delivered, _analysis(spark, base_dir).analysed)
+
+
 # ------------------------------------------------------------ lab exports
 
 
@@ -370,11 +399,17 @@ def lab_export_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return lab_exports.export_validation(_ingest(lines), lines)
 
 
+def contract_lab_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product: the contract laboratories' baseline against the manufacturer's own."""
+    lab = analyse(lab_export_ingest(spark, base_dir).drop("export_id", "line_no"))
+    return comparisons.contract_lab_comparison(_analysis(spark, base_dir).limits, lab.limits, lab.analysed)
+
+
 def lab_export_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contract-laboratory records analysed on their own; rejected records are written beside them
     with their reasons."""
     records = reliable_checkpoint(spark)(lab_export_ingest(spark, base_dir))
-    out, run_id = work_dir(spark, "lab-exports"), storage.new_run_id()
+    out, run_id = publish.output_dir_for(spark, base_dir, "lab-exports"), storage.new_run_id()
     storage.write_table(_quarantined(records), out, run_id, "quarantined_results")
     storage.log_run(spark, out, run_id, "lab_exports", ["quarantined_results"])
     return analyse(records.drop("export_id", "line_no"), DEFAULT_CONFIG).analysed

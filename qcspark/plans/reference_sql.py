@@ -636,3 +636,79 @@ SELECT q.*, l.reference_mean AS overall_mean, l.reference_sd AS overall_sd,
        CASE WHEN l.reference_sd > 0 THEN (q.quarter_mean - l.reference_mean) / l.reference_sd END AS mean_shift_sd,
        CASE WHEN l.reference_sd > 0 THEN q.quarter_sd / l.reference_sd END AS sd_ratio
 FROM q LEFT JOIN limits l ON q.product = l.product"""
+
+RECORD_RECONCILIATION_SQL = f"""WITH analysed AS ({ANALYSED_RESULTS_SQL}), quarantined AS ({QUARANTINED_RESULTS_SQL})
+SELECT (SELECT count(*) FROM assay_results) AS delivered_rows, (SELECT count(*) FROM quarantined) AS quarantined_rows,
+       (SELECT count(*) FROM assay_results WHERE sample_id IN (SELECT sample_id FROM analysed)) - count(*) AS repeated_rows,
+       count(*) AS analysed_rows, count(*) FILTER (WHERE product IS NULL) AS null_product,
+       count(*) FILTER (WHERE batch_id IS NULL) AS null_batch,
+       count(*) FILTER (WHERE product IS NOT NULL AND control_lower_3sd IS NULL) AS no_limits
+FROM analysed"""
+
+SUSTAINED_SHIFTS_SQL = f"""WITH batches AS ({BATCH_SUMMARY_SQL}), limits AS ({PRODUCT_CONTROL_LIMITS_SQL}),
+numbered AS (
+    SELECT b.*, b.mean_assay_pct - l.reference_mean AS shift,
+           row_number() OVER (PARTITION BY b.product ORDER BY b.test_date NULLS LAST, b.batch_id NULLS LAST) AS n
+    FROM batches b JOIN limits l ON b.product = l.product
+),
+sided AS (
+    SELECT *, CASE WHEN isnan(shift) THEN NULL WHEN shift > 0.000001 THEN 'above' WHEN shift < -0.000001 THEN 'below' END AS side
+    FROM numbered
+),
+runs AS (
+    SELECT *, n - row_number() OVER (PARTITION BY product, side ORDER BY n) AS run FROM sided WHERE side IS NOT NULL
+)
+SELECT product, first(test_date ORDER BY n) AS first_test_date, first(batch_id ORDER BY n) AS first_batch_id,
+       last(test_date ORDER BY n) AS last_test_date, last(batch_id ORDER BY n) AS last_batch_id, side,
+       count(*) AS batch_rows, avg(shift) AS mean_shift_pct
+FROM runs GROUP BY product, side, run HAVING count(*) >= 8"""
+
+_EARLIER_ROWS = "(SELECT * FROM assay_results WHERE loaded_at < TIMESTAMP '2025-01-01 00:00:00')"
+RELABELLED_RESULTS_SQL = f"""WITH earlier AS ({ANALYSED_RESULTS_SQL.replace("assay_results", _EARLIER_ROWS)}), present AS ({ANALYSED_RESULTS_SQL})
+SELECT e.sample_id, e.product, e.assay_result_pct, e.qc_status AS earlier_status, p.qc_status AS present_status,
+       e.control_lower_3sd AS earlier_lower, e.control_upper_3sd AS earlier_upper,
+       p.control_lower_3sd AS present_lower, p.control_upper_3sd AS present_upper
+FROM earlier e LEFT JOIN present p ON e.sample_id = p.sample_id
+WHERE e.qc_status IS DISTINCT FROM p.qc_status"""
+
+CORRECTION_AUDIT_SQL = f"""WITH analysed AS ({ANALYSED_RESULTS_SQL}), corrected AS ({APPLY_RESULT_CORRECTIONS_SQL})
+SELECT c.correction_id, c.sample_id, c.corrected_at, c.corrected_result_pct,
+       CASE WHEN c.corrected_result_pct IS NULL THEN 'no_value'
+            WHEN NOT EXISTS (SELECT 1 FROM assay_results r WHERE r.sample_id = c.sample_id) THEN 'unknown_sample'
+            WHEN a.sample_id IS NULL THEN 'not_analysed'
+            WHEN EXISTS (SELECT 1 FROM result_corrections l WHERE l.sample_id = c.sample_id AND l.corrected_result_pct IS NOT NULL
+                         AND (l.corrected_at, l.correction_id) > (c.corrected_at, c.correction_id)) THEN 'superseded'
+            ELSE 'applied' END AS outcome,
+       a.assay_result_pct AS original_result_pct, a.qc_status AS original_status, n.qc_status AS corrected_status
+FROM result_corrections c
+LEFT JOIN analysed a ON a.sample_id = c.sample_id
+LEFT JOIN corrected n ON n.sample_id = c.sample_id AND n.correction_id = c.correction_id"""
+
+ANNUAL_PRODUCT_REVIEW_SQL = f"""WITH corrected AS ({CORRECTED_ANALYSIS_SQL}),
+years AS (
+    SELECT product, year(test_date) AS year, count(*) AS result_count, count(DISTINCT batch_id) AS batch_count,
+           count(*) FILTER (WHERE qc_status = 'OOS') AS oos_results, count(*) FILTER (WHERE qc_status = 'OOT') AS oot_results,
+           count(*) FILTER (WHERE sample_id IN (SELECT sample_id FROM result_corrections WHERE corrected_result_pct IS NOT NULL))
+               AS corrected_results,
+           avg(assay_result_pct) FILTER (WHERE isfinite(assay_result_pct)) AS mean_assay_pct,
+           stddev_samp(assay_result_pct) FILTER (WHERE isfinite(assay_result_pct)) AS sd_assay_pct,
+           count(DISTINCT assay_result_pct) FILTER (WHERE isfinite(assay_result_pct)) AS different
+    FROM corrected WHERE product IS NOT NULL GROUP BY ALL
+)
+SELECT y.* EXCLUDE (different), p.product_name,
+       CASE WHEN different > 1 AND p.product IS NOT NULL
+            THEN least(p.spec_upper_pct - mean_assay_pct, mean_assay_pct - p.spec_lower_pct) / (3 * sd_assay_pct) END AS ppk
+FROM years y LEFT JOIN products p ON p.product = y.product"""
+
+CONTRACT_LAB_COMPARISON_SQL = f"""WITH own AS ({PRODUCT_CONTROL_LIMITS_SQL}), results AS ({LAB_EXPORT_ANALYSIS_SQL}),
+lab AS (
+    SELECT DISTINCT product, reference_n, reference_mean, reference_sd FROM results WHERE reference_mean IS NOT NULL
+)
+SELECT o.product, o.reference_n AS own_n, o.reference_mean AS own_mean, o.reference_sd AS own_sd,
+       l.reference_n AS lab_n, l.reference_mean AS lab_mean, l.reference_sd AS lab_sd,
+       l.reference_mean - o.reference_mean AS difference_pct,
+       (l.reference_mean - o.reference_mean)
+           / nullif(sqrt(o.reference_sd ** 2 / o.reference_n + l.reference_sd ** 2 / l.reference_n), 0) AS difference_se,
+       (SELECT count(*) FROM results r WHERE r.product = o.product AND r.qc_status <> 'OOS'
+        AND NOT r.assay_result_pct BETWEEN o.control_lower_3sd AND o.control_upper_3sd) AS lab_outside_own
+FROM own o JOIN lab l ON l.product = o.product WHERE o.reference_mean IS NOT NULL"""

@@ -24,6 +24,12 @@ JOBS = {
     "product_rates": jobs.product_rates,
     "batches_to_investigate": jobs.batches_to_investigate,
     "batch_over_batch": jobs.batch_over_batch,
+    "sustained_shifts": jobs.sustained_shifts,
+    "relabelled_results": jobs.relabelled_results,
+    "annual_product_review": jobs.annual_product_review,
+    "correction_audit": jobs.correction_audit,
+    "contract_lab_comparison": jobs.contract_lab_comparison,
+    "record_reconciliation": publish.record_reconciliation,
     "instrument_signal": jobs.instrument_signal,
     "instrument_bias": jobs.instrument_bias,
     "analyst_signal": jobs.analyst_signal,
@@ -82,10 +88,14 @@ ODD = [
     "lab_export_ingest", "lab_export_validation",
 ]
 
+# Jobs whose reference SQL averages in floating point.
+ROUNDED = {"sustained_shifts", "annual_product_review", "contract_lab_comparison"}
+
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, sf_small, name):
-    ok, msg = compare(JOBS[name](spark, sf_small), sf_small, getattr(sql, name.upper() + "_SQL"), digits=20)
+    digits = 9 if name in ROUNDED else 20
+    ok, msg = compare(JOBS[name](spark, sf_small), sf_small, getattr(sql, name.upper() + "_SQL"), digits)
     assert ok, msg
 
 
