@@ -205,10 +205,12 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
                 best = cover.argmax(axis=1)
                 lang = [model.names[k] for k in best.tolist()]
                 score = cover.max(axis=1) / np.maximum(total, 1)
-                for k in np.flatnonzero(total == 0).tolist():
+                # Two bytes do not always tell a letter from a digit or a sign.
+                latin = np.r_[0, np.cumsum((_LOWER[data] >= ord("a")) & (_LOWER[data] <= ord("z")))]
+                for k in np.flatnonzero(latin[offsets[1:]] == latin[offsets[:-1]]).tolist():
                     own = data[offsets[k]:offsets[k + 1]]
                     if not ((own >= 0x80).any() and any(c.isalpha() for c in own.tobytes().decode("utf-8"))):
-                        lang[k] = UNKNOWN
+                        lang[k], total[k], score[k] = UNKNOWN, 0, 0
                 new = np.ones(len(path), dtype=bool)
                 new[1:] = (path[1:] != path[:-1]) | (text[1:] != text[:-1])
                 at = np.flatnonzero(new & (total[text] > 0))

@@ -41,11 +41,12 @@ FEATURES = (
 
 def inside(parent: np.ndarray, marked: np.ndarray) -> np.ndarray:
     """Flags of the nodes with a marked ancestor."""
-    out = np.zeros(len(parent), dtype=bool)
     above = parent.copy()
-    while (above >= 0).any():
-        out |= (above >= 0) & marked[above]
-        above = np.where(above >= 0, parent[above], -1)
+    out = (above >= 0) & marked[above]
+    while (above >= 0).any():  # the ancestors looked at double each time
+        inner = np.flatnonzero(above >= 0)
+        out[inner] |= out[above[inner]]
+        above[inner] = above[above[inner]]
     return out
 
 
@@ -59,6 +60,7 @@ class PageTree(HTMLParser):
         self.pieces: list[tuple[int, str]] = []  # block and text; a border between blocks is (-1, " ")
         self.stats = [[0, 0, 0]]  # own words, own words of links, own sentence marks
         self.open: list[tuple[str, int]] = [("body", 0)]
+        self.blocks = [0]  # the open elements that are blocks
         self.hidden = 0
         self.links = 0
         self.feed(html)
@@ -93,6 +95,15 @@ class PageTree(HTMLParser):
         self.names.append(frozenset(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower())))
         self.stats.append([0, 0, 0])
         self.open.append((tag, len(self.tags) - 1))
+        self.blocks.append(len(self.tags) - 1)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A section of an unknown kind, such as <![x y]>, is a comment that ends
+        at its first >."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag not in HIDDEN:
@@ -112,7 +123,7 @@ class PageTree(HTMLParser):
         own[2] += sum(map(data.count, ".,;:?!"))
 
     def _block(self) -> int:
-        return next(k for _, k in reversed(self.open) if k >= 0)
+        return self.blocks[-1]
 
     def _leave_hidden(self) -> None:
         while self.open[-1][1] < 0:
@@ -120,6 +131,8 @@ class PageTree(HTMLParser):
 
     def _pop(self) -> None:
         tag, kind = self.open.pop()
+        if kind >= 0:
+            self.blocks.pop()
         self.hidden -= kind == -1
         self.links -= tag == "a" and kind == -2 and self.links > 0
 

@@ -21,12 +21,12 @@ class TreeModel:
 
 def depths(parent: np.ndarray) -> np.ndarray:
     """Depth of each node; parents (-1: none) come before their children."""
-    out = np.zeros(len(parent), dtype=np.int64)
     above = parent.copy()
-    while (above >= 0).any():
-        inner = above >= 0
-        out[inner] += 1
-        above[inner] = parent[above[inner]]
+    out = (above >= 0).astype(np.int64)
+    while (above >= 0).any():  # the steps upwards double each time
+        inner = np.flatnonzero(above >= 0)
+        out[inner] += out[above[inner]]
+        above[inner] = above[above[inner]]
     return out
 
 
@@ -40,12 +40,12 @@ def sum_product(odds: np.ndarray, parent: np.ndarray, pair: np.ndarray) -> tuple
     """Marginal probability of label 1 of each node, and for each node but the
     roots the joint marginals with its parent, as (nodes, 2, 2)."""
     depth = depths(parent)
-    levels = [np.flatnonzero(depth == d) for d in range(1, int(depth.max(initial=0)) + 1)]
+    levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth)))[1:-1]
     below = odds.copy()  # with the messages of all children
     up = np.zeros_like(odds)
     for level in reversed(levels):
         up[level] = _message(below[level], pair)
-        below += np.bincount(parent[level], up[level], len(odds))
+        np.add.at(below, parent[level], up[level])
     full, rest = below.copy(), np.zeros_like(odds)
     for level in levels:
         rest[level] = full[parent[level]] - up[level]  # the parent without this child

@@ -107,10 +107,11 @@ def test_languages_of_mixed_and_odd_texts(table, spark, odd_rows):
     labels = spark.createDataFrame([(k, "one" if k % 2 else "two") for k in range(100)], "doc_id long, label string")
     model = languages.fit_languages(table(rows), labels)
     first, second = speak(one, 60), speak(two, 20)
-    got = languages.identify(table([(1, f"{first} {second}"), (2, None), (3, "12 !"), (4, speak(two, 5))]), model)
+    got = languages.identify(table([(1, f"{first} {second}"), (2, None), (3, "12 !"), (4, speak(two, 5)), (5, "१२३ ฿"), (6, "・・")]), model)
     got = {r.doc_id: r for r in got.collect()}
     assert [(s.lang, s.start) for s in got[1].spans] == [("one", 0), ("two", len(first) + 1)]
-    assert [got[k].lang_pred for k in (1, 2, 3, 4)] == ["one", "und", "und", "two"]
+    assert [got[k].lang_pred for k in range(1, 7)] == ["one", "und", "und", "two", "und", "und"]
+    assert not got[5].spans and got[5].score == 0
     odd = languages.identify(table(odd_rows), model).collect()
     assert len(odd) == len(odd_rows) and all(0 <= r.score <= 1 for r in odd)
 

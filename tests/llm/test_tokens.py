@@ -1,14 +1,18 @@
+import os
 import zlib
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from qcspark.llm import bpe, flat, pieces, token_shards
 
+if "TOKENIZER_DIR" not in os.environ:
+    pytest.skip("TOKENIZER_DIR is not set", allow_module_level=True)
 PATH = bpe.tokenizer_path()
 VOCABULARY = pieces.read_vocabulary(PATH)
 LIBRARY = Tokenizer.from_file(PATH)

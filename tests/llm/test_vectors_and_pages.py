@@ -1,8 +1,10 @@
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from qcspark.llm import graph, main_text, neighbours, similar_vectors, tree_model
+from qcspark.llm import graph, main_text, neighbours, page_tree, similar_vectors, tree_model
 from qcspark.plans.analysis import reliable_checkpoint
 
 SCHEMA = "vec_id long, embedding array<float>, label int, kept string, score string"
@@ -96,3 +98,12 @@ def test_main_text_without_article_markup(spark, tmp_path, tag):
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     got = {r.page_id: r.text for r in main_text.main_texts(spark, str(tmp_path)).collect()}
     assert got == {k: f"Title {k} First words of text {k} & more. Second part, also text {k}." for k in range(30)}
+
+
+def test_unknown_declarations_and_deep_nesting():
+    started = time.process_time()
+    for html, words in [("<p>one <![foo bar]> two</p>", 2), ("<p>" + "<b>word " * 50_000, 50_000), ("<div>word " * 20_000, 20_000)]:
+        tree = page_tree.PageTree(html)
+        marginal, _ = tree_model.sum_product(tree.features()[:, 0], np.array(tree.parent), np.zeros((2, 2)))
+        assert len(tree.text(marginal > 0).split()) == words
+    assert time.process_time() - started < 60
