@@ -183,13 +183,12 @@ def export_filters_csv(filtered: DataFrame, filters: DataFrame, out_dir: str, ru
     a filter that selects nothing gets a file with the header only.
     Returns the data lines read back per filter.
 
-    Rows are not gathered by filter: each task writes the part files of
-    the filters it holds, so a filter selecting every row is written by
-    all tasks together."""
+    The rebalance hint gathers small filters in one task and spreads large ones
+    over several, so the number of files follows the size of the data."""
     spark = filtered.sparkSession
     base = storage.run_path(out_dir, run_id, "filtered_export")
     (
-        filtered.sortWithinPartitions("filter_id")
+        filtered.hint("rebalance", "filter_id").sortWithinPartitions("filter_id")
         .write.mode("errorifexists")
         .partitionBy("filter_id")
         .options(**storage.CSV_OPTIONS)
@@ -203,16 +202,10 @@ def export_filters_csv(filtered: DataFrame, filters: DataFrame, out_dir: str, ru
     result = filters.select("filter_id").join(counts, "filter_id", "left").select(
         "filter_id", F.coalesce("exported_rows", F.lit(0)).cast("bigint").alias("exported_rows")
     )
-    empty = result.where(F.col("exported_rows") == 0).select("filter_id")
-    header_only = empty.select(
-        "filter_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in storage_schema(filtered).fields]
-    ).where(F.lit(False))
-    for row in empty.toLocalIterator():
-        # One header-only file per empty filter; the list of empty filters
-        # is bounded by the filters table.
-        header_only.drop("filter_id").coalesce(1).write.mode("errorifexists").option("header", True).csv(
-            f"{base}/filter_id={row['filter_id']}"
-        )
+    # The header of every empty filter is a line of text; one job writes them all.
+    header = ",".join(f.name for f in storage_schema(filtered).fields)
+    empty = result.where(F.col("exported_rows") == 0).select("filter_id", F.lit(header).alias("value"))
+    empty.write.mode("append").partitionBy("filter_id").text(base)
     return result
 
 

@@ -135,6 +135,26 @@ def test_reconciliation_of_rows_that_lack_something(spark, tmp_path):
     assert counts("a") == (30, 1, 2, 27, 1, 1, 1) and counts("b") == (0,) * 7
 
 
+def test_filters_without_results_get_a_header(spark, tmp_path):
+    from qcspark.operators import review
+    from qcspark.plans.analysis import analyse
+    from qcspark.sources.tables import REVIEW_FILTERS_SCHEMA
+
+    day = dt.datetime(2025, 1, 1)
+    chosen = [(1, "o", None, None, day), (2, "o", ["nothing"], None, day), (3, "o", [], None, day), (4, "o", ["P2"], None, day)]
+    filters = spark.createDataFrame(chosen, REVIEW_FILTERS_SCHEMA)
+    a = analyse(spark.createDataFrame(fixture_rows(), ASSAY_RESULTS_SCHEMA))
+    selected = review.filter_results(a.analysed, filters)
+    counts = publish.export_filters_csv(selected, filters, str(tmp_path), "run")
+    assert {r.filter_id: r.exported_rows for r in counts.collect()} == {1: 27, 2: 0, 3: 0, 4: 3}
+    for k, rows in ((1, 27), (2, 0), (3, 0), (4, 3)):
+        folder = storage.run_path(str(tmp_path), "run", f"filtered_export/filter_id={k}")
+        read = spark.read.option("header", True).csv(folder)
+        assert read.columns == a.analysed.columns and read.count() == rows
+    estimate = review.filter_kpis(a.analysed, a.batches, filters, approximate_batches=True)
+    assert _rows(estimate) == _rows(review.filter_kpis(a.analysed, a.batches, filters))
+
+
 def test_csv_export_round_trip(spark, tmp_path):
     from qcspark.plans.analysis import analyse
 
