@@ -72,12 +72,11 @@ def assign_group_index(
     """Zero-based index of every row within its group, in the given order.
 
     The group's first position comes from a per-group minimum, which Spark
-    aggregates map-side; the join back is planned adaptively: broadcast
-    when the number of groups turns out small, a skew-aware shuffle join
-    otherwise."""
+    aggregates map-side.  It is written first, so Spark knows its size and
+    broadcasts it to the rows while it is small."""
     positioned = assign_positions(df, list(groups) + list(order), checkpoint, "_pos")
     starts = positioned.groupBy(*groups).agg(F.min("_pos").alias("_start"))
-    starts = starts.select(*[F.col(g).alias(f"_g_{g}") for g in groups], "_start")
+    starts = checkpoint(starts.select(*[F.col(g).alias(f"_g_{g}") for g in groups], "_start"))
     cond = None
     for g in groups:
         c = F.col(g).eqNullSafe(F.col(f"_g_{g}"))

@@ -113,9 +113,10 @@ def read_as_delivered(spark: SparkSession, base_dir: str, name: str = "assay_res
 
 def identity(spark: SparkSession, base_dir: str, name: str) -> str:
     """Changes whenever a file of the table is added, removed or written again."""
-    files = read_as_delivered(spark, base_dir, name).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-    ).distinct()
+    # The content column is not selected, so the files are listed but not read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(base_dir, name)).select(
+        "path", "length", "modificationTime"
+    )
     rows = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("h")).first()
     return f"{rows['n']}-{(rows['h'] or 0) & (1 << 64) - 1:016x}"
 
