@@ -72,6 +72,45 @@ def test_repeated_passages_are_cut_to_the_word(table, prose):
     assert got[5001].text == "start" and got[5001].removed_words == 60
 
 
+def words_left(rows, min_words):
+    """Words of each document outside the windows that an earlier one holds, by
+    comparing all windows."""
+    seen, left = set(), {}
+    for i, text in sorted(rows):
+        words, cut = text.split(), set()
+        windows = [tuple(words[k:k + min_words]) for k in range(len(words) - min_words + 1)]
+        for k, window in enumerate(windows):
+            if window in seen:
+                cut.update(range(k, k + min_words))
+        seen.update(windows)
+        left[i] = [w for k, w in enumerate(words) if k not in cut]
+    return left
+
+
+@pytest.mark.parametrize("min_words", [5, 12, 50])
+def test_repeated_passages_equal_brute_force(table, prose, min_words):
+    """Texts made up of pieces of one text, with words put in or repeated."""
+    rng, base, rows = np.random.default_rng(min_words), prose(7, 400).split(), []
+    for k in range(80):
+        words = []
+        for _ in range(rng.integers(1, 5)):
+            a = rng.integers(0, 390)
+            words += base[a:a + rng.integers(1, 3 * min_words)] + [f"new{rng.integers(9)}"] * rng.integers(0, 4)
+        rows.append((k, " ".join(words)))
+    rows += [(90, "la " * 30 + "end"), (91, "la " * 80)]
+    got = {r.doc_id: r.text.split() for r in chunks.remove_repeats(table(rows), min_words).collect()}
+    assert got == words_left(rows, min_words)
+
+
+def test_an_insertion_moves_only_the_chunks_beside_it():
+    words = np.random.default_rng(4).integers(0, 1 << 63, 5000, dtype=np.uint64)
+    longer = np.insert(words, 2500, words[:3])
+    before, after = chunks.chunk_ends(words, 12), chunks.chunk_ends(longer, 12)
+    assert np.diff(before).max() <= 12
+    assert set(before[before < 2480]) == set(after[after < 2480])
+    assert set(before[before > 2520] + 3) == set(after[after > 2523])
+
+
 def test_chunks_of_odd_rows_stay(table, odd_rows):
     got = chunks.remove_repeats(table(odd_rows)).collect()
     assert sorted((str(r.doc_id), r.text) for r in got if r.text) == sorted((str(i), t) for i, t in odd_rows if t)
