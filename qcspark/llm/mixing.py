@@ -2,14 +2,15 @@
 
 No document belongs to one domain alone: a classifier fitted on a labelled
 table gives its probability of each domain.  Each document then gets a rate,
-the expected number of times that it enters the mixture.  The rates are the
-nonnegative solution, nearest to one, of the least-squares problem that the
-expected tokens of each domain meet its target.  A target of zero bars a
+the expected number of times that it enters the mixture.  The rates are a
+nonnegative solution, found from rate one on, of the least-squares problem that
+the expected tokens of each domain meet its target.  A target of zero bars a
 domain: documents that most likely belong to it get rate zero.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,11 +26,12 @@ from qcspark.llm.statistics import STATISTICS, text_statistics
 from qcspark.llm.vectors import rows
 from qcspark.plans.analysis import reliable_checkpoint
 
+log = logging.getLogger(__name__)
+
 MAX_TRAINING_ROWS = 20_000
 WORD_BUCKETS = 1 << 18
 MIN_Z = 4.0  # a word counts for a domain from so many standard errors on
-MAX_STEPS = 60
-TOLERANCE = 1e-4
+TOLERANCE = 1e-4  # of all tokens, in each domain
 
 # Shares of the mixture for a corpus with labels of quality and toxicity.
 TARGETS = {"clean": 0.98, "low_quality": 0.01, "toxic": 0.01}
@@ -176,7 +178,7 @@ def rates(posteriors: np.ndarray, steps: list[np.ndarray], max_rate: float) -> n
     """Rate of each document after the given gradient steps from rate one,
     each projected to the range from 0 to max_rate.  Documents of barred
     domains, whose posteriors are all zero, have rate zero."""
-    out = posteriors.any(axis=1).astype(float)
+    out = posteriors.any(axis=1) * min(1.0, max_rate)
     for step in steps:
         out = np.clip(out - posteriors @ step, 0, max_rate)
     return out
@@ -191,45 +193,68 @@ def fit_rates(scored: DataFrame, targets: np.ndarray, max_rate: float = float("i
     """Projected-gradient steps that bring the expected tokens of each domain
     to total_tokens times its target.
 
-    scored: n_tokens and posteriors, best read from a written table.  Each step
-    is one aggregation; only sums over domains reach the driver, and a
-    document's rate is recomputed from the steps.  Without total_tokens the
-    mixture is as large as the domain with the largest target allows when all
-    of its tokens are used once.  Targets that cannot be met within max_rate
-    are met as closely as possible."""
+    scored: n_tokens and posteriors, best read from a written table.  One
+    aggregation tries several steps; only sums over domains reach the driver,
+    and a document's rate is recomputed from the steps.  Without total_tokens
+    the mixture is as large as the domain with the largest target allows when
+    all of its tokens are used once.  Steps go on until every target is met
+    within TOLERANCE, or until no rate moves any more: then the targets cannot
+    be met within max_rate, are met as closely as possible, and a warning names
+    the gaps."""
     k = len(targets)
 
-    def sums(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def sums(steps: list[np.ndarray], tries: list[np.ndarray]) -> np.ndarray:
+        """For each step tried after the given ones: expected tokens of each
+        domain, and products of the posteriors of the documents whose rate is
+        then free to move; in a last row these products for all documents."""
+        width = k + k * k
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(k + k * k)
+            total = np.zeros((len(tries) + 1, width))
             for batch in batches:
                 p = allowed_shares(_matrix(batch.column("posteriors"), k), targets)
                 n = batch.column("n_tokens").to_numpy(zero_copy_only=False).astype(float)
-                total[:k] += (n * rates(p, steps, max_rate)) @ p
-                total[k:] += ((p * n[:, None]).T @ p).ravel()
-            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], ["sums"])
+                before = rates(p, steps, max_rate)
+                for own, step in zip(total[:-1], tries, strict=True):
+                    after = np.clip(before - p @ step, 0, max_rate)
+                    free = (after > 0) & (after < max_rate)
+                    own[:k] += (n * after) @ p
+                    own[k:] += ((p * (n * free)[:, None]).T @ p).ravel()
+                total[-1, k:] += ((p * n[:, None]).T @ p).ravel()
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()], pa.list_(pa.float64()))], ["sums"])
 
         parts = scored.select("n_tokens", "posteriors").mapInArrow(run, "sums array<double>").collect()
-        total = np.sum([r["sums"] for r in parts], axis=0) if parts else np.zeros(k + k * k)
-        return total[:k], total[k:].reshape(k, k)
+        return np.sum([np.zeros((len(tries) + 1) * width), *(r["sums"] for r in parts)], axis=0).reshape(-1, width)
 
     targets = targets / targets.sum()
-    expected, curve = sums([])
-    if expected.sum() == 0:
+    best, every = sums([], [np.zeros(k)])
+    if best[:k].sum() == 0:
         return []
     if total_tokens is None:
         main = int(targets.argmax())
-        total_tokens = expected[main] / targets[main]
+        total_tokens = best[main] / targets[main]
     wanted, steps = targets * total_tokens, []
-    # Scales the gaps of small domains up, so all domains near their targets in
-    # few steps; the added share bounds that for domains with hardly a token.
-    inverse = np.linalg.inv(curve + np.eye(k) * 0.01 * np.trace(curve))
-    gap = expected - wanted
-    while np.abs(gap).max() > TOLERANCE * total_tokens and len(steps) < MAX_STEPS:
-        steps.append(inverse @ gap)
-        before, gap = gap, sums(steps)[0] - wanted
-        if np.abs(before - gap).max() < 0.1 * TOLERANCE * total_tokens:
-            break  # as near as the bounds allow
+    # Gaps of small domains weigh more, so all domains near their targets
+    # together; the added share bounds that for domains with hardly a token.
+    every = every[k:].reshape(k, k)
+    every = every + np.eye(k) * 0.01 * np.trace(every)
+    distance = lambda gap: gap @ np.linalg.solve(every, gap)
+    gap = best[:k] - wanted
+    while np.abs(gap).max() > TOLERANCE * total_tokens:
+        # The first step always leads nearer.  The others are longer: they count
+        # on the documents that are free to move, and less and less on the rest.
+        free = best[k:].reshape(k, k)
+        tries = [np.linalg.solve(every, gap), *(np.linalg.solve(free + share * every, gap) for share in (0.3, 0.03, 0.003, 1e-5))]
+        found = sums(steps, tries)[:-1]
+        near = [distance(f[:k] - wanted) for f in found]
+        chosen = int(np.argmin(near))
+        if near[chosen] > distance(gap) * (1 - 1e-6):
+            log.warning("targets cannot be met at rates up to %s: shares of the mixture are off by %s",
+                        max_rate, (gap / total_tokens).round(5).tolist())
+            break
+        steps.append(tries[chosen])
+        best = found[chosen]
+        gap = best[:k] - wanted
     return steps
 
 
@@ -284,9 +309,7 @@ def sampled(rated: DataFrame) -> DataFrame:
     with the remaining probability, decided by a hash of its id and text."""
     uniform = F.pmod(F.xxhash64("doc_id", "text", F.lit(10)), F.lit(1 << 53)) / float(1 << 53)
     copies = F.floor(F.col("rate") + uniform).cast("int")
-    return rated.withColumn("copies", copies).where("copies > 0").withColumn(
-        "copies", F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    ).drop("copies")
+    return rated.select(F.explode(F.array_repeat(F.struct("*"), copies)).alias("row")).select("row.*")
 
 
 def domain_labels(labels: DataFrame) -> DataFrame:

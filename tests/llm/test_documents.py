@@ -195,3 +195,36 @@ def test_pipeline_drops_toxic_text_and_keeps_clean_text(table, prose, spark, tmp
         labels.write.parquet(f"{tmp_path}/{every}/labels.parquet")
         kept = corpus_pipeline.mix_domains(spark, table(rows), f"{tmp_path}/{every}").select("doc_id").collect()
         assert sorted(r.doc_id for r in kept) == [k for k in range(2000) if k % every]
+
+
+@pytest.mark.parametrize("targets, max_rate, can_be_met", [
+    ([0.6, 0.3, 0.1], np.inf, True), ([0.98, 0.01, 0.01], np.inf, True), ([0.7, 0.2, 0.1], 1.0, False), ([0.2, 0.2, 0.6], 1.5, False),
+])
+def test_mixing_rates_meet_targets_or_come_as_near_as_any(spark, targets, max_rate, can_be_met):
+    rng, targets = np.random.default_rng(8), np.array(targets)
+    p = rng.dirichlet([0.3, 0.1, 0.05], 400)
+    n = rng.lognormal(5, 1.5, 400).astype(int)
+    n[0] = n.sum()  # one document holds half of all words
+    scored = spark.createDataFrame(list(zip(n.tolist(), p.tolist(), strict=True)), "n_tokens long, posteriors array<double>")
+    total = float(n.sum()) * 0.9
+    steps = mixing.fit_rates(scored, targets, max_rate, total)
+    got = (n * mixing.rates(p, steps, max_rate)) @ p / total
+    assert (np.abs(got - targets).max() <= mixing.TOLERANCE) == can_be_met
+
+    # Plain projected gradient with very many steps of the same problem.
+    every = (p * n[:, None]).T @ p
+    weigh = np.linalg.inv(every + np.eye(3) * 0.01 * np.trace(every))
+    rate = np.ones(400)
+    for _ in range(100_000):
+        rate = np.clip(rate - p @ (weigh @ ((n * rate) @ p - targets * total)), 0, max_rate)
+    assert np.abs((n * rate) @ p / total - got).max() < 5 * mixing.TOLERANCE
+
+
+def test_mixing_of_odd_rows_and_without_documents(table, spark, odd_rows):
+    labels = spark.createDataFrame([(4, "clean"), (5, "toxic")], "doc_id long, label string")
+    for rows in (odd_rows, []):
+        docs = table(rows).withColumn("copies", F.lit("x"))
+        rated = mixing.with_rates(docs, mixing.fit_mixture(docs, labels, mixing.TARGETS))
+        assert rated.count() == len(rows) and rated.where("rate IS NULL OR rate < 0").count() == 0
+        ones = mixing.sampled(rated.withColumn("rate", F.lit(1.0)))
+        assert ones.count() == len(rows) and ones.columns == rated.columns
