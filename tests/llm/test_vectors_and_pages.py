@@ -21,8 +21,7 @@ def vectors(spark):
     return rows, spark.createDataFrame([(*r, "x", "x") for r in rows], SCHEMA)
 
 
-def test_similar_vectors_equal_brute_force(vectors, spark, monkeypatch):
-    monkeypatch.setattr(similar_vectors, "TILE_ROWS", 64)
+def test_similar_vectors_equal_brute_force(vectors):
     rows, table = vectors
     usable = [r for r in rows if r[0] < 400]
     x = np.array([r[1] for r in usable], dtype=float)
@@ -34,11 +33,27 @@ def test_similar_vectors_equal_brute_force(vectors, spark, monkeypatch):
         group = np.where(near, group[None, :], len(usable)).min(axis=1)
     wanted = {r[0]: (int(near[k].sum()) - 1, int(usable[group[k]][0])) for k, r in enumerate(usable)}
     wanted |= {k: (0, k) for k in range(400, 406)}
-    got = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors.similar_vector_groups(table).collect()}
+    got = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors.similar_vector_groups(table, tile_rows=64).collect()}
     assert got == wanted
     assert similar_vectors.similar_vector_groups(table.where("false")).count() == 0
 
 
+def test_similar_vectors_of_several_lengths_in_crowded_tiles(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for k in range(240):  # a third lies close to one point
+        width = (6, 11)[k % 2]
+        x = np.ones(width) + rng.normal(size=width) * (0.2 if k % 3 == 0 else 2.0)
+        rows.append((k, x.astype(np.float32).tolist(), k % 4 // 2))
+    wanted = {}
+    for k, x, label in rows:
+        others = [np.dot(x, y) / np.linalg.norm(x) / np.linalg.norm(y) for j, y, m in rows if j != k and m == label and len(y) == len(x)]
+        wanted[k] = sum(c >= 0.93 for c in others)
+    table = spark.createDataFrame([(*r, "x", "x") for r in rows], SCHEMA)
+    got = {r.vec_id: r.n_links for r in similar_vectors.similar_vector_groups(table, tile_rows=5).collect()}
+    assert got == wanted and sum(wanted.values()) > 500
+
+
 def test_neighbours_equal_brute_force(vectors):
     rows, table = vectors
     usable = [r for r in rows if r[1] is not None and len(r[1]) == 16 and r[0] not in (401, 402, 403)]
