@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qcspark.config import BATCH_COLUMNS, BATCH_KEYS, DEFAULT_CONFIG, OOS, OOT, QCConfig
+from qcspark.config import BATCH_COLUMNS, BATCH_KEYS, DEFAULT_CONFIG, OOS, OOT, PASS, QCConfig
 from qcspark.functions.stats import mean_from, moment_columns
 from qcspark.functions.values import status_of_counts
 
@@ -71,3 +71,33 @@ def investigation_list(analysed: DataFrame, batches: DataFrame) -> DataFrame:
         & F.col("test_date").eqNullSafe(F.col("_t"))
     )
     return flagged.join(b, cond, "inner").drop("_p", "_b", "_t")
+
+
+def batch_release_check(delivered: DataFrame, analysed: DataFrame, rejected: DataFrame, products: DataFrame) -> DataFrame:
+    """Whether every planned result of each delivered batch arrived, was
+    accepted and has no flag: one row per batch_id, also for batches whose rows
+    were all rejected.
+
+    A batch delivered under several products, or without one, has a null
+    product and no planned replicates, so it is never ready.  Of a product that
+    the master lists twice, the larger number of replicates counts."""
+    name = F.when(F.min("product") == F.max("product"), F.min("product"))
+    batches = delivered.where(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(name.alias("product"))
+    planned = products.groupBy("product").agg(F.max("replicates").alias("planned_replicates"))
+    replicate = F.col("replicate")
+    accepted = analysed.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("_accepted"), F.count_if("is_oos").alias("_oos"), F.count_if("is_oot").alias("_oot"),
+        F.collect_set(F.when(replicate == F.floor(replicate), replicate)).alias("_replicates"),  # few: their range is checked
+    )
+    rows = batches.join(planned, "product", "left").join(accepted, "batch_id", "left").join(
+        rejected.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_rejected")), "batch_id", "left"
+    )
+    present = F.coalesce(F.size(F.filter("_replicates", lambda r: r <= F.col("planned_replicates"))), F.lit(0))
+    missing = F.when(F.col("planned_replicates") > 0, F.col("planned_replicates") - present)
+    status = F.when(F.col("_accepted") > 0, status_of_counts(F.col("_oos"), F.col("_oot")))
+    return rows.select(
+        "batch_id", "product", "planned_replicates", F.coalesce("_accepted", F.lit(0)).alias("accepted_results"),
+        F.coalesce("_rejected", F.lit(0)).alias("rejected_rows"),
+        F.when(F.col("planned_replicates") <= 0, 0).otherwise(missing).cast("bigint").alias("missing_replicates"),
+        status.alias("batch_status"),
+    ).withColumn("ready", F.coalesce((F.col("batch_status") == PASS) & (F.col("missing_replicates") == 0), F.lit(False)))

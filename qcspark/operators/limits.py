@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from qcspark.config import DEFAULT_CONFIG, QCConfig
 from qcspark.functions.stats import exact_decimal, mean_from, moment_columns, sd_from
-from qcspark.functions.values import is_finite, within
+from qcspark.functions.values import is_finite, round_half_up, within
 
 
 def in_spec_rows(accepted: DataFrame) -> DataFrame:
@@ -49,6 +49,40 @@ def product_control_limits(accepted: DataFrame, cfg: QCConfig = DEFAULT_CONFIG)
     return with_control_band(reference_stats(accepted, cfg), cfg)
 
 
+def variance_components(accepted: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per product: how far its baseline spreads within batches and between
+    them, by a one-way analysis of variance for batches of unequal size.
+
+    It tells whether wide control limits come from the measurement
+    (within_sd) or from the process (between_sd); between_share_pct is the
+    process's share of the variance.  within_sd is null when no batch has two
+    results, between_sd also when there is one batch only, and the share also
+    when all results are equal.  Results without product or batch are left
+    out.  Rows are combined to one per batch before anything is joined."""
+    base = in_spec_rows(accepted).where(F.col("product").isNotNull() & F.col("batch_id").isNotNull())
+    batches = base.groupBy("product", "batch_id").agg(*moment_columns("assay_result_pct", cfg.measurement_scale, "_m"))
+    n, size = F.col("_m_n"), F.col("result_count")
+    batches = batches.withColumns({"_mean": mean_from("_m"), "_within": F.coalesce(sd_from("_m"), F.lit(0.0)) ** 2 * (n - 1)})
+    products = batches.groupBy("product").agg(
+        F.sum(n).alias("result_count"), F.count(F.lit(1)).alias("batch_count"), F.sum(n.cast("double") * n).alias("_squares"),
+        F.sum("_within").alias("_within_sum"), (F.sum(n * F.col("_mean")) / F.sum(n)).alias("_center"),
+        (F.min("_m_min") < F.max("_m_max")).alias("_differ"),
+    )
+    between = batches.join(products.select("product", "_center"), "product").groupBy("product").agg(
+        F.sum(n * (F.col("_mean") - F.col("_center")) ** 2).alias("_between_sum")
+    )
+    others = F.nullif(F.col("batch_count") - 1, F.lit(0))
+    within_var = F.col("_within_sum") / F.nullif(size - F.col("batch_count"), F.lit(0))
+    excess = (F.col("_between_sum") / others - F.col("_w")) / ((size - F.col("_squares") / size) / others)
+    out = products.join(between, "product").withColumn("_w", within_var)
+    out = out.withColumn("_b", F.when(excess < 0, 0.0).otherwise(excess))
+    share = F.when(F.col("_differ"), 100 * F.col("_b") / F.nullif(F.col("_b") + F.col("_w"), F.lit(0.0)))
+    return out.select(
+        "product", "result_count", "batch_count", round_half_up(F.sqrt("_w"), 6).alias("within_sd"),
+        round_half_up(F.sqrt("_b"), 6).alias("between_sd"), round_half_up(share, 6).alias("between_share_pct"),
+    )
+
+
 def baseline_size_violations(limits: DataFrame) -> DataFrame:
     """Products whose limits rest on fewer than two baseline results."""
     sd = F.col("reference_sd")

@@ -128,6 +128,11 @@ def reference_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return limit_ops.reference_stats(accepted_results(spark, base_dir))
 
 
+def variance_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spread of each product's baseline within its batches and between them."""
+    return limit_ops.variance_components(_analysis(spark, base_dir).accepted)
+
+
 def product_control_limits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three-sigma control limits fitted on each product's baseline over all history."""
     return limit_ops.product_control_limits(accepted_results(spark, base_dir))
@@ -370,6 +375,12 @@ def corrected_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyse(keyed_overrides(spark, base_dir), DEFAULT_CONFIG).analysed
 
 
+def batch_release_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each delivered batch is complete and free of flags after corrections."""
+    corrected = reliable_checkpoint(spark)(keyed_overrides(spark, base_dir))
+    return batch_ops.batch_release_check(corrected, analyse(corrected).analysed, _quarantined(corrected), tables.products(spark, base_dir))
+
+
 def correction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """What became of every correction: its outcome, and the sample's label before and after it."""
     delivered = tables.assay_results(spark, base_dir)

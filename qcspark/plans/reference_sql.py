@@ -712,3 +712,54 @@ SELECT o.product, o.reference_n AS own_n, o.reference_mean AS own_mean, o.refere
        (SELECT count(*) FROM results r WHERE r.product = o.product AND r.qc_status <> 'OOS'
         AND NOT r.assay_result_pct BETWEEN o.control_lower_3sd AND o.control_upper_3sd) AS lab_outside_own
 FROM own o JOIN lab l ON l.product = o.product WHERE o.reference_mean IS NOT NULL"""
+
+VARIANCE_COMPONENTS_SQL = f"""WITH baseline AS (
+    SELECT * FROM ({IN_SPEC_ROWS_SQL}) WHERE product IS NOT NULL AND batch_id IS NOT NULL
+),
+placed AS (
+    SELECT product, batch_id, assay_result_pct AS x, avg(assay_result_pct) OVER (PARTITION BY product, batch_id) AS batch_mean,
+           avg(assay_result_pct) OVER (PARTITION BY product) AS product_mean,
+           count(*) OVER (PARTITION BY product, batch_id) AS n
+    FROM baseline
+),
+sums AS (
+    SELECT product, count(*) AS total, count(DISTINCT batch_id) AS k, sum((x - batch_mean) ** 2) AS within_sum,
+           sum((batch_mean - product_mean) ** 2) AS between_sum, sum(n) AS squares, min(x) < max(x) AS differ
+    FROM placed GROUP BY product
+),
+parts AS (
+    SELECT *, CASE WHEN total > k THEN within_sum / (total - k) END AS w,
+           CASE WHEN total > k AND k > 1 THEN greatest(0, (between_sum / (k - 1) - within_sum / (total - k))
+                / ((total - squares / total) / (k - 1))) END AS b
+    FROM sums
+)
+SELECT product, total AS result_count, k AS batch_count, round(sqrt(w), 6) AS within_sd, round(sqrt(b), 6) AS between_sd,
+       CASE WHEN differ THEN round(100 * b / (b + w), 6) END AS between_share_pct
+FROM parts"""
+
+BATCH_RELEASE_CHECK_SQL = f"""WITH corrected AS ({CORRECTED_ANALYSIS_SQL}),
+rejected AS (
+    WITH assay_results AS ({KEYED_OVERRIDES_SQL}) SELECT * FROM ({QUARANTINED_RESULTS_SQL})
+),
+delivered AS (
+    SELECT batch_id, CASE WHEN count(DISTINCT product) = 1 THEN min(product) END AS product
+    FROM assay_results WHERE batch_id IS NOT NULL GROUP BY batch_id
+),
+checked AS (
+    SELECT d.batch_id, d.product, (SELECT max(replicates) FROM products p WHERE p.product = d.product) AS planned_replicates,
+           (SELECT count(*) FROM corrected c WHERE c.batch_id = d.batch_id) AS accepted_results,
+           (SELECT count(*) FROM rejected r WHERE r.batch_id = d.batch_id) AS rejected_rows,
+           (SELECT CASE WHEN bool_or(is_oos) THEN 'OOS' WHEN bool_or(is_oot) THEN 'OOT' WHEN count(*) > 0 THEN 'PASS' END
+            FROM corrected c WHERE c.batch_id = d.batch_id) AS batch_status
+    FROM delivered d
+),
+counted AS (
+    SELECT k.*, planned_replicates - (
+               SELECT count(DISTINCT replicate) FROM corrected c
+               WHERE c.batch_id = k.batch_id AND replicate = floor(replicate) AND replicate BETWEEN 1 AND planned_replicates
+           ) AS missing_replicates
+    FROM checked k
+)
+SELECT batch_id, product, planned_replicates, accepted_results, rejected_rows, missing_replicates, batch_status,
+       coalesce(batch_status = 'PASS' AND missing_replicates = 0, false) AS ready
+FROM counted"""

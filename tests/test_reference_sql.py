@@ -28,6 +28,8 @@ JOBS = {
     "relabelled_results": jobs.relabelled_results,
     "annual_product_review": jobs.annual_product_review,
     "correction_audit": jobs.correction_audit,
+    "variance_components": jobs.variance_components,
+    "batch_release_check": jobs.batch_release_check,
     "contract_lab_comparison": jobs.contract_lab_comparison,
     "record_reconciliation": publish.record_reconciliation,
     "instrument_signal": jobs.instrument_signal,
@@ -85,11 +87,11 @@ ODD = [
     "accepted_results", "quarantined_results", "analysed_results", "batch_summary", "batch_over_batch",
     "instrument_signal", "duplicate_sample_ids", "filter_kpis", "control_chart_points", "strict_validation",
     "keyed_overrides", "apply_result_corrections", "approved_limit_classification", "split_batches",
-    "lab_export_ingest", "lab_export_validation",
+    "lab_export_ingest", "lab_export_validation", "batch_release_check",
 ]
 
 # Jobs whose reference SQL averages in floating point.
-ROUNDED = {"sustained_shifts", "annual_product_review", "contract_lab_comparison"}
+ROUNDED = {"sustained_shifts", "annual_product_review", "contract_lab_comparison", "variance_components"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
