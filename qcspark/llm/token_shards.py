@@ -38,23 +38,19 @@ from qcspark.llm.pieces import PieceEncoder, printable_bytes, read_vocabulary
 from qcspark.session import checkpoint_dir
 
 SHARD_TOKENS = 1 << 20
-ROUNDS = 5
 MIN_PAIR_COUNT = 64  # a rule must replace at least so many pairs of its shard
+LEFT, RIGHT, NEW = 1, 2, 4  # places of a symbol in pairs
 SHARD_SCHEMA = (
     "part int, place int, part_offset long, n_docs int, n_tokens long, doc_ids binary, doc_nulls binary, "
     "doc_tokens binary, doc_symbols binary, base int, rules binary, rule_lengths binary, symbols binary"
 )
 
 
-def frequent_pairs(symbols: np.ndarray, closed: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+def frequent_pairs(left: np.ndarray, right: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs that occur at least min_count times, most frequent first.
-
-    A pair does not start at a closed symbol (the end of a document).  Counts
-    of hashed pairs rule out most positions before the exact count."""
-    left, right = symbols[:-1], symbols[1:]
+    Counts of hashed pairs rule out most of them before the exact count."""
     bins = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA6B)) >> np.uint32(14)
-    often = np.bincount(bins, minlength=1 << 18) >= min_count
-    at = np.flatnonzero(often[bins] & ~closed[:-1])
+    at = np.flatnonzero((np.bincount(bins, minlength=1 << 18) >= min_count)[bins])
     pairs, counts = np.unique(left[at].astype(np.uint64) << np.uint64(32) | right[at], return_counts=True)
     enough = counts >= min_count
     pairs, counts = pairs[enough], counts[enough]
@@ -62,40 +58,63 @@ def frequent_pairs(symbols: np.ndarray, closed: np.ndarray, min_count: int) -> t
     return (pairs[order] >> np.uint64(32)).astype(np.uint32), (pairs[order] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 
-def compatible(left: np.ndarray, right: np.ndarray, n_symbols: int) -> np.ndarray:
+def compatible(left: np.ndarray, right: np.ndarray, side: np.ndarray) -> np.ndarray:
     """Flags of pairs that can be replaced at once: no symbol is the left part
     of one chosen pair and the right part of another, so no two occurrences
-    overlap.  More frequent pairs choose first; the others wait a round."""
-    side = np.zeros(n_symbols, dtype=np.int8)
+    overlap.  A pair of equal symbols has its symbol for itself.  More frequent
+    pairs choose first; the others wait a round.  side gets LEFT and RIGHT for
+    the symbols of the chosen pairs."""
     chosen = np.zeros(len(left), dtype=bool)
     for k, (a, b) in enumerate(zip(left.tolist(), right.tolist(), strict=True)):
-        if a != b and side[a] != 2 and side[b] != 1:
-            side[a], side[b] = 1, 2
+        if (side[a] | side[b]) == 0 if a == b else not (side[a] & RIGHT or side[b] & LEFT):
+            side[a] |= LEFT
+            side[b] |= RIGHT
             chosen[k] = True
     return chosen
 
 
+def pair_starts(symbols: np.ndarray, closed: np.ndarray) -> np.ndarray:
+    """Flags of the places where a pair may start: not at a closed symbol (the
+    end of a document), and in a run of one symbol at every second place."""
+    starts = ~closed[:-1]
+    equal = np.flatnonzero((symbols[:-1] == symbols[1:]) & starts)
+    if len(equal):
+        begins = np.diff(equal, prepend=-2) != 1
+        run = equal[np.maximum.accumulate(np.where(begins, np.arange(len(equal)), 0))]
+        starts[equal[(equal - run) % 2 == 1]] = False
+    return starts
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> dict:
-    """Grammar of one shard.  ends: offset after each document's last id."""
+    """Grammar of one shard.  ends: offset after each document's last id.
+
+    Rounds go on until no pair occurs MIN_PAIR_COUNT times.  After the first
+    one, only pairs with a new symbol and pairs that had to wait can be
+    frequent, so only these are counted."""
     symbols = ids.astype(np.uint32)
     closed = np.zeros(len(symbols), dtype=bool)
     closed[ends[ends > 0] - 1] = True
     rules = [np.zeros((0, 2), np.uint32)]
     lengths = np.ones(base, dtype=np.int64)
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        left, right = frequent_pairs(symbols, closed, MIN_PAIR_COUNT)
-        chosen = compatible(left, right, len(lengths))
-        left, right = left[chosen], right[chosen]
+    news = np.full(base, NEW, dtype=np.uint8)  # what each symbol may be part of
+    while len(symbols) > 1:
+        of_left, of_right = news[symbols[:-1]], news[symbols[1:]]
+        countable = ((of_left | of_right) & NEW > 0) | ((of_left & LEFT > 0) & (of_right & RIGHT > 0))
+        at = np.flatnonzero(countable & pair_starts(symbols, closed))
+        left, right = frequent_pairs(symbols[at], symbols[at + 1], MIN_PAIR_COUNT)
         if not len(left):
             break
+        side = np.zeros(len(lengths), dtype=np.uint8)
+        chosen = compatible(left, right, side)
+        news = np.zeros(len(lengths) + int(chosen.sum()), dtype=np.uint8)
+        news[len(lengths):] = NEW
+        news[left[~chosen]] |= LEFT
+        news[right[~chosen]] |= RIGHT
+        left, right = left[chosen], right[chosen]
         keys = left.astype(np.uint64) << np.uint64(32) | right
         order = np.argsort(keys)
         keys = keys[order]
-        side = np.zeros(len(lengths), dtype=np.int8)
-        side[left], side[right] = 1, 2
-        at = np.flatnonzero((side[symbols[:-1]] == 1) & (side[symbols[1:]] == 2) & ~closed[:-1])
+        at = at[(side[symbols[at]] & LEFT > 0) & (side[symbols[at + 1]] & RIGHT > 0)]
         pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
         found = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
         hit = keys[found] == pairs

@@ -60,3 +60,23 @@ def test_grammar_expands_any_range():
     per_doc = np.diff(np.r_[0, np.flatnonzero(g["closed"]) + 1])
     shard = {k: g[k].tobytes() for k in ("rules", "rule_lengths", "symbols")} | {"base": 100, "doc_symbols": per_doc.astype(np.uint32).tobytes()}
     assert token_shards.read_range(shard, 1, 13, 29).tolist() == ids[7013:7029].tolist()
+
+
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(5)
+    words = [rng.integers(0, 40, rng.integers(1, 60)) for _ in range(12)] + [np.full(701, 3), np.full(64, 4)]
+    docs = [np.concatenate([words[k] for k in rng.integers(0, len(words), 9)]) for _ in range(120)]
+    ids, ends = np.concatenate(docs), np.cumsum([len(d) for d in docs])
+    g = token_shards.compress(ids, ends, 40)
+    pool, starts, lengths = token_shards.expansions(g["rules"], g["rule_lengths"], 40)
+    assert flat.gather(pool, starts[g["symbols"]], lengths[g["symbols"]]).tolist() == ids.tolist()
+    assert g["rule_lengths"].max() > 64 and any(a == b for a, b in g["rules"].tolist())
+    counts, k, last = {}, 0, None
+    while k < len(g["symbols"]) - 1:  # a run of one symbol holds half as many pairs
+        pair = (int(g["symbols"][k]), int(g["symbols"][k + 1]))
+        overlaps = pair[0] == pair[1] and last == (pair, k - 1)
+        if not g["closed"][k] and not overlaps:
+            counts[pair] = counts.get(pair, 0) + 1
+            last = (pair, k)
+        k += 1
+    assert max(counts.values()) < token_shards.MIN_PAIR_COUNT
