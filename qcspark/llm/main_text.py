@@ -5,8 +5,8 @@ one opinion, its parent and children give others, and sum-product weighs them
 all.  The model is fitted on pages whose own markup tells which part is the
 article.  Some are changed first, so that the model also reads other kinds of
 pages: the names of the article are hidden, furniture stands within the
-article, or paragraphs stand within furniture, as reader comments do.  Where
-too few pages have such markup, made-up example pages are added.
+article, or paragraphs stand within furniture, as reader comments do.  Made-up
+example pages are always added, so pages without such markup can be read too.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from qcspark.llm.page_tree import ARTICLE_TAGS, PageTree, inside
 from qcspark.llm.tree_model import TreeModel, fit, sum_product
 
 MAX_TRAINING_PAGES = 600
-MIN_LABELLED_PAGES = 20  # with fewer, example pages are added
+MAX_TRAINING_CHARS = 100_000  # longer pages are not learned from
 EXAMPLE_PAGES = 400
 PAGES_AT_ONCE = 256
 FURNITURE, ARTICLE, PARAGRAPH, LIST, INSIDE = 1, 2, 5, 6, 17  # columns of the features
@@ -43,12 +43,10 @@ def markup_labels(tree: PageTree, features: np.ndarray, example: bool = False) -
 
 def fit_pages(pages: list[str]) -> TreeModel:
     """Fit on the pages with article markup among a bounded list of pages, and
-    on example pages if these are few."""
+    on example pages."""
     all_features, parents, all_labels, n = [], [], [], 0
     for number, html in enumerate(chain(pages, example_pages(EXAMPLE_PAGES))):
         example = number >= len(pages)
-        if number == len(pages) and len(all_labels) >= MIN_LABELLED_PAGES:
-            break
         tree = PageTree(html)
         features = tree.features()
         labels = markup_labels(tree, features, example)
@@ -108,8 +106,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
 
 
 def page_sample(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> list[str]:
-    """Pages with article markup, at most max_pages, chosen by a hash of the id."""
-    telling = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    """Pages with article markup, at most max_pages of at most
+    MAX_TRAINING_CHARS characters, chosen by a hash of the id."""
+    telling = pages.where((F.length("html") <= MAX_TRAINING_CHARS) & F.col("html").rlike("(?i)<(article|main)[ >]"))
     ids = telling.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
     chosen = telling.join(F.broadcast(ids), "page_id", "left_semi").select("html").limit(max_pages)
     return [r["html"] for r in chosen.collect()]
