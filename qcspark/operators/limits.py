@@ -22,11 +22,51 @@ def in_spec_rows(accepted: DataFrame) -> DataFrame:
     return accepted.where(is_finite("assay_result_pct") & within("assay_result_pct", "spec_lower_pct", "spec_upper_pct"))
 
 
+def baseline_sums(accepted: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per non-null product: the sums over its baseline that limits are fitted from."""
+    base = in_spec_rows(accepted).where(F.col("product").isNotNull())
+    return base.groupBy("product").agg(*moment_columns("assay_result_pct", cfg.measurement_scale, "_m"))
+
+
+def updated_sums(before: DataFrame, removed: DataFrame, added: DataFrame, accepted: DataFrame, checkpoint,
+                 cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Baseline sums after some results were removed and others added, equal to
+    baseline_sums(accepted).
+
+    Decimal sums are exact, so those of the removed results can be taken off.
+    Only products whose smallest or largest value was removed, or that hold
+    values summed in floating point, are summed again from accepted, the
+    results as they are now.  checkpoint writes the few rows of sums first, so
+    Spark knows their size when it joins them to the results."""
+    sums = ["_m_n", "_m_s", "_m_ss", "_m_inexact", "_m_pinf", "_m_ninf", "_m_nan"]
+    ends = ["_m_min", "_m_max"]
+    parts = before.select("product", *sums, *ends, F.lit("before").alias("part"))
+    parts = parts.unionByName(removed.select("product", *[(-F.col(c)).alias(c) for c in sums], *ends, F.lit("removed").alias("part")))
+    parts = parts.unionByName(added.select("product", *sums, *ends, F.lit("added").alias("part")))
+
+    def of(part: str, c: str):
+        return F.max(F.when(F.col("part") == part, F.col(c)))
+
+    low, high = (of("removed", c) for c in ends)
+    known_low = low.isNull() | (low > of("before", "_m_min")) | F.coalesce(of("added", "_m_min") <= low, F.lit(False))
+    known_high = high.isNull() | (high < of("before", "_m_max")) | F.coalesce(of("added", "_m_max") >= high, F.lit(False))
+    merged = checkpoint(parts.groupBy("product").agg(
+        *[F.sum(c).alias(c) for c in sums],
+        F.least(of("before", "_m_min"), of("added", "_m_min")).alias("_m_min"),
+        F.greatest(of("before", "_m_max"), of("added", "_m_max")).alias("_m_max"),
+        (known_low & known_high & (F.sum("_m_inexact") == 0)).alias("_known"),
+    ).where("_m_n > 0"))
+    again = baseline_sums(accepted.join(merged.where("NOT _known").select("product"), "product", "left_semi"), cfg)
+    return merged.where("_known").drop("_known").unionByName(again, allowMissingColumns=True)
+
+
 def reference_stats(accepted: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per non-null product: mean, sample deviation and count of its baseline."""
-    base = in_spec_rows(accepted).where(F.col("product").isNotNull())
-    m = base.groupBy("product").agg(*moment_columns("assay_result_pct", cfg.measurement_scale, "_m"))
-    return m.select(
+    return stats_from_sums(baseline_sums(accepted, cfg))
+
+
+def stats_from_sums(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "product",
         mean_from("_m").alias("reference_mean"),
         sd_from("_m").alias("reference_sd"),

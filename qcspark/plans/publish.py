@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from qcspark.operators.batches import batch_summary
 from qcspark.operators.classify import analysed_results, strip_derived
 from qcspark.operators.corrections import apply_result_corrections as merge_corrections
 from qcspark.operators.corrections import latest_corrections
-from qcspark.operators.limits import product_control_limits
+from qcspark.operators.limits import baseline_sums, stats_from_sums, updated_sums, with_control_band
 from qcspark.operators.validation import (
     accepted_from_versions,
     enforce,
@@ -72,37 +73,53 @@ def run_analysis(delivered: DataFrame, out_dir: str, cfg: QCConfig = DEFAULT_CON
     spark = delivered.sparkSession
     if strict:
         enforce(strict_checks(delivered, cfg))
-    run_id = storage.new_run_id()
     delivered = strip_derived(delivered)
+    # One per-sample aggregation serves both the accepted rows and the
+    # conflicting sample_ids.
+    versions = reliable_checkpoint(spark)(sample_versions(delivered))
+    conflicts = reliable_checkpoint(spark)(versions.where("conflict").select("sample_id"))
+    rows = Observation()
+    judged = with_reasons(delivered, cfg, conflicts).observe(rows, F.count(F.lit(1)).alias("delivered"))
+    return publish_run(
+        accepted_from_versions(versions, cfg), judged.where("reason IS NOT NULL"), lambda accepted: baseline_sums(accepted, cfg),
+        lambda: rows.get["delivered"], out_dir, cfg, with_exports,
+    )
+
+
+def publish_run(accepted: DataFrame, quarantined: DataFrame, sums_of: Callable[[DataFrame], DataFrame],
+                delivered_rows: Callable[[], int], out_dir: str, cfg: QCConfig, with_exports: bool) -> str:
+    """Write all tables of a run from its accepted and quarantined rows; returns the run id.
+
+    sums_of gives the baseline sums of the written accepted rows;
+    delivered_rows, called after the quarantine is written, the number of
+    delivered rows."""
+    spark = accepted.sparkSession
+    run_id = storage.new_run_id()
 
     def write(df, name, **layout):
         storage.write_table(df, out_dir, run_id, name, **layout)
         return spark.read.parquet(storage.run_path(out_dir, run_id, name))
 
-    # One per-sample aggregation serves both the accepted rows and the
-    # conflicting sample_ids.
-    versions = reliable_checkpoint(spark)(sample_versions(delivered))
-    samples, rows, labels = Observation(), Observation(), Observation()
+    samples, rejected, labels = Observation(), Observation(), Observation()
     count = F.count(F.lit(1))
-    accepted = write(accepted_from_versions(versions, cfg), "raw_results", observe=(samples, count.alias("accepted")), **RESULT_LAYOUT)
-    conflicts = reliable_checkpoint(spark)(versions.where("conflict").select("sample_id"))
-    judged = with_reasons(delivered, cfg, conflicts)
-    judged = judged.observe(rows, count.alias("delivered"), F.count("reason").alias("quarantined"))
-    write(judged.where("reason IS NOT NULL"), "quarantined_results")
-    limits = write(product_control_limits(accepted, cfg), "product_control_limits")
+    accepted = write(accepted, "raw_results", observe=(samples, count.alias("accepted")), **RESULT_LAYOUT)
+    write(quarantined, "quarantined_results", observe=(rejected, count.alias("quarantined")))
+    delivered = {"delivered": delivered_rows()}
+    sums = write(sums_of(accepted), "baseline_sums")
+    limits = write(with_control_band(stats_from_sums(sums), cfg), "product_control_limits")
     missing = {
         "null_product": F.col("product").isNull(), "null_batch": F.col("batch_id").isNull(),
         "no_limits": F.col("product").isNotNull() & F.col("control_lower_3sd").isNull(),
     }
     analysed = write(analysed_results(accepted, limits, cfg.keep_unmatched), "analysed_results", **RESULT_LAYOUT, observe=(
         labels, count.alias("analysed"), *[F.count_if(c).alias(name) for name, c in missing.items()]))
-    write(reconciliation(spark, samples.get | rows.get | labels.get), "record_reconciliation")
+    write(reconciliation(spark, delivered | samples.get | rejected.get | labels.get), "record_reconciliation")
     batches = write(batch_summary(analysed, cfg), "batch_summary", **BATCH_LAYOUT)
     ckpt = reliable_checkpoint(spark)
     write(reports.control_chart_points(analysed, ckpt), "control_chart_points")
     write(reports.control_chart_lines(analysed, limits), "control_chart_lines")
-    names = ["raw_results", "quarantined_results", "product_control_limits", "analysed_results", "batch_summary",
-             "control_chart_points", "control_chart_lines", "record_reconciliation"]
+    names = ["raw_results", "quarantined_results", "baseline_sums", "product_control_limits", "analysed_results",
+             "batch_summary", "control_chart_points", "control_chart_lines", "record_reconciliation"]
     if with_exports:
         for name, df in (("analysed_results", analysed), ("batch_summary", batches)):
             storage.write_csv(df, storage.run_path(out_dir, run_id, f"csv/{name}"))
@@ -266,9 +283,13 @@ def _ingested(spark: SparkSession, state_dir: str) -> list[tuple[int, str]]:
     return sorted((r["refresh_no"], r["attempt"]) for r in rows)
 
 
-def _published_upto(spark: SparkSession, state_dir: str) -> int:
-    rows = _read_log(spark, f"{state_dir}/{PUBLISHED_LOG}", "refresh_no long, run_id string")
-    return max((r["refresh_no"] for r in rows), default=0)
+PUBLISHED_SCHEMA = "refresh_no long, run_id string, config string"
+
+
+def _last_published(spark: SparkSession, state_dir: str) -> tuple[int, str | None, str | None]:
+    """The last refresh that was published, its run and its settings."""
+    rows = _read_log(spark, f"{state_dir}/{PUBLISHED_LOG}", PUBLISHED_SCHEMA)
+    return max(((r["refresh_no"], r["run_id"], r["config"]) for r in rows), default=(0, None, None), key=lambda r: r[:2])
 
 
 def ingest_new_files(delivered: DataFrame, state_dir: str, max_files: int | None = None) -> tuple[int, int]:
@@ -311,37 +332,79 @@ def ingest_new_files(delivered: DataFrame, state_dir: str, max_files: int | None
 def republish(spark: SparkSession, state_dir: str, delivered_schema: T.StructType,
               cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
     """Publish the QC tables over every kept row and mark the refresh they
-    cover; returns the run summary."""
+    cover; returns the run summary.  They build on the last published refresh,
+    unless there is none or it had other settings."""
     state_dir = state_dir.rstrip("/")
     attempts = _ingested(spark, state_dir)
-    paths = [f"{state_dir}/rows/{n}-{a}" for n, a in attempts]
-    if paths:
-        kept = spark.read.schema(delivered_schema).parquet(*paths)
-    else:
-        kept = spark.createDataFrame([], delivered_schema)
     published = f"{state_dir}/published"
-    run_id = run_analysis(kept, published, cfg)
+    before, last_run, settings = _last_published(spark, state_dir)
+
+    def rows_of(refreshes: list[tuple[int, str]]) -> DataFrame:
+        paths = [f"{state_dir}/rows/{n}-{a}" for n, a in refreshes]
+        return spark.read.schema(delivered_schema).parquet(*paths) if paths else spark.createDataFrame([], delivered_schema)
+
+    if last_run is None or settings != repr(cfg):
+        run_id = run_analysis(rows_of(attempts), published, cfg)
+    else:
+        earlier, new = (rows_of([a for a in attempts if (a[0] > before) == late]) for late in (False, True))
+        run_id = extend_run(earlier, new, published, last_run, cfg)
     upto = max((n for n, _ in attempts), default=0)
-    spark.createDataFrame([(upto, run_id)], "refresh_no long, run_id string").coalesce(1).write.mode("append").json(
+    spark.createDataFrame([(upto, run_id, repr(cfg))], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").json(
         f"{state_dir}/{PUBLISHED_LOG}"
     )
     return run_summary_of(spark, published, run_id)
 
 
+def extend_run(earlier: DataFrame, new: DataFrame, out_dir: str, last_run: str, cfg: QCConfig = DEFAULT_CONFIG) -> str:
+    """Publish a run over earlier and new rows, given the last run over the
+    earlier ones; returns the run id.  The tables equal those of run_analysis
+    over all rows.
+
+    A new row can change only what became of its own sample.  So all rows of
+    the samples that new rows name are judged again, and take the place of what
+    the last run says of these samples.  Other samples are copied, and limits
+    are fitted from the last run's baseline sums."""
+    spark = new.sparkSession
+    ckpt = reliable_checkpoint(spark)
+    earlier, new = strip_derived(earlier), strip_derived(new)
+
+    def last(name: str) -> DataFrame:
+        return storage.read_published(spark, out_dir, name, last_run)
+
+    named = ckpt(new.where("sample_id IS NOT NULL").select("sample_id").distinct())
+    rows = ckpt(new.unionByName(earlier.join(named, "sample_id", "left_semi")))
+    versions = ckpt(sample_versions(rows))
+    judged = with_reasons(rows, cfg, versions.where("conflict").select("sample_id")).where("reason IS NOT NULL")
+    accepted = ckpt(accepted_from_versions(versions, cfg))
+    copied = last("quarantined_results").join(named, "sample_id", "left_anti")
+    quarantined = judged.unionByName(copied, allowMissingColumns=True).select(*judged.columns)
+    raw = last("raw_results")
+
+    def sums_of(all_accepted: DataFrame) -> DataFrame:
+        removed = baseline_sums(raw.join(named, "sample_id", "left_semi"), cfg)
+        return updated_sums(last("baseline_sums"), removed, baseline_sums(accepted, cfg), all_accepted, ckpt, cfg)
+
+    return publish_run(
+        raw.join(named, "sample_id", "left_anti").unionByName(accepted), quarantined, sums_of,
+        lambda: last("record_reconciliation").first()["delivered_rows"] + new.count(), out_dir, cfg, with_exports=True,
+    )
+
+
 def incremental_refresh(delivered: DataFrame, state_dir: str, max_files: int | None = None,
                         cfg: QCConfig = DEFAULT_CONFIG) -> tuple[int, DataFrame]:
     """One refresh: take the rows not processed yet, of max_files files, add
     them to the kept rows and republish the QC tables over all kept rows.
     Returns the number of files taken and the run summary.
 
-    Limits use all history, so the tables are republished in full.  When
-    no file is new, the tables are republished only if an earlier refresh
-    stopped after keeping its rows but before publishing them."""
+    Earlier rows are neither validated nor fitted again (see extend_run).
+    Limits use all history, so results are labelled anew.  When no file is new,
+    the tables are republished only if an earlier refresh stopped after keeping
+    its rows but before publishing them."""
     spark = delivered.sparkSession
     state_dir = state_dir.rstrip("/")
     refresh_no, taken = ingest_new_files(delivered, state_dir, max_files)
     published = f"{state_dir}/published"
-    if taken == 0 and _published_upto(spark, state_dir) >= refresh_no and storage.latest_run(spark, published):
+    if taken == 0 and _last_published(spark, state_dir)[0] >= refresh_no and storage.latest_run(spark, published):
         return 0, run_summary_of(spark, published)
     return taken, republish(spark, state_dir, delivered.schema, cfg)
 
@@ -383,7 +446,7 @@ def csv_result_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Part of the identity of a published run: raised when its tables change.
-PUBLISHED_FORMAT = 3
+PUBLISHED_FORMAT = 4
 
 
 def published_dir(spark: SparkSession, base_dir: str) -> str:

@@ -123,6 +123,39 @@ def test_a_file_that_is_loaded_in_two_parts(spark, tmp_path):
     assert _rows(storage.read_published(spark, f"{state}/published", "record_reconciliation")) == [tuple(counts)]
 
 
+def test_every_refresh_equals_a_full_run(spark, tmp_path):
+    """Later deliveries take away a product's extreme value, bring values that
+    are summed in floating point, remove a product's whole baseline, and repeat
+    rejected and conflicting samples."""
+    rows = [r[:11] + ("a.csv", dt.datetime(2025, 2, 1)) for r in fixture_rows()]
+    product = lambda p: [r for r in rows if r[2] == p]
+    in_spec = [r for r in product("P1") if r[6] <= r[5] <= r[7]]
+    again = lambda r, value, day: r[:5] + (value,) + r[6:11] + (f"{day}.csv", dt.datetime(2025, 2, day))
+    lone = ("L1", "L-1", "P8") + rows[0][3:]
+    lowest, highest = min(in_spec, key=lambda r: r[5]), max(in_spec, key=lambda r: r[5])
+    fresh = ("N1",) + again(in_spec[0], 100.125, 2)[1:]
+    inexact = ("N2",) + again(product("P2")[0], 50.12345, 2)[1:]
+    days = [
+        [*rows, lone, (None,) + rows[3][1:]],
+        [again(lowest, 99.5, 2), again(highest, highest[5], 2), again(lone, 1.0, 2), fresh, inexact],
+        [again(lowest, 99.5, 3), again(inexact, 101.0, 3), again(highest, 98.0, 3), (None,) + again(rows[3], 99.0, 3)[1:]],
+    ]
+    state, seen = str(tmp_path / "refresh"), []
+    for day, new in enumerate(days):
+        seen += new
+        delivered = spark.createDataFrame(seen, ASSAY_RESULTS_SCHEMA)
+        taken, _ = publish.incremental_refresh(delivered, state)
+        assert taken > 0
+        if day == 0:
+            continue
+        full = str(tmp_path / f"full{day}")
+        publish.run_analysis(delivered, full, with_exports=False)
+        for name in ("raw_results", "analysed_results", "batch_summary", "product_control_limits", "quarantined_results",
+                     "control_chart_points", "record_reconciliation"):
+            a, b = storage.read_published(spark, f"{state}/published", name), storage.read_published(spark, full, name)
+            assert _rows(a) == _rows(b.select(*a.columns)), (day, name)
+
+
 def test_reconciliation_of_rows_that_lack_something(spark, tmp_path):
     rows = fixture_rows()
     rows[0] = rows[0][:2] + (None,) + rows[0][3:]
