@@ -33,6 +33,10 @@ SEGMENT_BYTES = 2 << 20
 WINDOW = 10  # words of a phrase
 BLOCK_TERMS = 2_000_000  # words of searched items that are sent to the tasks at once
 PHRASES_AT_ONCE = 100_000
+CANDIDATES_AT_ONCE = 2_000_000  # starts of phrases in a segment that are looked at together
+# A segment is a row of some megabytes.  Tasks write and read a row group at
+# once, so it holds few of them, however long the file is.
+INDEX_LAYOUT = {"parquet.block.row.count.limit": 4}
 
 BETWEEN_WORDS = np.ones(256, dtype=bool)
 BETWEEN_WORDS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
@@ -147,6 +151,10 @@ class Segment:
         # Candidates: the places of the rarest word, shifted to the phrase's start.
         lead = terms[heads]
         sizes = np.diff(self.term_starts)[lead]
+        if len(chosen) > 1 and sizes.sum() > CANDIDATES_AT_ONCE:
+            middle = len(chosen) // 2
+            halves = [self._find(phrases, half, known, counts, slop) for half in (chosen[:middle], chosen[middle:])]
+            return tuple(np.concatenate(x) for x in zip(*halves, strict=True))
         phrase = np.repeat(np.arange(len(chosen)), sizes)
         at = np.arange(len(phrase)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + self.term_starts[lead][phrase]
         place = self.places[at]
@@ -255,7 +263,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     in ascending order of their text), contaminated.  Items with a null id mark words but are not
     listed.  Empty tables give no rows, or documents without hits."""
     materialize = reliable_checkpoint(docs.sparkSession)
-    index = materialize(index_documents(docs))
+    index = materialize(index_documents(docs), **INDEX_LAYOUT)
     found = materialize(phrase_matches(index, items, window))
     hits = found.groupBy("segment", "doc").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("words")))).cast("long").alias("n_hit"),

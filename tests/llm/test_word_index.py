@@ -1,6 +1,7 @@
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from qcspark.llm import word_index
@@ -72,3 +73,24 @@ def test_odd_rows_and_empty_tables(spark, table, odd_rows):
     assert sorted((str(r.doc_id), r.n_hit, r.item_ids) for r in got if r.contaminated) == [("4", 1, ["1"]), ("4", 1, ["1"]), ("None", 2, [])]
     assert word_index.contamination(table([]), items).count() == 0
     assert not any(r.contaminated for r in word_index.contamination(table(odd_rows), items.limit(0)).collect())
+
+
+def test_a_task_reads_and_searches_a_long_index_in_small_parts(spark, table, corpus, monkeypatch, tmp_path):
+    rows, items = corpus
+    monkeypatch.setattr(word_index, "SEGMENT_BYTES", 200)
+    index = word_index.index_documents(table(rows).coalesce(1))
+    index.write.options(**word_index.INDEX_LAYOUT).parquet(str(tmp_path / "index"))
+    file, = (pq.ParquetFile(p) for p in (tmp_path / "index").glob("*.parquet"))
+    sizes = [file.metadata.row_group(k).num_rows for k in range(file.num_row_groups)]
+    assert len(sizes) > 3 and max(sizes) <= 4
+
+    data = " ".join(t or "" for _, t in rows).encode()
+    terms, starts = word_index.terms_of(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    places = np.argsort(terms, kind="stable")
+    known, heads = np.unique(terms[places], return_index=True)
+    segment = word_index.Segment(starts, known, np.append(heads, len(terms)), places)
+    texts = [np.frombuffer((t or "").encode(), np.uint8) for _, t in items]
+    phrases = word_index.Phrases.of([i for i, _ in items], [word_index.terms_of(t, np.array([0, len(t)]))[0] for t in texts], 3)
+    whole = sorted(zip(*segment.find(phrases), strict=True))
+    monkeypatch.setattr(word_index, "CANDIDATES_AT_ONCE", 10)
+    assert whole and sorted(zip(*segment.find(phrases), strict=True)) == whole
