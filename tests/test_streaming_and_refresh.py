@@ -235,3 +235,13 @@ def test_refresh_after_a_stop_before_publishing_republishes(spark, tmp_path):
     assert _rows(summary) == _rows(publish.run_summary_of(spark, full))
     again_taken, _ = publish.incremental_refresh(delivered, state)
     assert again_taken == 0
+
+
+def test_stream_state_is_kept_on_disk_and_the_session_keeps_its_settings(spark, tmp_path):
+    from qcspark.streaming.results_stream import STATE_ON_DISK
+
+    spark.createDataFrame(fixture_rows(), ASSAY_RESULTS_SCHEMA).write.parquet(str(tmp_path / "in"))
+    usable = spark.createDataFrame([], "product string, limit_version int, control_lower_pct double, control_upper_pct double")
+    run_stream(spark, str(tmp_path / "in"), usable, str(tmp_path / "state"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "state/_checkpoint_samples/offsets/0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
