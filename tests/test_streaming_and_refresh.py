@@ -11,7 +11,7 @@ from qcspark.operators.validation import accepted_results, sample_versions
 from qcspark.plans import publish
 from qcspark.sources import storage
 from qcspark.sources.tables import ASSAY_RESULTS_SCHEMA
-from qcspark.streaming.results_stream import quarantined, run_stream
+from qcspark.streaming.results_stream import ResultStream, quarantined, run_stream
 from tests.fixtures import fixture_rows
 
 
@@ -245,3 +245,18 @@ def test_stream_state_is_kept_on_disk_and_the_session_keeps_its_settings(spark,
     run_stream(spark, str(tmp_path / "in"), usable, str(tmp_path / "state"))
     assert "RocksDBStateStoreProvider" in (tmp_path / "state/_checkpoint_samples/offsets/0").read_text()
     assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
+
+
+def test_a_micro_batch_reads_its_changed_samples_once(spark, tmp_path):
+    delivered = spark.createDataFrame(fixture_rows(), ASSAY_RESULTS_SCHEMA)
+    changed = sample_versions(delivered).drop("conflict").localCheckpoint()
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    usable = spark.createDataFrame([], "product string, limit_version int, control_lower_pct double, control_upper_pct double")
+    ResultStream(usable, str(tmp_path))(changed.mapInArrow(count, changed.schema), 0)
+    assert read.value == changed.count()
