@@ -91,3 +91,12 @@ def test_csv_without_a_required_column_reads_it_as_null(spark, tmp_path):
     assert row["instrument_id"] is None and row["lab_code"] == "L7" and row["assay_result_pct"] == 100.5
     missing = check_required_columns(spark, column_names(read_fields(spark, str(path)))).first()
     assert missing["missing_columns"] == ["instrument_id"]
+
+
+def test_a_large_csv_export_is_written_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(storage.CSV_FILES, "maxRecordsPerFile", 10)
+    rows = spark.createDataFrame(fixture_rows(), ASSAY_RESULTS_SCHEMA).coalesce(1)
+    storage.write_csv(rows, str(tmp_path / "export"))
+    assert len(list((tmp_path / "export").glob("*.csv"))) == 3
+    back = storage.read_csv(spark, str(tmp_path / "export"), rows.schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
