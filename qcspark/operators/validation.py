@@ -18,6 +18,8 @@ task.  Only the conflicting sample_ids are joined back to the rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,19 +95,33 @@ def sample_versions_one_pass(delivered: DataFrame) -> DataFrame:
     )
 
 
-def accepted_results(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per accepted sample_id with its required values unchanged."""
-    return accepted_from_versions(sample_versions(delivered), cfg)
-
+def accepted_results(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG,
+                     checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """One row per accepted sample_id with its required values unchanged.
 
-def accepted_from_versions(versions: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Accepted results from the output of sample_versions: samples with a
-    single version that passes the row checks."""
-    single = versions.where(~F.col("conflict"))
+    checkpoint: writes a table and reads it back.  With it the full rows are
+    shuffled and written once; without it everything is one lazy plan."""
+    if checkpoint:
+        return accepted_from_versions(*versions_and_conflicts(delivered, checkpoint), cfg)
+    single = sample_versions(delivered).where(~F.col("conflict"))
     rows = single.select(*[F.col("first_version")[c].alias(c) for c in REQUIRED_COLUMNS])
     return rows.where(row_rejection_reason(cfg).isNull())
 
 
+def versions_and_conflicts(delivered: DataFrame, checkpoint: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The distinct versions of all samples, and the sample_ids that have more
+    than one.  Only sample_ids are shuffled to find these."""
+    versions = checkpoint(delivered.where(F.col("sample_id").isNotNull()).select(*REQUIRED_COLUMNS).distinct())
+    counts = versions.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n"))
+    return versions, checkpoint(counts.where(F.col("n") > 1).select("sample_id"))
+
+
+def accepted_from_versions(versions: DataFrame, conflicts: DataFrame, cfg: QCConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Accepted results from the output of versions_and_conflicts: samples with
+    a single version that passes the row checks."""
+    return versions.where(row_rejection_reason(cfg).isNull()).join(conflicts, "sample_id", "left_anti").select(*REQUIRED_COLUMNS)
+
+
 def conflicting_samples(delivered: DataFrame) -> DataFrame:
     """sample_id values delivered with more than one version."""
     return sample_versions(delivered).where(F.col("conflict")).select("sample_id")

@@ -25,8 +25,8 @@ from qcspark.operators.limits import baseline_sums, stats_from_sums, updated_sum
 from qcspark.operators.validation import (
     accepted_from_versions,
     enforce,
-    sample_versions,
     strict_checks,
+    versions_and_conflicts,
     with_reasons,
 )
 from qcspark.plans.analysis import reliable_checkpoint
@@ -74,14 +74,13 @@ def run_analysis(delivered: DataFrame, out_dir: str, cfg: QCConfig = DEFAULT_CON
     if strict:
         enforce(strict_checks(delivered, cfg))
     delivered = strip_derived(delivered)
-    # One per-sample aggregation serves both the accepted rows and the
+    # The versions of the samples serve both the accepted rows and the
     # conflicting sample_ids.
-    versions = reliable_checkpoint(spark)(sample_versions(delivered))
-    conflicts = reliable_checkpoint(spark)(versions.where("conflict").select("sample_id"))
+    versions, conflicts = versions_and_conflicts(delivered, reliable_checkpoint(spark))
     rows = Observation()
     judged = with_reasons(delivered, cfg, conflicts).observe(rows, F.count(F.lit(1)).alias("delivered"))
     return publish_run(
-        accepted_from_versions(versions, cfg), judged.where("reason IS NOT NULL"), lambda accepted: baseline_sums(accepted, cfg),
+        accepted_from_versions(versions, conflicts, cfg), judged.where("reason IS NOT NULL"), lambda accepted: baseline_sums(accepted, cfg),
         lambda: rows.get["delivered"], out_dir, cfg, with_exports,
     )
 
@@ -373,9 +372,9 @@ def extend_run(earlier: DataFrame, new: DataFrame, out_dir: str, last_run: str,
 
     named = ckpt(new.where("sample_id IS NOT NULL").select("sample_id").distinct())
     rows = ckpt(new.unionByName(earlier.join(named, "sample_id", "left_semi")))
-    versions = ckpt(sample_versions(rows))
-    judged = with_reasons(rows, cfg, versions.where("conflict").select("sample_id")).where("reason IS NOT NULL")
-    accepted = ckpt(accepted_from_versions(versions, cfg))
+    versions, conflicts = versions_and_conflicts(rows, ckpt)
+    judged = with_reasons(rows, cfg, conflicts).where("reason IS NOT NULL")
+    accepted = ckpt(accepted_from_versions(versions, conflicts, cfg))
     copied = last("quarantined_results").join(named, "sample_id", "left_anti")
     quarantined = judged.unionByName(copied, allowMissingColumns=True).select(*judged.columns)
     raw = last("raw_results")

@@ -61,3 +61,20 @@ def test_hot_product_limits_and_batches_equal_brute_force(spark):
     assert got == dict(batches)
     assert a.analysed.agg(F.count(F.lit(1))).first()[0] == len(unique)
     assert set(a.analysed.columns) >= set(REQUIRED_COLUMNS)
+
+
+def test_written_versions_give_the_same_accepted_results_without_sorting_rows(spark, tmp_path):
+    rows = _rows()
+    odd = [rows[3][:5] + (x,) + rows[3][6:] for x in (float("nan"), None, -0.0)]
+    odd = [(f"S-ODD-{k % 2}", *r[1:]) for k, r in enumerate(odd * 2)] + [(None, *rows[5][1:])]
+    df = spark.createDataFrame(rows + odd, ASSAY_RESULTS_SCHEMA).repartition(9)
+    plans = []
+
+    def checkpoint(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        table.write.parquet(str(tmp_path / str(len(plans))))
+        return spark.read.parquet(str(tmp_path / str(len(plans))))
+
+    written = accepted_results(df, checkpoint=checkpoint)
+    assert sorted(map(str, written.collect())) == sorted(map(str, accepted_results(df).collect()))
+    assert plans and not any("SortAggregate" in plan for plan in plans)
