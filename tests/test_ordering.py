@@ -63,3 +63,35 @@ def test_control_chart_points_use_no_product_window(spark, sf_small):
     assert "Window" not in plan or "partitionBy" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert jobs.control_chart_points(spark, sf_small).where(F.col("observation_index") < 0).count() == 0
+
+
+def test_filter_charts_are_numbered_from_one_sort(spark):
+    from qcspark.operators.review import filtered_chart_points
+
+    rnd = random.Random(5)
+    rows = [(f"s{i:04d}", rnd.choice(["A", "A", "B", None]), f"b{rnd.randint(0, 9)}", rnd.randint(0, 20) or None, 1.0, 100.0,
+             rnd.choice(["PASS", "PASS", "OOT", "OOS"])) for i in range(600)]
+    analysed = spark.createDataFrame(
+        rows, "sample_id string, product string, batch_id string, test_date int, replicate double, assay_result_pct double, qc_status string"
+    ).repartition(5)
+    choices = [(1, None, None), (2, None, ["OOS", "OOT", "OOS"]), (3, ["B", "B", "none"], ["PASS", "HOLD", None]), (4, ["A"], []),
+               (5, [], None), (6, ["A", "B"], ["PASS", "OOS"])]
+    filters = spark.createDataFrame(choices, "filter_id long, products array<string>, statuses array<string>")
+    written = []
+
+    def checkpoint(df):
+        written.append(reliable_checkpoint(spark)(df))
+        return written[-1]
+
+    got = {(r.filter_id, r.sample_id): (r.product, r.observation_index) for r in filtered_chart_points(analysed, filters, checkpoint).collect()}
+    expected = {}
+    ordered = sorted((r for r in rows if r[1]), key=lambda r: (_key(r[3]), r[2], r[0]))
+    for number, products, statuses in choices:
+        places = {}
+        for r in ordered:
+            if (products is None or r[1] in products) and (statuses is None or r[6] in statuses):
+                expected[number, r[0]] = (r[1], places.setdefault(r[1], 0))
+                places[r[1]] += 1
+    assert got == expected
+    # What is written follows the results, not the filters that select them.
+    assert max(df.count() for df in written) == len(ordered) < len(expected)
