@@ -280,31 +280,27 @@ STRICT_CHECKS = (
 
 
 def strict_counts(delivered: DataFrame, cfg: QCConfig) -> DataFrame:
-    """One row with the violations of all checks, in order, from one scan.
+    """One row with the violations of all checks, in order.
 
-    Rows are counted by sample_id and product first, which Spark combines
-    before the shuffle.  A sample's rows are then counted once more by
-    product, so both the repeated keys and the baselines come from them."""
+    Rows are counted by product, which takes little memory.  Only the number of
+    distinct sample_ids needs a row for each sample; these rows hold nothing but
+    the sample_id."""
     invalid = F.col("test_date").isNull()
     for c in DOUBLE_VALUE_COLUMNS:
         invalid = invalid | is_missing(c)
     in_spec = F.col("assay_result_pct").between(F.col("spec_lower_pct"), F.col("spec_upper_pct"))
-    by_key = delivered.groupBy("sample_id", "product").agg(
+    by_product = delivered.groupBy("product").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(invalid).alias("invalid"), F.count_if(spec_order_violation()).alias("order"),
         F.count_if(replicate_range_violation(cfg)).alias("range"), F.count_if(in_spec).alias("in_spec"),
     )
-    # Each count goes to its key: a sample once, a product once.
-    sample = F.struct(F.lit("sample").alias("kind"), F.col("sample_id").alias("key"), "n", "invalid", "order", "range", F.lit(0).cast("long").alias("in_spec"))
-    none = [F.lit(0).cast("long").alias(c) for c in ("n", "invalid", "order", "range")]
-    product = F.struct(F.lit("product").alias("kind"), F.col("product").alias("key"), *none, "in_spec")
-    each = by_key.select(F.inline(F.array(sample, product))).groupBy("kind", "key").agg(
-        *[F.sum(c).alias(c) for c in ("n", "invalid", "order", "range", "in_spec")]
+    samples = delivered.where(F.col("sample_id").isNotNull()).select("sample_id").distinct().agg(F.count(F.lit(1)).alias("samples"))
+    total = by_product.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "invalid", "order", "range")],
+        F.count_if(F.col("product").isNotNull() & (F.col("in_spec") == 1)).alias("small"),
     )
-    known, total = F.col("key").isNotNull(), lambda c: F.coalesce(F.sum(c), F.lit(0))
-    repeated = F.when((F.col("kind") == "sample") & known, F.col("n") - 1).when(F.col("kind") == "sample", F.col("n"))
-    return each.agg(F.array(
-        F.lit(0).cast("long"), F.when(total("n") == 0, 1).otherwise(0).cast("long"), total(repeated), total("invalid"), total("order"), total("range"),
-        F.count_if((F.col("kind") == "product") & known & (F.col("in_spec") == 1)),
+    return total.crossJoin(samples).select(F.array(
+        F.lit(0).cast("long"), F.when(F.col("n") == 0, 1).otherwise(0).cast("long"), F.col("n") - F.col("samples"),
+        "invalid", "order", "range", "small",
     ).alias("violations"))
 
 

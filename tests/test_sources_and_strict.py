@@ -100,3 +100,18 @@ def test_a_large_csv_export_is_written_as_several_files(spark, tmp_path, monkeyp
     assert len(list((tmp_path / "export").glob("*.csv"))) == 3
     back = storage.read_csv(spark, str(tmp_path / "export"), rows.schema)
     assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_strict_counts_keep_only_the_id_of_each_sample(spark):
+    from qcspark.config import DEFAULT_CONFIG
+    from qcspark.operators.validation import strict_counts
+
+    rows = [list(r) for r in fixture_rows()]
+    rows += [rows[0], rows[0][:2] + ["another product"] + rows[0][3:], [None] + rows[1][1:], [None] + rows[2][1:2] + [None] + rows[2][3:]]
+    delivered = spark.createDataFrame(rows, ASSAY_RESULTS_SCHEMA)
+    counts = strict_counts(delivered, DEFAULT_CONFIG)
+    assert counts.first()["violations"] == [0, 0, 4, 0, 0, 0, 1]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    by_sample = [line for line in plan.splitlines() if "Aggregate(keys=[sample_id" in line]
+    assert by_sample and all("functions=[]" in line for line in by_sample)
+    assert strict_counts(delivered.limit(0), DEFAULT_CONFIG).first()["violations"] == [0, 1, 0, 0, 0, 0, 0]
