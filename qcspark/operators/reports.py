@@ -172,7 +172,7 @@ def batch_over_batch(batches: DataFrame, checkpoint: Callable[[DataFrame], DataF
 def canonical_order(analysed: DataFrame, checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Position of every analysed result in review order."""
     keys = ["product", "test_date", "batch_id", "replicate", "sample_id"]
-    return assign_positions(analysed.select(*keys), keys, checkpoint).select("sample_id", "position")
+    return assign_positions(analysed.select(*keys), keys, checkpoint, keep=["sample_id"])
 
 
 def batch_order(batches: DataFrame, checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -95,3 +95,19 @@ def test_filter_charts_are_numbered_from_one_sort(spark):
     assert got == expected
     # What is written follows the results, not the filters that select them.
     assert max(df.count() for df in written) == len(ordered) < len(expected)
+
+
+def test_review_order_writes_only_the_ids(spark):
+    from qcspark.operators.reports import canonical_order
+
+    rows = [(f"s{i}", "A" if i % 2 else "B", f"b{i % 3}", i % 5, 1.0) for i in range(50)]
+    analysed = spark.createDataFrame(rows, "sample_id string, product string, batch_id string, test_date int, replicate double")
+    written = []
+
+    def checkpoint(df):
+        written.append(set(df.columns))
+        return reliable_checkpoint(spark)(df)
+
+    got = {r.sample_id: r.position for r in canonical_order(analysed, checkpoint).collect()}
+    assert got == {r[0]: i for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[3], r[2], r[4], r[0])))}
+    assert written == [{"sample_id", "_rowid"}]
