@@ -260,3 +260,17 @@ def test_a_micro_batch_reads_its_changed_samples_once(spark, tmp_path):
     usable = spark.createDataFrame([], "product string, limit_version int, control_lower_pct double, control_upper_pct double")
     ResultStream(usable, str(tmp_path))(changed.mapInArrow(count, changed.schema), 0)
     assert read.value == changed.count()
+
+
+def test_a_backlog_is_taken_in_micro_batches_of_limited_size(spark, tmp_path, monkeypatch):
+    from qcspark.streaming import results_stream
+
+    monkeypatch.setattr(results_stream, "BATCH_BYTES", 1, raising=False)
+    rows = _delivery(fixture_rows())
+    for k in range(3):
+        spark.createDataFrame(rows[k::3], ASSAY_RESULTS_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    usable = usable_approved_limits(_approved(spark))
+    handler = run_stream(spark, str(tmp_path / "in"), usable, str(tmp_path / "state"))
+    assert len(list((tmp_path / "state/changes").iterdir())) == 3
+    expected = approved_limit_classification(accepted_results(spark.createDataFrame(rows, ASSAY_RESULTS_SCHEMA)), usable)
+    assert _rows(handler.read(spark, "classified")) == _rows(expected)
