@@ -685,15 +685,20 @@ LEFT JOIN analysed a ON a.sample_id = c.sample_id
 LEFT JOIN corrected n ON n.sample_id = c.sample_id AND n.correction_id = c.correction_id"""
 
 ANNUAL_PRODUCT_REVIEW_SQL = f"""WITH corrected AS ({CORRECTED_ANALYSIS_SQL}),
+finite_results AS (
+    SELECT *, CASE WHEN isfinite(assay_result_pct) THEN assay_result_pct END AS finite,
+           CASE WHEN abs(assay_result_pct) < 1e6 THEN assay_result_pct END AS small
+    FROM corrected
+),
 years AS (
     SELECT product, year(test_date) AS year, count(*) AS result_count, count(DISTINCT batch_id) AS batch_count,
            count(*) FILTER (WHERE qc_status = 'OOS') AS oos_results, count(*) FILTER (WHERE qc_status = 'OOT') AS oot_results,
            count(*) FILTER (WHERE sample_id IN (SELECT sample_id FROM result_corrections WHERE corrected_result_pct IS NOT NULL))
                AS corrected_results,
-           avg(assay_result_pct) FILTER (WHERE isfinite(assay_result_pct)) AS mean_assay_pct,
-           stddev_samp(assay_result_pct) FILTER (WHERE isfinite(assay_result_pct)) AS sd_assay_pct,
-           count(DISTINCT assay_result_pct) FILTER (WHERE isfinite(assay_result_pct)) AS different
-    FROM corrected WHERE product IS NOT NULL GROUP BY ALL
+           {_exact_mean("finite")} AS mean_assay_pct,
+           CASE WHEN count(small) < count(finite) THEN stddev_samp(finite) ELSE {_exact_sd("small")} END AS sd_assay_pct,
+           count(DISTINCT finite) AS different
+    FROM finite_results WHERE product IS NOT NULL GROUP BY ALL
 )
 SELECT y.* EXCLUDE (different), p.product_name,
        CASE WHEN different > 1 AND p.product IS NOT NULL
