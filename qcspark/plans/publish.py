@@ -110,7 +110,8 @@ def publish_run(accepted: DataFrame, quarantined: DataFrame, sums_of: Callable[[
         "null_product": F.col("product").isNull(), "null_batch": F.col("batch_id").isNull(),
         "no_limits": F.col("product").isNotNull() & F.col("control_lower_3sd").isNull(),
     }
-    analysed = write(analysed_results(accepted, limits, cfg.keep_unmatched), "analysed_results", **RESULT_LAYOUT, observe=(
+    # While the limits are small enough to broadcast, rows are labelled where they lie, in the order of raw_results.
+    analysed = write(analysed_results(accepted, limits, cfg.keep_unmatched), "analysed_results", observe=(
         labels, count.alias("analysed"), *[F.count_if(c).alias(name) for name, c in missing.items()]))
     write(reconciliation(spark, delivered | samples.get | rejected.get | labels.get), "record_reconciliation")
     batches = write(batch_summary(analysed, cfg), "batch_summary", **BATCH_LAYOUT)

@@ -23,6 +23,10 @@ from pyspark.sql import types as T
 
 RUN_LOG = "_published_runs"
 
+# Published results are sorted, and zstd stores their runs of similar keys in
+# less room than Spark's default codec.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 
 def new_run_id() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -50,7 +54,7 @@ def write_table(df: DataFrame, out_dir: str, run_id: str, name: str,
         df = df.sortWithinPartitions(*[F.asc_nulls_last(c) for c in sort_by])
     if observe:
         df = df.observe(*observe)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**PARQUET_OPTIONS).parquet(path)
     return path
 
 

@@ -26,3 +26,22 @@ def test_published_tables_have_no_csv_copies(spark, base_dir):
     written = os.listdir(f"{out}/runs/{storage.latest_run(spark, out)}")
     assert {*publish.PUBLISHED_TABLES, "control_chart_points", "control_chart_lines"} <= set(written)
     assert "csv" not in written
+
+
+@pytest.fixture
+def labelled_rows_stay(spark, monkeypatch):
+    """Fails a test that sorts the labelled results into key ranges again."""
+    frame = type(spark.range(1))
+    ranged = frame.repartitionByRange
+
+    def checked(self, *args):
+        assert "is_oos" not in self.columns
+        return ranged(self, *args)
+
+    monkeypatch.setattr(frame, "repartitionByRange", checked)
+
+
+def test_labelled_results_keep_the_order_of_raw_results(spark, base_dir, labelled_rows_stay):
+    publish.sql_report_views(spark, base_dir)
+    raw, analysed = ([r["sample_id"] for r in spark.table(name).collect()] for name in ("raw_results", "analysed_results"))
+    assert analysed == raw and len(raw) == 27
