@@ -98,11 +98,22 @@ def sample_versions_one_pass(delivered: DataFrame) -> DataFrame:
 
 
 def accepted_results(delivered: DataFrame, cfg: QCConfig = DEFAULT_CONFIG,
-                     checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                     checkpoint: Callable[[DataFrame], DataFrame] | None = None, few_repeats: bool = False) -> DataFrame:
     """One row per accepted sample_id with its required values unchanged.
 
     checkpoint: writes a table and reads it back.  With it the full rows are
-    shuffled and written once; without it everything is one lazy plan."""
+    shuffled and written once; without it everything is one lazy plan.
+
+    few_repeats: hardly any sample_id is on several rows, as in a published
+    table.  Then the sample_ids are counted first, and only rows that share one
+    are shuffled and compared.  The result is the same for any table."""
+    if checkpoint and few_repeats:
+        known = delivered.where(F.col("sample_id").isNotNull()).select(*REQUIRED_COLUMNS)
+        counts = known.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n"))
+        repeated = checkpoint(counts.where(F.col("n") > 1).select("sample_id"))
+        single = known.where(row_rejection_reason(cfg).isNull()).join(repeated, "sample_id", "left_anti")
+        compared = accepted_results(known.join(repeated, "sample_id", "left_semi"), cfg, checkpoint)
+        return single.select(*REQUIRED_COLUMNS).unionByName(compared)
     if checkpoint:
         return accepted_from_versions(*versions_and_conflicts(delivered, checkpoint), cfg)
     single = sample_versions(delivered).where(~F.col("conflict"))

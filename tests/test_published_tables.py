@@ -5,10 +5,13 @@ import os
 
 import pytest
 
+from qcspark.config import REQUIRED_COLUMNS
+from qcspark.operators.validation import accepted_results
 from qcspark.plans import publish
+from qcspark.plans.analysis import reliable_checkpoint
 from qcspark.sources import storage
 from qcspark.sources.tables import RESULT_CORRECTIONS_SCHEMA
-from tests.fixtures import fixture_df
+from tests.fixtures import fixture_df, fixture_rows, replace
 
 
 @pytest.fixture
@@ -45,3 +48,19 @@ def test_labelled_results_keep_the_order_of_raw_results(spark, base_dir, labelle
     publish.sql_report_views(spark, base_dir)
     raw, analysed = ([r["sample_id"] for r in spark.table(name).collect()] for name in ("raw_results", "analysed_results"))
     assert analysed == raw and len(raw) == 27
+
+
+def test_only_repeated_samples_are_compared(spark):
+    rows = fixture_rows()
+    rows += [rows[0], *replace(rows[3:4], rows[3][0], assay_result_pct=99.0), *replace(rows[6:7], rows[6][0], sample_id=None)]
+    delivered, written = fixture_df(spark, rows), []
+
+    def checkpoint(df):
+        written.append(reliable_checkpoint(spark)(df))
+        return written[-1]
+
+    got = accepted_results(delivered, checkpoint=checkpoint, few_repeats=True)
+    expected = accepted_results(delivered)
+    assert got.columns == expected.columns == list(REQUIRED_COLUMNS)
+    assert sorted(got.collect()) == sorted(expected.collect()) and got.count() == 26
+    assert max(df.count() for df in written) == 3
